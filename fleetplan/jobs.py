@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetplan.functions.cpu import cpu_speed_mhz
+from fleetplan.functions import cpu
 from fleetplan.functions.text import host_key
 from fleetplan.operators.classify import load_catalog, load_rules
 from fleetplan.operators.joins import semi_join_keys
@@ -98,14 +98,14 @@ def hardware_abstraction_labels(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def cpu_speed_mhz_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpu_speed_mhz(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU speed text of registry assets as whole MHz."""
-    return _registry_kept(spark, data_dir).select(*KEY, "cpu_speed", cpu_speed_mhz("cpu_speed").alias("cpu_speed_mhz"))
+    return _registry_kept(spark, data_dir).select(*KEY, "cpu_speed", cpu.cpu_speed_mhz("cpu_speed").alias("cpu_speed_mhz"))
 
 
 def unreadable_cpu_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU speed spellings that cannot be read as MHz, with their row counts."""
-    speeds = cpu_speed_mhz_job(spark, data_dir)
+    speeds = cpu_speed_mhz(spark, data_dir)
     return (
         speeds.filter(F.col("cpu_speed").isNotNull() & F.col("cpu_speed_mhz").isNull())
         .groupBy("cpu_speed")
@@ -432,3 +432,450 @@ def servers_compact_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.column_width_profile(assignments_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- runs, sinks, streams
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the nine planning reports; returns each report's row count."""
+    from fleetplan.plans import run
+    from fleetplan.session import job_dir
+
+    t = Tables(spark, data_dir)
+    return run.publish_reports(spark, assignments_table(spark, data_dir), t, job_dir(spark, "reports", data_dir))
+
+
+def capacity_planning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job, restartable; returns the consolidation report."""
+    from fleetplan.plans import run
+    from fleetplan.session import job_dir
+
+    return run.capacity_planning_run(spark, data_dir, job_dir(spark, "capacity_planning_run", data_dir))
+
+
+REGISTRY_UPSERT_COLUMNS = [
+    "server_name", "server_name_kind", "environment", "server_model", "num_cores", "ram_gb",
+    "cpu_speed", "comments", "source_file", "source_row", "extracted_at", "loaded_at",
+]
+
+
+def registry_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry batches merged by (source_file, source_row) into a persistent table."""
+    from fleetplan.session import job_dir
+    from fleetplan.sources import upsert
+
+    root = job_dir(spark, "registry_upsert", data_dir)
+    upsert.upsert_batches(spark, Tables(spark, data_dir).asset_registry, root, "loaded_at")
+    return upsert.read_merged(spark, root, KEY).select(*REGISTRY_UPSERT_COLUMNS)
+
+
+def _stream_folder(data_dir: str, table: str) -> tuple[str, str]:
+    return data_dir.rstrip("/"), f"{table}*.parquet"
+
+
+def registry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows landed by a stream; equals the batch landing job's kept rows."""
+    from fleetplan.session import job_dir
+    from fleetplan.streaming import landing as stream
+
+    folder, glob = _stream_folder(data_dir, "asset_registry")
+    rows = stream.read_sheet_stream(spark, folder, "asset_registry", glob)
+    kept_path, _ = stream.run_registry_stream(spark, rows, job_dir(spark, "registry_stream", data_dir))
+    return stream.read_sink(spark, kept_path, stream.REGISTRY_STREAM_COLUMNS)
+
+
+def survey_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey rows classified as they land, from the survey alone."""
+    from fleetplan.session import job_dir
+    from fleetplan.streaming import landing as stream
+
+    folder, glob = _stream_folder(data_dir, "server_survey")
+    rows = stream.read_sheet_stream(spark, folder, "server_survey", glob)
+    rules = load_rules(Tables(spark, data_dir).placement_rules)
+    out = stream.run_survey_stream(spark, rows, rules, job_dir(spark, "survey_stream", data_dir))
+    return stream.read_sink(spark, out, stream.SURVEY_STREAM_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL over the same tables (registered as views under their names)
+# that states what each query returns, written independently of the Spark
+# plans above; the tests compare both. The placement rules are spelled out as
+# they stand in the rule table.
+
+
+def _sc(x: str) -> str:
+    """Sentence case of a text expression, NULL as ''."""
+    return f"(upper(left(coalesce({x}, ''), 1)) || lower(substr(coalesce({x}, ''), 2)))"
+
+
+def _nan(x: str) -> str:
+    return f"(CASE WHEN isnan({x}) THEN NULL ELSE {x} END)"
+
+
+def _strip(x: str) -> str:
+    return f"(CASE WHEN suffix({x}, ', ') THEN left({x}, length({x}) - 2) ELSE {x} END)"
+
+
+def _mhz(x: str) -> str:
+    return (
+        f"(CASE WHEN {x} = '2.40GHz' THEN 2400 WHEN {x} = '2.50GHz' THEN 2500 "
+        f"WHEN {x} = '2.13GHz' THEN 2130 WHEN {x} = 'Intel(R) Xeon(R) CPU E7- 4870  @ 2.40GHz' THEN 2400 "
+        f"WHEN regexp_full_match({x}, '\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*') "
+        f"THEN TRY_CAST(regexp_extract({x}, '[+-]?[0-9]+', 0) AS BIGINT) END)"
+    )
+
+
+def _dedup(table: str) -> str:
+    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY source_file, source_row) = 1)"
+
+
+_HV_COLS = (
+    "hostname, {cpu} AS cpu, {mem} AS memory_gb, environment, {os} AS os, esx_cluster, {parent} AS parent_esx, "
+    "vcenter, {power} AS power_state, {comments} AS comments, {model} AS server_model, {cpu_model} AS cpu_model, "
+    "source_file, source_row, extracted_at, loaded_at"
+)
+
+LANDING_CTES = f"""
+registry AS (
+  SELECT * REPLACE ({_nan('num_cores')} AS num_cores, {_nan('ram_gb')} AS ram_gb, {_nan('specint')} AS specint)
+  FROM {_dedup('asset_registry')}
+),
+registry_kept AS (
+  SELECT * FROM registry WHERE server_name IS NOT NULL AND server_name_kind IS NOT DISTINCT FROM 'text'
+),
+prod AS (SELECT * FROM {_dedup('prod_master')}),
+prod_kept AS (
+  SELECT * FROM prod WHERE server_name IS NOT NULL AND server_name_kind IS NOT DISTINCT FROM 'text'
+),
+survey AS (
+  SELECT * REPLACE ({_nan('present_state_cores')} AS present_state_cores,
+                    {_nan('present_state_ram_gb')} AS present_state_ram_gb,
+                    {_nan('max_cpu_pct')} AS max_cpu_pct, {_nan('max_ram_used_gb')} AS max_ram_used_gb,
+                    {_nan('present_state_storage_gb')} AS present_state_storage_gb)
+  FROM {_dedup('server_survey')}
+),
+hv_union AS (
+  SELECT 'guests' AS sheet, {_HV_COLS.format(cpu=_nan('cpu'), mem=_nan('memory_gb'), os='os', parent='parent_esx',
+                                              power='power_state', comments='comments', model='NULL::VARCHAR',
+                                              cpu_model='NULL::VARCHAR')}
+  FROM {_dedup('hv_guests')}
+  UNION ALL
+  SELECT 'hosts' AS sheet, {_HV_COLS.format(cpu=_nan('cpu'), mem=_nan('memory_gb'), os='NULL::VARCHAR',
+                                             parent='NULL::VARCHAR', power='NULL::VARCHAR', comments='NULL::VARCHAR',
+                                             model='server_model', cpu_model='cpu_model')}
+  FROM {_dedup('hv_hosts')}
+),
+hv_kept AS (
+  SELECT * FROM hv_union
+  WHERE hostname IN (SELECT hostname FROM hv_union WHERE hostname IS NOT NULL GROUP BY hostname HAVING count(*) = 1)
+)"""
+
+INVENTORY_CTES = LANDING_CTES + """,
+inventory AS (
+  SELECT lower(coalesce(r.server_name, h.hostname)) AS hostname,
+         CASE WHEN r.hardware_abstraction IS NULL OR r.hardware_abstraction = ''
+              THEN CASE WHEN lower(r.server_model) = 'vmware virtual platform' THEN 'Vmguest' ELSE 'Bare-metal' END
+              ELSE r.hardware_abstraction END AS hardware_abstraction,
+         r.server_model, r.environment, h.environment AS environment_dup, r.num_cores, r.ram_gb,
+         h.cpu, h.memory_gb, r.hardware_model_description, r.cpu_model, r.cpu_speed, r.specint,
+         h.server_model AS server_model_dup, r.os, h.os AS os_dup, r.comments, h.comments AS comments_dup
+  FROM registry_kept r FULL OUTER JOIN hv_kept h ON r.server_name = h.hostname
+),
+merged AS (
+  SELECT s.system_name, s.source_file, s.source_row, s.data_center, s.app_tier, s.server_purpose,
+         s.present_state_cores, s.present_state_ram_gb, s.survey_server_model, s.survey_cpu_model,
+         coalesce(s.environment, i.environment) AS environment, coalesce(s.os, i.os) AS os,
+         coalesce(s.comments, i.comments) AS comments,
+         i.hostname, i.hardware_abstraction, i.server_model, i.environment_dup, i.num_cores, i.ram_gb, i.cpu,
+         i.memory_gb, i.hardware_model_description, i.cpu_speed, i.specint
+  FROM survey s LEFT JOIN inventory i ON s.system_name = i.hostname
+)"""
+
+SERVERS_CTES = INVENTORY_CTES + f""",
+servers_raw AS (
+  SELECT {_sc('system_name')} AS system_name, {_sc('data_center')} AS data_center, {_sc('app_tier')} AS app_tier,
+         {_sc('server_purpose')} AS server_purpose, {_sc('coalesce(environment, environment_dup)')} AS environment,
+         coalesce(present_state_cores, cpu, num_cores) AS present_state_cores,
+         coalesce(present_state_ram_gb, memory_gb, ram_gb) AS present_state_ram_gb,
+         {_sc('coalesce(server_model, hardware_model_description)')} AS server_model,
+         {_sc('survey_server_model')} AS survey_server_model,
+         {_sc('hardware_abstraction')} AS hardware_abstraction,
+         {_sc('hardware_model_description')} AS hardware_model_description,
+         {_mhz('coalesce(cpu_speed, survey_cpu_model)')} AS cpu_speed, specint
+  FROM merged
+),
+servers AS (
+  SELECT *, CASE WHEN contains(server_purpose, 'Customer') OR contains(server_purpose, 'drm')
+                 THEN 'One' ELSE 'Many' END AS consolidate
+  FROM servers_raw
+),
+flagged AS (
+  SELECT *,
+    coalesce(present_state_ram_gb <= 768 AND present_state_cores <= 48, false) AS r0,
+    coalesce(present_state_ram_gb > 768 AND present_state_ram_gb < 1536 AND present_state_cores <= 48, false) AS r1,
+    coalesce(present_state_cores > 48 AND present_state_ram_gb <= 1536, false) AS r2,
+    coalesce(present_state_ram_gb > 1536, false) AS r3,
+    coalesce(consolidate = 'One', false) AS r4,
+    coalesce(present_state_cores > 96, false) AS r5
+  FROM servers
+),
+assignments AS (
+  SELECT {_strip('system_name')} AS system_name, {_strip('data_center')} AS data_center,
+         {_strip('app_tier')} AS app_tier, {_strip('server_purpose')} AS server_purpose,
+         {_strip('survey_server_model')} AS survey_server_model,
+         present_state_cores, present_state_ram_gb, consolidate,
+         concat_ws(', ', CASE WHEN r0 THEN '0' END, CASE WHEN r1 THEN '1' END, CASE WHEN r2 THEN '2' END,
+                         CASE WHEN r3 THEN '3' END, CASE WHEN r4 THEN '4' END, CASE WHEN r5 THEN '5' END) AS rules,
+         CASE WHEN r5 THEN 'Oversize' WHEN r4 THEN 'DL580-10-high' WHEN r3 THEN 'DL580-10-high'
+              WHEN r2 THEN 'DL580-10-low' WHEN r1 THEN 'DL360-10-high' WHEN r0 THEN 'DL360-10-low'
+              ELSE '' END AS target
+  FROM flagged
+)"""
+
+
+def _with(ctes: str, body: str) -> str:
+    return "WITH " + ctes.strip() + "\n" + body
+
+
+INGEST_ASSET_REGISTRY_SQL = _with(LANDING_CTES, "SELECT * FROM registry_kept")
+INGEST_PROD_MASTER_SQL = _with(LANDING_CTES, "SELECT * FROM prod_kept")
+INGEST_SERVER_SURVEY_SQL = _with(LANDING_CTES, "SELECT * FROM survey")
+INGEST_HYPERVISOR_INVENTORY_SQL = _with(LANDING_CTES, "SELECT * FROM hv_kept")
+HYPERVISOR_UNION_SQL = _with(LANDING_CTES, "SELECT * EXCLUDE (extracted_at, loaded_at) FROM hv_union")
+HYPERVISOR_DROPPED_HOSTS_SQL = _with(LANDING_CTES, """
+SELECT hostname, count(*) AS listings, count(*) FILTER (WHERE sheet = 'guests') AS guest_rows,
+       count(*) FILTER (WHERE sheet = 'hosts') AS host_rows
+FROM hv_union WHERE hostname IS NOT NULL GROUP BY hostname HAVING count(*) > 1""")
+INGEST_QUARANTINE_SUMMARY_SQL = _with(LANDING_CTES, """
+SELECT table_name, reason, count(*) AS rows FROM (
+  SELECT 'asset_registry' AS table_name,
+         CASE WHEN server_name IS NULL THEN 'null_key' ELSE 'numeric_key' END AS reason
+  FROM registry WHERE NOT (server_name IS NOT NULL AND server_name_kind IS NOT DISTINCT FROM 'text')
+  UNION ALL
+  SELECT 'prod_master', CASE WHEN server_name IS NULL THEN 'null_key' ELSE 'numeric_key' END
+  FROM prod WHERE NOT (server_name IS NOT NULL AND server_name_kind IS NOT DISTINCT FROM 'text')
+  UNION ALL
+  SELECT 'hypervisor', CASE WHEN hostname IS NULL THEN 'null_key' ELSE 'ambiguous_host' END
+  FROM hv_union WHERE hostname IS NULL OR hostname NOT IN (SELECT hostname FROM hv_kept)
+) GROUP BY ALL""")
+LANDED_FILE_AUDIT_SQL = """
+WITH stacked AS (
+  SELECT 'asset_registry' AS table_name, source_file, source_row, extracted_at, loaded_at FROM asset_registry
+  UNION ALL SELECT 'prod_master', source_file, source_row, extracted_at, loaded_at FROM prod_master
+  UNION ALL SELECT 'hv_guests', source_file, source_row, extracted_at, loaded_at FROM hv_guests
+  UNION ALL SELECT 'hv_hosts', source_file, source_row, extracted_at, loaded_at FROM hv_hosts
+  UNION ALL SELECT 'server_survey', source_file, source_row, extracted_at, loaded_at FROM server_survey
+)
+SELECT table_name, source_file, count(*) AS rows_landed, count(DISTINCT source_row) AS sheet_rows,
+       count(*) - count(DISTINCT source_row) AS replayed_rows, min(extracted_at) AS extracted_at,
+       min(loaded_at) AS loaded_at,
+       (epoch_us(min(loaded_at)) - epoch_us(min(extracted_at))) / 3600000000.0 AS lag_hours
+FROM stacked GROUP BY table_name, source_file"""
+HARDWARE_ABSTRACTION_LABELS_SQL = _with(LANDING_CTES, """
+SELECT source_file, source_row, server_model, hardware_abstraction,
+       CASE WHEN hardware_abstraction IS NULL OR hardware_abstraction = ''
+            THEN CASE WHEN lower(server_model) = 'vmware virtual platform' THEN 'Vmguest' ELSE 'Bare-metal' END
+            ELSE hardware_abstraction END AS label
+FROM registry_kept""")
+CPU_SPEED_MHZ_SQL = _with(
+    LANDING_CTES, f"SELECT source_file, source_row, cpu_speed, {_mhz('cpu_speed')} AS cpu_speed_mhz FROM registry_kept"
+)
+UNREADABLE_CPU_SPEEDS_SQL = _with(LANDING_CTES, f"""
+SELECT cpu_speed, count(*) AS rows FROM registry_kept
+WHERE cpu_speed IS NOT NULL AND {_mhz('cpu_speed')} IS NULL GROUP BY cpu_speed""")
+GENERATION_RATIO_SQL = _with(LANDING_CTES, """
+SELECT source_file, source_row, server_model,
+       CASE WHEN contains(lower(server_model), 'g7') THEN 0.8::DOUBLE
+            WHEN contains(lower(server_model), 'gen9') THEN 0.9::DOUBLE ELSE 1.0::DOUBLE END AS core_consolidation_ratio
+FROM registry_kept""")
+SURVEY_TEXT_NORMALIZATION_SQL = _with(LANDING_CTES, f"""
+SELECT source_file, source_row, {_sc('system_name')} AS system_name, {_sc('data_center')} AS data_center,
+       {_sc('app_tier')} AS app_tier, {_sc('server_purpose')} AS server_purpose,
+       {_sc('survey_server_model')} AS survey_server_model, {_sc('environment')} AS environment,
+       {_sc('survey_cpu_model')} AS survey_cpu_model, {_sc('os')} AS os, {_sc('comments')} AS comments,
+       {_sc('migration_method')} AS migration_method
+FROM survey""")
+CONSOLIDATION_POLICY_SQL = _with(LANDING_CTES, f"""
+SELECT source_file, source_row, {_sc('server_purpose')} AS server_purpose,
+       CASE WHEN contains({_sc('server_purpose')}, 'Customer') OR contains({_sc('server_purpose')}, 'drm')
+            THEN 'One' ELSE 'Many' END AS consolidate
+FROM survey""")
+RECONCILE_INVENTORY_SQL = _with(INVENTORY_CTES, "SELECT * FROM inventory")
+INVENTORY_DUPLICATE_KEYS_SQL = _with(INVENTORY_CTES, """
+SELECT hostname, count(*) AS rows, count(*) - 1 AS extra_rows FROM inventory
+WHERE hostname IS NOT NULL GROUP BY hostname HAVING count(*) > 1""")
+INVENTORY_FOR_SURVEY_HOSTS_SQL = _with(INVENTORY_CTES, """
+SELECT hostname, server_model, environment, num_cores, ram_gb, cpu, memory_gb, hardware_abstraction
+FROM inventory WHERE hostname IN (SELECT system_name FROM survey)""")
+SURVEY_PATCH_MERGE_SQL = _with(INVENTORY_CTES, """
+SELECT system_name, source_file, source_row, environment, os, comments, present_state_cores,
+       present_state_ram_gb, cpu, num_cores, memory_gb, ram_gb, server_model, hardware_model_description, cpu_speed
+FROM merged""")
+SERVER_SIZE_FALLBACKS_SQL = _with(INVENTORY_CTES, """
+SELECT system_name, source_file, source_row,
+       coalesce(present_state_cores, cpu, num_cores) AS present_state_cores,
+       CASE WHEN present_state_cores IS NOT NULL THEN 'survey' WHEN cpu IS NOT NULL THEN 'hypervisor'
+            WHEN num_cores IS NOT NULL THEN 'registry' END AS cores_source,
+       coalesce(present_state_ram_gb, memory_gb, ram_gb) AS present_state_ram_gb,
+       CASE WHEN present_state_ram_gb IS NOT NULL THEN 'survey' WHEN memory_gb IS NOT NULL THEN 'hypervisor'
+            WHEN ram_gb IS NOT NULL THEN 'registry' END AS ram_source,
+       coalesce(environment, environment_dup) AS environment,
+       coalesce(server_model, hardware_model_description) AS server_model
+FROM merged""")
+SOURCE_VALUE_CONFLICTS_SQL = _with(INVENTORY_CTES, """,
+pairs AS (
+  SELECT s.system_name, s.source_file, s.source_row, s.environment AS s_env, i.environment AS i_env,
+         s.os AS s_os, i.os AS i_os, s.comments AS s_com, i.comments AS i_com
+  FROM survey s JOIN inventory i ON s.system_name = i.hostname
+)
+SELECT system_name, source_file, source_row, column_name, survey_value, inventory_value FROM (
+  SELECT system_name, source_file, source_row, 'environment' AS column_name, s_env AS survey_value, i_env AS inventory_value FROM pairs
+  UNION ALL SELECT system_name, source_file, source_row, 'os', s_os, i_os FROM pairs
+  UNION ALL SELECT system_name, source_file, source_row, 'comments', s_com, i_com FROM pairs
+) WHERE survey_value <> '' AND inventory_value <> ''
+    AND lower(trim(survey_value)) <> lower(trim(inventory_value))""")
+PROD_MASTER_NOT_IN_SURVEY_SQL = _with(LANDING_CTES, """
+SELECT lower(trim(server_name)) AS host_key, count(*) AS rows,
+       coalesce(list_sort(list_distinct(list(environment) FILTER (WHERE environment IS NOT NULL))), []) AS environments
+FROM prod_kept
+WHERE lower(trim(server_name)) NOT IN (SELECT lower(trim(system_name)) FROM survey)
+GROUP BY 1""")
+HOST_KEY_COLLISIONS_SQL = _with(LANDING_CTES, """,
+names AS (
+  SELECT 'registry' AS source, server_name AS name FROM registry_kept
+  UNION ALL SELECT 'prod_master', server_name FROM prod_kept
+  UNION ALL SELECT 'hypervisor', hostname FROM hv_union WHERE hostname IS NOT NULL
+  UNION ALL SELECT 'survey', system_name FROM survey
+)
+SELECT lower(trim(name)) AS host_key, count(DISTINCT name) AS spellings,
+       list_sort(list_distinct(list(name))) AS spelling_list, list_sort(list_distinct(list(source))) AS sources
+FROM names GROUP BY 1 HAVING count(DISTINCT name) >= 2""")
+HOST_SOURCE_COVERAGE_SQL = _with(INVENTORY_CTES, """
+SELECT s.system_name, count(*) AS survey_rows,
+       s.system_name IN (SELECT lower(server_name) FROM registry_kept) AS in_registry,
+       s.system_name IN (SELECT lower(hostname) FROM hv_kept) AS in_hypervisor,
+       s.system_name IN (SELECT lower(server_name) FROM prod_kept) AS in_prod_master,
+       (SELECT count(*) FROM inventory i WHERE i.hostname = s.system_name) AS inventory_rows
+FROM survey s GROUP BY s.system_name""")
+RECONCILE_SERVERS_SQL = _with(SERVERS_CTES, """
+SELECT system_name, data_center, app_tier, server_purpose, environment, present_state_cores,
+       present_state_ram_gb, server_model, survey_server_model, hardware_abstraction, cpu_speed, consolidate
+FROM servers""")
+CLASSIFY_SERVERS_SQL = _with(SERVERS_CTES, """
+SELECT system_name, data_center, app_tier, server_purpose, present_state_cores, present_state_ram_gb,
+       consolidate, rules, target FROM assignments""")
+CONSOLIDATION_REPORT_SQL = _with(SERVERS_CTES, """,
+g AS (
+  SELECT data_center, app_tier, consolidate, target, count(*) AS count,
+         sum(coalesce(present_state_cores, 0)) AS present_state_cores
+  FROM assignments GROUP BY ALL
+)
+SELECT g.*, CASE WHEN consolidate = 'Many' THEN CAST(ceil(g.present_state_cores / c.cores) AS BIGINT)
+                 ELSE g.count END AS consolidated_count
+FROM g LEFT JOIN target_catalog c ON g.target = c.target""")
+MACHINES_BY_TARGET_SQL = CONSOLIDATION_REPORT_SQL.replace(
+    "SELECT g.*, CASE",
+    "SELECT target, count(*) AS groups, sum(count) AS servers, sum(present_state_cores) AS cores,\n"
+    "       sum(consolidated_count) AS machines FROM (SELECT g.*, CASE",
+    1,
+) + ") report_rows GROUP BY target\n"
+TARGET_COUNT_SQL = _with(SERVERS_CTES, """
+SELECT target, false AS is_total, count(*) AS servers FROM assignments GROUP BY target
+UNION ALL SELECT NULL, true, count(*) FROM assignments HAVING count(*) > 0""")
+GROUP_SUMMARY_SQL = _with(SERVERS_CTES, """
+SELECT data_center, app_tier, consolidate, target, false AS is_total, count(*) AS count,
+       sum(coalesce(present_state_cores, 0)) AS present_state_cores FROM assignments GROUP BY ALL
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, true, count(*), sum(coalesce(present_state_cores, 0))
+FROM assignments HAVING count(*) > 0""")
+CORES_BY_GROUP_SQL = _with(SERVERS_CTES, """
+SELECT data_center, app_tier, target, sum(coalesce(present_state_cores, 0)) AS present_state_cores
+FROM assignments GROUP BY ALL""")
+TOTAL_CORES_SQL = _with(SERVERS_CTES, """
+SELECT coalesce(sum(coalesce(present_state_cores, 0)), 0) AS total_cores, count(*) AS servers FROM assignments""")
+
+
+def _crosstab_sql(keys: list[str], where: str = "true") -> str:
+    cells = ", ".join(
+        f"CAST(sum(CASE WHEN target = '{t}' THEN 1 END) AS BIGINT) AS {n}"
+        for t, n in [("DL360-10-low", "dl360_10_low"), ("DL360-10-high", "dl360_10_high"),
+                     ("DL580-10-low", "dl580_10_low"), ("DL580-10-high", "dl580_10_high"),
+                     ("Oversize", "oversize"), ("", "unassigned")]
+    )
+    k = ", ".join(keys)
+    nulls = ", ".join("NULL" for _ in keys)
+    return _with(SERVERS_CTES, f"""
+SELECT {k}, false AS is_total, {cells}, count(*) AS total FROM assignments WHERE {where} GROUP BY {k}
+UNION ALL
+SELECT {nulls}, true, {cells}, count(*) FROM assignments WHERE {where} HAVING count(*) > 0""")
+
+
+TIER_BY_TARGET_SQL = _crosstab_sql(["app_tier"])
+TIER_PURPOSE_BY_TARGET_SQL = _crosstab_sql(["app_tier", "server_purpose"])
+PURPOSE_SIZE_BY_TARGET_SQL = _crosstab_sql(
+    ["server_purpose", "present_state_cores", "present_state_ram_gb"],
+    "present_state_cores IS NOT NULL AND present_state_ram_gb IS NOT NULL",
+)
+MODEL_BY_TARGET_SQL = _crosstab_sql(["survey_server_model"])
+MAX_SPECINT_BY_MODEL_SQL = _with(SERVERS_CTES, "SELECT server_model, max(specint) AS max_specint FROM servers GROUP BY 1")
+DISTINCT_CONFIGS_SQL = _with(SERVERS_CTES, "SELECT server_model, cpu_speed, count(*) AS servers FROM servers GROUP BY ALL")
+DISTINCT_CPU_SPEEDS_SQL = _with(SERVERS_CTES, "SELECT cpu_speed, count(*) AS servers FROM servers GROUP BY 1")
+MODEL_COUNTS_SQL = _with(SERVERS_CTES, """
+SELECT server_model, false AS is_total, count(system_name) AS servers FROM servers GROUP BY 1
+UNION ALL SELECT NULL, true, count(system_name) FROM servers HAVING count(*) > 0""")
+TARGET_CATALOG_REPORT_SQL = "SELECT target, cores, memory_gb FROM target_catalog"
+RULES_REPORT_SQL = "SELECT rule_id, predicate, target FROM placement_rules"
+TARGET_UTILIZATION_SQL = _with(SERVERS_CTES, """
+SELECT a.system_name, a.target, a.present_state_cores, a.present_state_ram_gb,
+       a.present_state_cores / c.cores AS pct_cores, a.present_state_ram_gb / c.memory_gb AS pct_memory
+FROM assignments a LEFT JOIN target_catalog c ON a.target = c.target""")
+SERVERS_OVER_CAPACITY_SQL = _with(SERVERS_CTES, """
+SELECT * FROM (
+  SELECT a.system_name, a.target, a.present_state_cores, a.present_state_ram_gb,
+         coalesce(a.present_state_cores > c.cores, false) AS cores_over,
+         coalesce(a.present_state_ram_gb > c.memory_gb, false) AS memory_over
+  FROM assignments a LEFT JOIN target_catalog c ON a.target = c.target WHERE a.target <> ''
+) WHERE cores_over OR memory_over""")
+UNMATCHED_SERVERS_SQL = _with(SERVERS_CTES, """
+SELECT system_name, data_center, app_tier, consolidate, present_state_cores, present_state_ram_gb,
+       CASE WHEN present_state_cores IS NULL OR present_state_ram_gb IS NULL THEN 'missing_size'
+            ELSE 'rule_gap' END AS reason
+FROM assignments WHERE target = ''""")
+RULE_HIT_COUNTS_SQL = _with(SERVERS_CTES, """,
+ids AS (
+  SELECT CAST(u.id AS INTEGER) AS rule_id, u.pos = len(string_split(rules, ', ')) AS last
+  FROM assignments, LATERAL (SELECT unnest(string_split(rules, ', ')) AS id,
+                                    generate_subscripts(string_split(rules, ', '), 1) AS pos) u
+  WHERE rules <> ''
+)
+SELECT r.rule_id, r.target, count(ids.rule_id) AS matched, count(*) FILTER (WHERE ids.last) AS decided,
+       count(ids.rule_id) - count(*) FILTER (WHERE ids.last) AS overridden
+FROM placement_rules r LEFT JOIN ids ON r.rule_id = ids.rule_id GROUP BY r.rule_id, r.target""")
+SURVEY_ONLY_PLAN_SQL = _with(LANDING_CTES, f""",
+s AS (
+  SELECT {_sc('data_center')} AS data_center, {_sc('app_tier')} AS app_tier, present_state_cores,
+         present_state_ram_gb, CASE WHEN contains({_sc('server_purpose')}, 'Customer')
+                                      OR contains({_sc('server_purpose')}, 'drm') THEN 'One' ELSE 'Many' END AS consolidate
+  FROM survey
+),
+a AS (
+  SELECT {_strip('data_center')} AS data_center, {_strip('app_tier')} AS app_tier, consolidate, present_state_cores,
+    CASE WHEN coalesce(present_state_cores > 96, false) THEN 'Oversize'
+         WHEN consolidate = 'One' THEN 'DL580-10-high'
+         WHEN coalesce(present_state_ram_gb > 1536, false) THEN 'DL580-10-high'
+         WHEN coalesce(present_state_cores > 48 AND present_state_ram_gb <= 1536, false) THEN 'DL580-10-low'
+         WHEN coalesce(present_state_ram_gb > 768 AND present_state_ram_gb < 1536 AND present_state_cores <= 48, false)
+              THEN 'DL360-10-high'
+         WHEN coalesce(present_state_ram_gb <= 768 AND present_state_cores <= 48, false) THEN 'DL360-10-low'
+         ELSE '' END AS target
+  FROM s
+),
+g AS (
+  SELECT data_center, app_tier, consolidate, target, count(*) AS count,
+         sum(coalesce(present_state_cores, 0)) AS present_state_cores FROM a GROUP BY ALL
+)
+SELECT g.*, CASE WHEN consolidate = 'Many' THEN CAST(ceil(g.present_state_cores / c.cores) AS BIGINT)
+                 ELSE g.count END AS consolidated_count
+FROM g LEFT JOIN target_catalog c ON g.target = c.target""")
