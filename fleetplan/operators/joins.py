@@ -20,36 +20,41 @@ def _distinct_keys(df: DataFrame, key: str, alias: str) -> DataFrame:
 
 
 def full_join_unique_right(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_keys: DataFrame | None = None
 ) -> DataFrame:
     """Full outer join where the right side holds each key at most once.
 
     Equals ``left.join(right, left_key == right_key, 'full')``: matched pairs,
     then unmatched rows of either side with the other side's columns NULL.
     NULL keys match nothing. The left side may be skewed on its key.
+    ``left_keys`` (one column) may hold the left side's keys when a cheaper
+    plan than ``left`` itself yields the same set, such as a scan that skips
+    a de-duplication.
     """
     probe = "__left_key"
+    keys = left.select(left_key) if left_keys is None else left_keys
     matched_or_left = left.join(right, F.col(left_key) == F.col(right_key), "left")
     right_only = right.join(
-        _distinct_keys(left, left_key, probe), F.col(right_key) == F.col(probe), "left_anti"
+        _distinct_keys(keys, keys.columns[0], probe), F.col(right_key) == F.col(probe), "left_anti"
     )
     return matched_or_left.unionByName(right_only, allowMissingColumns=True)
 
 
 def left_join_skewed_right(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, right_keys: DataFrame | None = None
 ) -> DataFrame:
     """Left outer join where the right side may be skewed on its key.
 
     Equals ``left.join(right, left_key == right_key, 'left')``. Matched pairs
     come from an inner join (either side's hot partitions can be split), and
     unmatched left rows from an anti join against the right side's distinct
-    keys.
+    keys (``right_keys``, one column, when a cheaper plan yields them).
     """
     probe = "__right_key"
+    keys = right.select(right_key) if right_keys is None else right_keys
     pairs = left.join(right, F.col(left_key) == F.col(right_key), "inner")
     alone = left.join(
-        _distinct_keys(right, right_key, probe), F.col(left_key) == F.col(probe), "left_anti"
+        _distinct_keys(keys, keys.columns[0], probe), F.col(left_key) == F.col(probe), "left_anti"
     )
     return pairs.unionByName(alone, allowMissingColumns=True)
 

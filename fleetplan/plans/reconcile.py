@@ -86,7 +86,9 @@ def label_hardware_abstraction(
     return F.when(blank, label).otherwise(abstraction)
 
 
-def build_inventory(registry_kept: DataFrame, hypervisor_kept: DataFrame) -> DataFrame:
+def build_inventory(
+    registry_kept: DataFrame, hypervisor_kept: DataFrame, registry_names: DataFrame | None = None
+) -> DataFrame:
     """Full join of registry and hypervisor rows on the host name.
 
     The hypervisor side holds each host once, so the join is rewritten as a
@@ -94,22 +96,43 @@ def build_inventory(registry_kept: DataFrame, hypervisor_kept: DataFrame) -> Dat
     ``full_join_unique_right``); a registry placeholder that covers a large
     share of rows then stays splittable. ``hostname`` is the joined name in
     lower case. Clashing hypervisor columns get the ``_dup`` suffix.
+    ``registry_names`` may give the kept registry names from a cheaper plan.
     """
     reg = registry_kept.drop(*LANDING_COLUMNS, landing.REASON)
     hv = hypervisor_kept.drop(*LANDING_COLUMNS, landing.REASON, "sheet")
     clashes = {c: c + CLASH_SUFFIX for c in hv.columns if c in reg.columns and c != "hostname"}
     hv = hv.withColumnsRenamed(clashes).withColumnRenamed("hostname", "_hv_host")
-    joined = full_join_unique_right(reg, hv, "server_name", "_hv_host")
+    joined = full_join_unique_right(reg, hv, "server_name", "_hv_host", registry_names)
     hostname = F.lower(F.coalesce(F.col("server_name"), F.col("_hv_host")))
     rest = sorted(c for c in joined.columns if c not in ("server_name", "_hv_host"))
     out = joined.select(hostname.alias("hostname"), *rest)
     return out.withColumn("hardware_abstraction", label_hardware_abstraction())
 
 
+def registry_names(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
+    """Names of kept registry rows, read without collapsing replays.
+
+    Replays repeat rows exactly, so they never change the set of names; this
+    plan scans two columns and skips the shuffle of whole rows.
+    """
+    raw = tables.asset_registry.select("server_name", "server_name_kind")
+    names = raw.filter(landing.text_key_reason("server_name", "server_name_kind").isNull())
+    return _normalised(names, "server_name", key_fn).select("server_name")
+
+
+def inventory_names(tables: Tables, key_fn: KeyFn = None, hypervisor_kept: DataFrame | None = None) -> DataFrame:
+    """Host names the inventory holds (lower-cased), from cheaper plans than the inventory."""
+    hv = landing.kept(landed_hypervisor(tables, key_fn)) if hypervisor_kept is None else hypervisor_kept
+    return registry_names(tables, key_fn).select(F.lower("server_name").alias("hostname")).unionByName(
+        hv.select(F.lower("hostname").alias("hostname"))
+    )
+
+
 def inventory(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
     return build_inventory(
         landing.kept(landed_registry(tables, key_fn)),
         landing.kept(landed_hypervisor(tables, key_fn)),
+        registry_names(tables, key_fn),
     )
 
 
@@ -130,7 +153,11 @@ def survey_inventory_pairs(
 
 
 def patch_merge(
-    survey: DataFrame, inventory_df: DataFrame, survey_key: str = "system_name", inv_key: str = "hostname"
+    survey: DataFrame,
+    inventory_df: DataFrame,
+    survey_key: str = "system_name",
+    inv_key: str = "hostname",
+    inventory_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Survey rows patched from every inventory row with the same host name.
 
@@ -141,7 +168,7 @@ def patch_merge(
     it (see ``left_join_skewed_right``).
     """
     inv, shared = _prefixed_inventory(survey, inventory_df, inv_key)
-    joined = left_join_skewed_right(survey, inv, survey_key, "_inv_" + inv_key)
+    joined = left_join_skewed_right(survey, inv, survey_key, "_inv_" + inv_key, inventory_keys)
     survey_part = [
         F.coalesce(F.col(c), F.col("_inv_" + c)).alias(c) if c in shared else F.col(c)
         for c in survey.columns
@@ -184,17 +211,21 @@ def with_policy(df: DataFrame) -> DataFrame:
     return df.withColumn("consolidate", consolidation_policy())
 
 
-def build_servers(survey_landed: DataFrame, inventory_df: DataFrame) -> DataFrame:
+def build_servers(
+    survey_landed: DataFrame, inventory_df: DataFrame, inventory_keys: DataFrame | None = None
+) -> DataFrame:
     """The clean server table from landed survey rows and the inventory."""
     survey = survey_landed.drop(*LANDING_COLUMNS, landing.REASON)
-    merged = apply_fallbacks(patch_merge(survey, inventory_df))
+    merged = apply_fallbacks(patch_merge(survey, inventory_df, inventory_keys=inventory_keys))
     rest = sorted(c for c in merged.columns if c != "system_name")
     ordered = merged.select("system_name", *rest)
     return with_policy(clean_text(ordered, keep=()))
 
 
 def servers(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
-    return build_servers(landing.kept(landed_survey(tables, key_fn)), inventory(tables, key_fn))
+    return build_servers(
+        landing.kept(landed_survey(tables, key_fn)), inventory(tables, key_fn), inventory_names(tables, key_fn)
+    )
 
 
 def normalized_survey(survey_landed: DataFrame) -> DataFrame:
