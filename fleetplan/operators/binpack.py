@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetplan.operators.classify import CatalogEntry, catalog_value
+from fleetplan.session import ship_package
 
 INF = float("inf")
 
@@ -137,6 +138,7 @@ def pack_servers(servers: DataFrame, catalog: list[CatalogEntry]) -> DataFrame:
 
     NULL sizes count as zero. ``lower_bound`` is ceil(total cores / machine cores).
     """
+    ship_package(servers.sparkSession)
     classes = (
         servers.select(
             *GROUP,

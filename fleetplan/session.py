@@ -10,7 +10,9 @@ fresh temporary folder of its own.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +83,29 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/fleetplan/{job}/{digest}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Stages that run Python on executors (pandas UDFs) need the package there.
+    It is zipped and handed to ``SparkContext.addPyFile``, which distributes
+    it with the application, so executors need no separate installation.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="fleetplan-pkg-"), "fleetplan.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("fleetplan", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
