@@ -51,7 +51,7 @@ def upsert_batches(
     Rows with equal ``batch_col`` form one batch; later batches win per key.
     """
     if dict(incoming.dtypes)[batch_col].startswith("timestamp"):
-        batch_id = F.unix_micros(F.col(batch_col))
+        batch_id = F.unix_micros(F.col(batch_col).cast("timestamp"))
     else:
         batch_id = F.col(batch_col).cast("bigint")
     tagged = incoming.withColumn(BATCH, batch_id)
