@@ -879,3 +879,110 @@ g AS (
 SELECT g.*, CASE WHEN consolidate = 'Many' THEN CAST(ceil(g.present_state_cores / c.cores) AS BIGINT)
                  ELSE g.count END AS consolidated_count
 FROM g LEFT JOIN target_catalog c ON g.target = c.target""")
+
+RULE_FLAG_CTES = LANDING_CTES + f""",
+survey_servers AS (
+  SELECT source_file, source_row, {_sc('system_name')} AS system_name, present_state_cores, present_state_ram_gb,
+         CASE WHEN contains({_sc('server_purpose')}, 'Customer') OR contains({_sc('server_purpose')}, 'drm')
+              THEN 'One' ELSE 'Many' END AS consolidate
+  FROM survey
+),
+survey_flags AS (
+  SELECT *,
+    coalesce(present_state_ram_gb <= 768 AND present_state_cores <= 48, false) AS r0,
+    coalesce(present_state_ram_gb > 768 AND present_state_ram_gb < 1536 AND present_state_cores <= 48, false) AS r1,
+    coalesce(present_state_cores > 48 AND present_state_ram_gb <= 1536, false) AS r2,
+    coalesce(present_state_ram_gb > 1536, false) AS r3,
+    coalesce(consolidate = 'One', false) AS r4,
+    coalesce(present_state_cores > 96, false) AS r5
+  FROM survey_servers
+),
+survey_trace AS (
+  SELECT source_file, source_row, system_name, consolidate,
+         concat_ws(', ', CASE WHEN r0 THEN '0' END, CASE WHEN r1 THEN '1' END, CASE WHEN r2 THEN '2' END,
+                         CASE WHEN r3 THEN '3' END, CASE WHEN r4 THEN '4' END, CASE WHEN r5 THEN '5' END) AS rules,
+         CAST(r0 AS BIGINT) + CAST(r1 AS BIGINT) + CAST(r2 AS BIGINT) + CAST(r3 AS BIGINT)
+           + CAST(r4 AS BIGINT) + CAST(r5 AS BIGINT) AS rule_count,
+         CASE WHEN r5 THEN 'Oversize' WHEN r4 THEN 'DL580-10-high' WHEN r3 THEN 'DL580-10-high'
+              WHEN r2 THEN 'DL580-10-low' WHEN r1 THEN 'DL360-10-high' WHEN r0 THEN 'DL360-10-low'
+              ELSE '' END AS target
+  FROM survey_flags
+)"""
+
+RULE_MATCH_FLAGS_SQL = _with(RULE_FLAG_CTES, """
+SELECT source_file, source_row, rule_id, matched FROM (
+  SELECT source_file, source_row, 0 AS rule_id, r0 AS matched FROM survey_flags
+  UNION ALL SELECT source_file, source_row, 1, r1 FROM survey_flags
+  UNION ALL SELECT source_file, source_row, 2, r2 FROM survey_flags
+  UNION ALL SELECT source_file, source_row, 3, r3 FROM survey_flags
+  UNION ALL SELECT source_file, source_row, 4, r4 FROM survey_flags
+  UNION ALL SELECT source_file, source_row, 5, r5 FROM survey_flags
+)""")
+ASSIGN_TARGET_SQL = _with(RULE_FLAG_CTES, "SELECT source_file, source_row, target FROM survey_trace")
+RULE_TRACE_SQL = _with(RULE_FLAG_CTES, "SELECT source_file, source_row, rules, rule_count FROM survey_trace")
+SURVEY_STREAM_CLASSIFY_SQL = _with(
+    RULE_FLAG_CTES, "SELECT source_file, source_row, system_name, consolidate, rules, target FROM survey_trace"
+)
+REGISTRY_STREAM_INGEST_SQL = _with(LANDING_CTES, """
+SELECT server_name, server_name_kind, environment, server_model, hardware_abstraction, num_cores, ram_gb,
+       cpu_speed, source_file, source_row, loaded_at
+FROM registry_kept""")
+REGISTRY_FILE_UPSERT_SQL = """
+SELECT server_name, server_name_kind, environment, server_model, num_cores, ram_gb, cpu_speed, comments,
+       source_file, source_row, extracted_at, loaded_at
+FROM asset_registry
+QUALIFY row_number() OVER (PARTITION BY source_file, source_row ORDER BY loaded_at DESC) = 1"""
+CAPACITY_PLANNING_RUN_SQL = CONSOLIDATION_REPORT_SQL
+CONSOLIDATION_HEADROOM_SQL = _with(SERVERS_CTES, """,
+per_tier AS (
+  SELECT a.data_center, a.app_tier, a.target, count(*) AS n, sum(coalesce(a.present_state_cores, 0)) AS cores,
+         sum(coalesce(a.present_state_ram_gb, 0)) AS ram, CAST(ceil(sum(coalesce(a.present_state_cores, 0)) / any_value(c.cores)) AS BIGINT) AS machines
+  FROM assignments a LEFT JOIN target_catalog c ON a.target = c.target
+  WHERE a.consolidate = 'Many' AND a.target <> ''
+  GROUP BY a.data_center, a.app_tier, a.target
+),
+g AS (
+  SELECT data_center, target, sum(n) AS servers, sum(cores) AS demand_cores, sum(machines) AS machines,
+         sum(ram) AS demand_ram_gb
+  FROM per_tier GROUP BY data_center, target
+)
+SELECT g.data_center, g.target, g.servers, g.demand_cores, g.machines, g.machines * c.cores AS capacity_cores,
+       g.machines * c.cores - g.demand_cores AS spare_cores, g.demand_ram_gb,
+       g.machines * c.memory_gb AS capacity_ram_gb, g.machines * c.memory_gb >= g.demand_ram_gb AS ram_covered
+FROM g LEFT JOIN target_catalog c ON g.target = c.target""")
+SERVERS_COMPACT_VIEW_SQL = _with(SERVERS_CTES, f""",
+compact AS (
+  SELECT {_strip('system_name')} AS system_name, {_strip('data_center')} AS data_center,
+         {_strip('app_tier')} AS app_tier, {_strip('server_purpose')} AS server_purpose,
+         {_strip('environment')} AS environment, present_state_cores, present_state_ram_gb,
+         {_strip('server_model')} AS server_model, {_strip('hardware_model_description')} AS hardware_model_description,
+         cpu_speed, consolidate, r0, r1, r2, r3, r4, r5
+  FROM flagged
+)
+SELECT system_name, data_center, app_tier, server_purpose, environment, present_state_cores, present_state_ram_gb,
+       server_model, hardware_model_description, cpu_speed, consolidate,
+       concat_ws(', ', CASE WHEN r0 THEN '0' END, CASE WHEN r1 THEN '1' END, CASE WHEN r2 THEN '2' END,
+                       CASE WHEN r3 THEN '3' END, CASE WHEN r4 THEN '4' END, CASE WHEN r5 THEN '5' END) AS rules,
+       CASE WHEN r5 THEN 'Oversize' WHEN r4 THEN 'DL580-10-high' WHEN r3 THEN 'DL580-10-high'
+            WHEN r2 THEN 'DL580-10-low' WHEN r1 THEN 'DL360-10-high' WHEN r0 THEN 'DL360-10-low'
+            ELSE '' END AS target
+FROM compact""")
+
+
+def _normalized_source(table: str, key: str) -> str:
+    return (
+        f"(SELECT * REPLACE (lower(trim({key})) AS {key}) FROM {table} "
+        "QUALIFY row_number() OVER (PARTITION BY source_file, source_row) = 1)"
+    )
+
+
+_NORMALIZED_SERVERS_CTES = (
+    SERVERS_CTES.replace(_dedup("asset_registry"), _normalized_source("asset_registry", "server_name"))
+    .replace(_dedup("hv_guests"), _normalized_source("hv_guests", "hostname"))
+    .replace(_dedup("hv_hosts"), _normalized_source("hv_hosts", "hostname"))
+    .replace(_dedup("server_survey"), _normalized_source("server_survey", "system_name"))
+)
+RECONCILE_SERVERS_NORMALIZED_KEYS_SQL = _with(_NORMALIZED_SERVERS_CTES, """
+SELECT system_name, data_center, app_tier, server_purpose, environment, present_state_cores,
+       present_state_ram_gb, server_model, cpu_speed, consolidate
+FROM servers""")

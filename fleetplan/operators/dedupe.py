@@ -18,8 +18,15 @@ REPLAY_KEY = ("source_file", "source_row")
 
 
 def collapse_replays(df: DataFrame, key: Sequence[str] = REPLAY_KEY) -> DataFrame:
-    """Keep one row per sheet row: rows equal in the key are copies of one row."""
-    return df.dropDuplicates(list(key))
+    """Keep one row per sheet row: rows equal in the key are copies of one row.
+
+    Replays are rare, so a map-side partial de-duplication would sort every
+    row and remove almost nothing. The rows are hash-partitioned on the key
+    first; the de-duplication then runs after that single shuffle, spread
+    over all reduce tasks. The key (file, row) has no hot values.
+    """
+    key = list(key)
+    return df.repartition(*key).dropDuplicates(key)
 
 
 def with_key_counts(df: DataFrame, key: str, out: str = "key_rows") -> DataFrame:
