@@ -986,3 +986,18 @@ RECONCILE_SERVERS_NORMALIZED_KEYS_SQL = _with(_NORMALIZED_SERVERS_CTES, """
 SELECT system_name, data_center, app_tier, server_purpose, environment, present_state_cores,
        present_state_ram_gb, server_model, cpu_speed, consolidate
 FROM servers""")
+
+PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql}) published) AS rows"
+    for name, sql in [
+        ("servers", CLASSIFY_SERVERS_SQL),
+        ("targets", TARGET_CATALOG_REPORT_SQL),
+        ("rules", RULES_REPORT_SQL),
+        ("target_count", TARGET_COUNT_SQL),
+        ("consolidation", CONSOLIDATION_REPORT_SQL),
+        ("purpose_size_target", PURPOSE_SIZE_BY_TARGET_SQL),
+        ("tier_purpose_target", TIER_PURPOSE_BY_TARGET_SQL),
+        ("tier_target", TIER_BY_TARGET_SQL),
+        ("model_target", MODEL_BY_TARGET_SQL),
+    ]
+)
