@@ -64,15 +64,21 @@ def capacity_planning_run(spark: SparkSession, data_dir: str, run_root: str) ->
     tables = Tables(spark, data_dir)
     stages = StageLog(spark, f"{run_root}/stages")
 
-    registry = stages.run("landed_registry", lambda: reconcile.landed_registry(tables))
-    prod_master = stages.run("landed_prod_master", lambda: reconcile.landed_prod_master(tables))
-    hypervisor = stages.run("landed_hypervisor", lambda: reconcile.landed_hypervisor(tables))
-    survey = stages.run("landed_survey", lambda: reconcile.landed_survey(tables))
-    del prod_master  # landed and validated; no later stage reads it
+    landed = stages.run_many(
+        {
+            "landed_registry": lambda: reconcile.landed_registry(tables),
+            "landed_prod_master": lambda: reconcile.landed_prod_master(tables),
+            "landed_hypervisor": lambda: reconcile.landed_hypervisor(tables),
+            "landed_survey": lambda: reconcile.landed_survey(tables),
+        }
+    )
+    registry, hypervisor, survey = landed["landed_registry"], landed["landed_hypervisor"], landed["landed_survey"]
 
     inventory = stages.run(
         "inventory",
-        lambda: reconcile.build_inventory(landing.kept(registry), landing.kept(hypervisor)),
+        lambda: reconcile.build_inventory(
+            landing.kept(registry), landing.kept(hypervisor), landing.kept(registry).select("server_name")
+        ),
     )
     servers = stages.run("servers", lambda: reconcile.build_servers(landing.kept(survey), inventory))
     rules = load_rules(tables.placement_rules)
