@@ -49,18 +49,37 @@ def floating_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
 
 
+# The same cleaning steps as SQL templates over one column ``{c}``, for wide
+# tables: a whole projection is then one ``selectExpr`` call instead of
+# several driver round trips per column. Each equals the function above it
+# in this module.
+NAN_TO_NULL_SQL = "nanvl({c}, CAST(NULL AS DOUBLE))"
+SENTENCE_CASE_SQL = "concat(upper(substring({c}, 1, 1)), lower(substring({c}, 2)))"
+BLANK_SENTENCE_CASE_SQL = SENTENCE_CASE_SQL.format(c="coalesce({c}, '')")
+STRIP_SEPARATOR_SQL = "CASE WHEN endswith({c}, ', ') THEN substring({c}, 1, length({c}) - 2) ELSE {c} END"
+
+
 def map_columns(df: DataFrame, names, fn) -> DataFrame:
-    """Apply ``fn`` to the named columns in one projection, keeping order."""
+    """Apply ``fn`` to the named columns in one projection, keeping order.
+
+    ``fn`` is a function of a Column, or a SQL template over ``{c}``.
+    """
     names = set(names)
+    if isinstance(fn, str):
+        exprs = [
+            f"{fn.format(c=f'`{n}`')} AS `{n}`" if n in names else f"`{n}`"
+            for n in df.columns
+        ]
+        return df.selectExpr(*exprs)
     return df.select(*[fn(F.col(n)).alias(n) if n in names else F.col(n) for n in df.columns])
 
 
 def nans_to_nulls(df: DataFrame, names=None) -> DataFrame:
     """NaN becomes NULL in the given floating columns (all of them by default)."""
-    return map_columns(df, floating_columns(df) if names is None else names, nan_to_null)
+    return map_columns(df, floating_columns(df) if names is None else names, NAN_TO_NULL_SQL)
 
 
 def blank_and_sentence_case(df: DataFrame, names=None) -> DataFrame:
     """NULL text becomes '' and every text value gets sentence case."""
     names = string_columns(df) if names is None else names
-    return map_columns(df, names, lambda c: sentence_case(F.coalesce(c, F.lit(""))))
+    return map_columns(df, names, BLANK_SENTENCE_CASE_SQL)

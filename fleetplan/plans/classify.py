@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetplan.functions.text import map_columns, string_columns, strip_trailing_separator
+from fleetplan.functions.text import STRIP_SEPARATOR_SQL, map_columns, string_columns
 from fleetplan.operators.classify import Rule, apply_rules, flag_name, with_rule_flags
 
 
@@ -22,7 +22,7 @@ def classify(servers: DataFrame, rules: list[Rule]) -> DataFrame:
     planners' sheet export did for the whole row.
     """
     assigned = apply_rules(servers, rules).drop("rule_count")
-    return map_columns(assigned, string_columns(assigned), strip_trailing_separator)
+    return map_columns(assigned, string_columns(assigned), STRIP_SEPARATOR_SQL)
 
 
 def rule_match_flags(servers: DataFrame, rules: list[Rule], key: list[str]) -> DataFrame:

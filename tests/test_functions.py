@@ -62,3 +62,21 @@ def test_hardware_labels(spark):
 def test_host_key_and_separator(spark):
     assert one_column(spark, [" KX1db07 ", "tbd", None], host_key) == ["kx1db07", "tbd", None]
     assert one_column(spark, ["a, b, ", "a, ", ", , ", "a"], strip_trailing_separator) == ["a, b", "a", ", ", "a"]
+
+
+def test_sql_templates_equal_column_functions(spark):
+    from fleetplan.functions import text
+
+    values = ["CUSTOMER db", " lead", "", None, "a, b, ", ", ", "äBC, "]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    pairs = [
+        (text.SENTENCE_CASE_SQL, text.sentence_case(F.col("v"))),
+        (text.BLANK_SENTENCE_CASE_SQL, text.sentence_case(F.coalesce(F.col("v"), F.lit("")))),
+        (text.STRIP_SEPARATOR_SQL, text.strip_trailing_separator(F.col("v"))),
+    ]
+    for template, column in pairs:
+        got = df.select(F.expr(template.format(c="v")).alias("a"), column.alias("b")).collect()
+        assert all(r.a == r.b for r in got), template
+    nums = spark.createDataFrame([(float("nan"),), (1.5,), (None,)], "x double")
+    got = nums.select(F.expr(text.NAN_TO_NULL_SQL.format(c="x")).alias("a"), text.nan_to_null("x").alias("b")).collect()
+    assert [r.a for r in got] == [r.b for r in got] == [None, 1.5, None]
