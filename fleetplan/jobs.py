@@ -1001,3 +1001,48 @@ PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join(
         ("model_target", MODEL_BY_TARGET_SQL),
     ]
 )
+
+
+# ---------------------------------------------------------------- further planning queries
+
+SURVEY_DUPLICATE_COLUMNS = [
+    "data_center", "app_tier", "server_purpose", "present_state_cores", "present_state_ram_gb",
+    "survey_server_model", "environment", "survey_cpu_model", "os", "comments", "max_cpu_pct",
+    "max_ram_used_gb", "present_state_storage_gb", "migration_method",
+]
+
+
+def survey_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey names listed on two or more sheet rows, with the columns that disagree."""
+    return audit.duplicate_names(_survey_kept(Tables(spark, data_dir)), "system_name", SURVEY_DUPLICATE_COLUMNS)
+
+
+def capacity_by_data_center(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Machines, capacity and spare cores per data center across all targets and tiers."""
+    return reports.capacity_by_data_center(consolidation_report(spark, data_dir), _catalog(spark, data_dir))
+
+
+def _differs_sql(c: str) -> str:
+    return (
+        f"CASE WHEN min({c}) IS DISTINCT FROM max({c}) OR (count({c}) > 0 AND count({c}) < count(*)) "
+        f"THEN '{c}' END"
+    )
+
+
+SURVEY_DUPLICATE_NAMES_SQL = _with(LANDING_CTES, f"""
+SELECT system_name, count(*) AS rows,
+       list_sort(list_filter([{", ".join(_differs_sql(c) for c in SURVEY_DUPLICATE_COLUMNS)}], lambda x: x IS NOT NULL))
+         AS differing_columns
+FROM survey GROUP BY system_name HAVING count(*) > 1""")
+CAPACITY_BY_DATA_CENTER_SQL = CONSOLIDATION_REPORT_SQL.replace(
+    "SELECT g.*, CASE",
+    "SELECT data_center, CAST(sum(count) AS BIGINT) AS servers,\n"
+    "       CAST(coalesce(sum(CASE WHEN target = '' THEN count END), 0) AS BIGINT) AS unplaced_servers,\n"
+    "       CAST(coalesce(sum(consolidated_count), 0) AS BIGINT) AS machines,\n"
+    "       coalesce(sum(CASE WHEN target <> '' THEN present_state_cores END), 0) AS demand_cores,\n"
+    "       coalesce(sum(consolidated_count * cores), 0) AS capacity_cores,\n"
+    "       coalesce(sum(consolidated_count * cores), 0)\n"
+    "         - coalesce(sum(CASE WHEN target <> '' THEN present_state_cores END), 0) AS spare_cores\n"
+    "FROM (SELECT g.*, c.cores, CASE",
+    1,
+) + ") report_rows GROUP BY data_center\n"

@@ -185,3 +185,27 @@ def size_fallbacks(merged: DataFrame) -> DataFrame:
         F.coalesce("environment", "environment_dup").alias("environment"),
         F.coalesce("server_model", "hardware_model_description").alias("server_model"),
     )
+
+
+def duplicate_names(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Names on two or more rows, with the columns whose values differ among them.
+
+    A column differs when its smallest and largest value differ, or when some
+    but not all of the rows leave it NULL. One aggregation per name, combined
+    map-side, so a name on many rows adds one partial row per task.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(columns):
+        aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}"), F.count(c).alias(f"_n{i}")]
+    grouped = rows.groupBy(key).agg(*aggs).filter(F.col("rows") > 1)
+    differs = [
+        F.when(
+            ~F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}"))
+            | ((F.col(f"_n{i}") > 0) & (F.col(f"_n{i}") < F.col("rows"))),
+            F.lit(c),
+        )
+        for i, c in enumerate(columns)
+    ]
+    return grouped.select(
+        key, "rows", F.sort_array(F.filter(F.array(*differs), lambda x: x.isNotNull())).alias("differing_columns")
+    )

@@ -228,3 +228,22 @@ def column_width_profile(assignments: DataFrame, columns: list[str] | None = Non
     return widths.select(
         F.expr(f"stack({len(names)}, {rows}) as (column_name, width, hidden)")
     ).select("column_name", F.col("width").cast("bigint"), F.col("hidden").cast("boolean"))
+
+
+def capacity_by_data_center(report: DataFrame, catalog: list[CatalogEntry]) -> DataFrame:
+    """Per data center: servers, unplaced servers, machines, capacity and spare cores.
+
+    Read from the consolidation report, so it sums the per-group plans:
+    capacity is each group's machines times one machine's cores, and demand
+    counts the cores of placed servers only.
+    """
+    placed = F.col("target") != F.lit("")
+    capacity = F.col("consolidated_count") * catalog_value(catalog, "cores")
+    g = report.groupBy("data_center").agg(
+        F.sum("count").cast("bigint").alias("servers"),
+        F.coalesce(F.sum(F.when(~placed, F.col("count"))), F.lit(0)).cast("bigint").alias("unplaced_servers"),
+        F.coalesce(F.sum("consolidated_count"), F.lit(0)).cast("bigint").alias("machines"),
+        F.coalesce(F.sum(F.when(placed, F.col(CORES))), F.lit(0.0)).alias("demand_cores"),
+        F.coalesce(F.sum(capacity), F.lit(0.0)).alias("capacity_cores"),
+    )
+    return g.withColumn("spare_cores", F.col("capacity_cores") - F.col("demand_cores"))

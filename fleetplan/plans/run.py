@@ -16,6 +16,7 @@ stage. Rules and the catalog are read from their tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetplan.operators.classify import load_catalog, load_rules
 from fleetplan.plans import classify as classify_plan, reconcile, reports
@@ -34,10 +35,29 @@ SERVERS_REPORT_COLUMNS = [
 ]
 
 
+# Sort keys of each published report; total rows sort after the body.
+REPORT_ORDER = {
+    "servers": ["system_name"],
+    "targets": [],
+    "rules": ["rule_id"],
+    "target_count": ["is_total", "target"],
+    "consolidation": ["data_center", "app_tier", "consolidate", "target"],
+    "purpose_size_target": ["is_total", "server_purpose", "present_state_cores", "present_state_ram_gb"],
+    "tier_purpose_target": ["is_total", "app_tier", "server_purpose"],
+    "tier_target": ["is_total", "app_tier"],
+    "model_target": ["is_total", "survey_server_model"],
+}
+
+
+def sorted_report(df: DataFrame, keys: list[str]) -> DataFrame:
+    """A report ordered by its keys, NULLs last, as a range-partitioned sort."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys]) if keys else df
+
+
 def planning_reports(assignments: DataFrame, catalog_df: DataFrame, rules_df: DataFrame) -> dict[str, DataFrame]:
-    """The nine planning reports, by dataset name."""
+    """The nine planning reports, by dataset name, each ordered by its keys."""
     catalog = load_catalog(catalog_df)
-    return {
+    reports_by_name = {
         "servers": assignments.select(*SERVERS_REPORT_COLUMNS),
         "targets": catalog_df.select("target", "cores", "memory_gb"),
         "rules": rules_df.select("rule_id", "predicate", "target"),
@@ -48,6 +68,7 @@ def planning_reports(assignments: DataFrame, catalog_df: DataFrame, rules_df: Da
         "tier_target": reports.tier_by_target(assignments, catalog),
         "model_target": reports.model_by_target(assignments, catalog),
     }
+    return {name: sorted_report(df, REPORT_ORDER[name]) for name, df in reports_by_name.items()}
 
 
 def publish_reports(spark: SparkSession, assignments: DataFrame, tables: Tables, root: str) -> DataFrame:
