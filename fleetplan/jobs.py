@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetplan.config import GENERATION_RATIOS
 from fleetplan.functions import cpu
 from fleetplan.functions.text import host_key
 from fleetplan.operators.classify import load_catalog, load_rules
 from fleetplan.operators.joins import semi_join_keys
 from fleetplan.operators import binpack
-from fleetplan.plans import audit, classify as classify_plan, reconcile, reports
-from fleetplan.sources import landing
+from fleetplan.plans import audit, classify as classify_plan, reconcile, reports, run
+from fleetplan.session import job_dir
+from fleetplan.sources import landing, upsert
+from fleetplan.streaming import landing as stream
 from fleetplan.sources.tables import LANDING_COLUMNS, SCHEMAS, Tables
 
 KEY = ["source_file", "source_row"]
@@ -114,14 +117,15 @@ def unreadable_cpu_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generation_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Core consolidation ratio from the hardware generation in the model name."""
-    from fleetplan.config import GENERATION_RATIOS
+    """Core consolidation ratio from the hardware generation in the model name.
 
+    The first keyword found wins; a model with neither keyword, or no model,
+    keeps 1.0 (a NULL model makes every test NULL, which falls through).
+    """
     model = F.lower(F.col("server_model"))
     ratio = F.lit(1.0)
     for word, value in reversed(GENERATION_RATIOS):
         ratio = F.when(model.contains(word), F.lit(value)).otherwise(ratio)
-    ratio = F.coalesce(ratio, F.lit(1.0))
     return _registry_kept(spark, data_dir).select(*KEY, "server_model", ratio.alias("core_consolidation_ratio"))
 
 
@@ -439,18 +443,12 @@ def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the nine planning reports; returns each report's row count."""
-    from fleetplan.plans import run
-    from fleetplan.session import job_dir
-
     t = Tables(spark, data_dir)
     return run.publish_reports(spark, assignments_table(spark, data_dir), t, job_dir(spark, "reports", data_dir))
 
 
 def capacity_planning_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job, restartable; returns the consolidation report."""
-    from fleetplan.plans import run
-    from fleetplan.session import job_dir
-
     return run.capacity_planning_run(spark, data_dir, job_dir(spark, "capacity_planning_run", data_dir))
 
 
@@ -462,9 +460,6 @@ REGISTRY_UPSERT_COLUMNS = [
 
 def registry_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry batches merged by (source_file, source_row) into a persistent table."""
-    from fleetplan.session import job_dir
-    from fleetplan.sources import upsert
-
     root = job_dir(spark, "registry_upsert", data_dir)
     upsert.upsert_batches(spark, Tables(spark, data_dir).asset_registry, root, "loaded_at")
     return upsert.read_merged(spark, root, KEY).select(*REGISTRY_UPSERT_COLUMNS)
@@ -476,9 +471,6 @@ def _stream_folder(data_dir: str, table: str) -> tuple[str, str]:
 
 def registry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows landed by a stream; equals the batch landing job's kept rows."""
-    from fleetplan.session import job_dir
-    from fleetplan.streaming import landing as stream
-
     folder, glob = _stream_folder(data_dir, "asset_registry")
     rows = stream.read_sheet_stream(spark, folder, "asset_registry", glob)
     kept_path, _ = stream.run_registry_stream(spark, rows, job_dir(spark, "registry_stream", data_dir))
@@ -487,9 +479,6 @@ def registry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey rows classified as they land, from the survey alone."""
-    from fleetplan.session import job_dir
-    from fleetplan.streaming import landing as stream
-
     folder, glob = _stream_folder(data_dir, "server_survey")
     rows = stream.read_sheet_stream(spark, folder, "server_survey", glob)
     rules = load_rules(Tables(spark, data_dir).placement_rules)

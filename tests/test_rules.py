@@ -1,7 +1,5 @@
 """Golden servers on the rule boundaries, and the consolidation report they give."""
 
-from pyspark.sql import functions as F
-
 from fleetplan.operators.classify import load_catalog, load_rules
 from fleetplan.plans import classify, reports
 from fleetplan.plans.reconcile import clean_text, with_policy
@@ -95,4 +93,3 @@ def test_null_operand_never_matches(spark):
     df = with_policy(clean_text(spark.createDataFrame([("x", "d", "t", "p", None, None)], SCHEMA)))
     flags = classify.rule_match_flags(df, load_rules(None), ["system_name"]).collect()
     assert all(r.matched is False for r in flags)
-    assert F is not None
