@@ -84,9 +84,21 @@ def total_cores(assignments: DataFrame) -> DataFrame:
     )
 
 
+def capacity_order(catalog: list[CatalogEntry]) -> list[CatalogEntry]:
+    """Catalog entries from the smallest machine to the largest, classes without capacity last."""
+    def key(e: CatalogEntry):
+        return (e.cores is None, e.cores or 0.0, e.memory_gb is None, e.memory_gb or 0.0, e.target)
+
+    return sorted(catalog, key=key)
+
+
 def target_crosstab(assignments: DataFrame, row_keys: list[str], catalog: list[CatalogEntry]) -> DataFrame:
-    """Server counts by ``row_keys`` and target, one column per catalog target."""
-    targets = [e.target for e in catalog]
+    """Server counts by ``row_keys`` and target, one column per catalog target.
+
+    Columns run from the smallest machine class to the largest, so the
+    schema does not depend on the catalog table's row order.
+    """
+    targets = [e.target for e in capacity_order(catalog)]
     return crosstab(assignments, row_keys, "target", targets, [pivot_column_name(t) for t in targets])
 
 

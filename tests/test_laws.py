@@ -115,3 +115,12 @@ def test_approximations_within_bounds(spark, small_dir):
             lo = min(max(-(-int((q - 0.01) * n * 1e9) // int(1e9)), 1), n)
             hi = min(max(-(-int((q + 0.01) * n * 1e9) // int(1e9)), 1), n)
             assert got in values[lo - 1 : hi]
+
+
+def test_crosstab_columns_follow_capacity(spark, small_dir, odd_dir):
+    expected = [
+        "app_tier", "is_total", "dl360_10_low", "dl360_10_high", "dl580_10_low", "dl580_10_high",
+        "oversize", "unassigned", "total",
+    ]
+    assert jobs.tier_by_target(spark, small_dir).columns == expected
+    assert jobs.tier_by_target(spark, odd_dir).columns == expected
