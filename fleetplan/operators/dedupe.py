@@ -29,15 +29,14 @@ def collapse_replays(df: DataFrame, key: Sequence[str] = REPLAY_KEY) -> DataFram
     return df.repartition(*key).dropDuplicates(key)
 
 
+def key_counts(df: DataFrame, key: str, out: str = "key_rows") -> DataFrame:
+    """Rows per non-NULL key, combined map-side before the shuffle."""
+    return df.select(key).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
+
+
 def with_key_counts(df: DataFrame, key: str, out: str = "key_rows") -> DataFrame:
     """Add how many rows share each row's key; NULL keys get NULL."""
-    counts = (
-        df.select(key)
-        .filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias(out))
-    )
-    return df.join(counts, on=key, how="left")
+    return df.join(key_counts(df, key, out), on=key, how="left")
 
 
 def repeated_keys(df: DataFrame, key: str, out: str = "rows") -> DataFrame:

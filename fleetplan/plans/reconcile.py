@@ -120,9 +120,13 @@ def registry_names(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
     return _normalised(names, "server_name", key_fn).select("server_name")
 
 
-def inventory_names(tables: Tables, key_fn: KeyFn = None, hypervisor_kept: DataFrame | None = None) -> DataFrame:
-    """Host names the inventory holds (lower-cased), from cheaper plans than the inventory."""
-    hv = landing.kept(landed_hypervisor(tables, key_fn)) if hypervisor_kept is None else hypervisor_kept
+def inventory_names(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
+    """Host names the inventory holds (lower-cased), from cheaper plans than the inventory.
+
+    The registry side skips collapsing replays; the hypervisor side reuses
+    the per-host counts of the hypervisor landing.
+    """
+    hv = landing.hosts_listed_once(hypervisor_union(tables, key_fn))
     return registry_names(tables, key_fn).select(F.lower("server_name").alias("hostname")).unionByName(
         hv.select(F.lower("hostname").alias("hostname"))
     )

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetplan.functions.text import nans_to_nulls
-from fleetplan.operators.dedupe import REPLAY_KEY, collapse_replays, with_key_counts
+from fleetplan.operators.dedupe import REPLAY_KEY, collapse_replays, key_counts, with_key_counts
 
 REASON = "reject_reason"
 NULL_KEY = "null_key"
 NUMERIC_KEY = "numeric_key"
 AMBIGUOUS_HOST = "ambiguous_host"
+LISTINGS = "_listings"
 
 
 def text_key_reason(key: str, kind: str) -> Column:
@@ -71,12 +72,21 @@ def land_hypervisor(union: DataFrame, key: str = "hostname") -> DataFrame:
     sheet; the comparison is exact. Every row of an ambiguous host is rejected,
     so the kept rows hold each host exactly once.
     """
-    counted = with_key_counts(union, key, "_listings")
+    counted = with_key_counts(union, key, LISTINGS)
     reason = (
         F.when(F.col(key).isNull(), F.lit(NULL_KEY))
-        .when(F.col("_listings") > 1, F.lit(AMBIGUOUS_HOST))
+        .when(F.col(LISTINGS) > 1, F.lit(AMBIGUOUS_HOST))
     )
-    return counted.withColumn(REASON, reason).drop("_listings")
+    return counted.withColumn(REASON, reason).drop(LISTINGS)
+
+
+def hosts_listed_once(union: DataFrame, key: str = "hostname") -> DataFrame:
+    """Host names the hypervisor table keeps: those on exactly one row.
+
+    The same aggregation ``land_hypervisor`` joins back, so a plan using both
+    computes it once.
+    """
+    return key_counts(union, key, LISTINGS).filter(F.col(LISTINGS) == 1).select(key)
 
 
 def quarantine_summary(**landed_tables: DataFrame) -> DataFrame:
