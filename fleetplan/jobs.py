@@ -486,7 +486,7 @@ def survey_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.read_sink(spark, out, stream.SURVEY_STREAM_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 #
 # DuckDB SQL over the same tables (registered as views under their names)
 # that states what each query returns, written independently of the Spark

@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches it on the test tables."""
+"""Every query with expected-result SQL matches it on the test tables."""
 
 import os
 
@@ -17,7 +17,7 @@ ORACLE_QUERIES = sorted(
 
 @pytest.mark.parametrize("sql_name", ORACLE_QUERIES)
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_query_matches_reference_sql(spark, data_root, sql_name, scale):
+def test_query_matches_expected_sql(spark, data_root, sql_name, scale):
     data_dir = os.path.join(data_root, scale)
     if not os.path.isdir(data_dir):
         data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
