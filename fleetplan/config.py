@@ -107,19 +107,21 @@ HIDDEN_HEADERS = [
     'Working set', '~EOSL',
 ]
 
-# Sheet headers that differ from another header only by case get their own
-# column names: the survey's lower-case model headers.
+# Sheet headers whose column name does not follow from the naming rule: the
+# survey's lower-case model headers (which differ from other headers only by
+# case) and the production master's key header written as one word.
 HEADER_RENAMES = {
     "CPU model": "survey_cpu_model",
     "Server model": "survey_server_model",
+    "ServerName": "server_name",
 }
 
 
 def header_to_column(header: str) -> str:
-    """Column name for a sheet header: lower snake_case, '%' read as 'pct'."""
+    """Column name for a sheet header: lower snake_case, '#' read as 'num', '%' as 'pct'."""
     if header in HEADER_RENAMES:
         return HEADER_RENAMES[header]
-    text = header.replace("%", " pct ").lower()
+    text = header.replace("#", " num ").replace("%", " pct ").lower()
     return "_".join(part for part in re.split(r"[^0-9a-z]+", text) if part)
 
 
