@@ -106,3 +106,13 @@ def test_capacity_run_resumes_and_repeats(spark, small_dir):
     again = run.capacity_planning_run(spark, small_dir, root)
     assert spark_rows(again)[1] == expected
     assert sink.latest_versions(spark, f"{root}/stages") == stages
+
+
+def test_published_reports_export_to_csv(spark, small_dir):
+    root, dest = fresh(), fresh()
+    t = jobs.Tables(spark, small_dir)
+    counts = {r.report: r.rows for r in run.publish_reports(spark, jobs.assignments_table(spark, small_dir), t, root).collect()}
+    paths = sink.export_csv(spark, root, dest)
+    assert set(paths) == set(counts)
+    for name, path in paths.items():
+        assert spark.read.option("header", "true").csv(path).count() == counts[name]
