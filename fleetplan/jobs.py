@@ -36,12 +36,12 @@ def _cols(name: str) -> list[str]:
 
 def ingest_asset_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed asset register: replays collapsed, rows without a text key rejected."""
-    return landing.kept(reconcile.landed_registry(Tables(spark, data_dir))).select(*_cols("asset_registry"))
+    return reconcile.kept_registry(Tables(spark, data_dir)).select(*_cols("asset_registry"))
 
 
 def ingest_prod_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed production master list, validated like the register."""
-    return landing.kept(reconcile.landed_prod_master(Tables(spark, data_dir))).select(*_cols("prod_master"))
+    return reconcile.kept_prod_master(Tables(spark, data_dir)).select(*_cols("prod_master"))
 
 
 def ingest_server_survey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ HYPERVISOR_COLUMNS = [
 
 def ingest_hypervisor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hypervisor table: guests and hosts stacked, each host name kept only if listed once."""
-    return landing.kept(reconcile.landed_hypervisor(Tables(spark, data_dir))).select(*HYPERVISOR_COLUMNS)
+    return reconcile.kept_hypervisor(Tables(spark, data_dir)).select(*HYPERVISOR_COLUMNS)
 
 
 def hypervisor_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _registry_kept(spark, data_dir):
-    return landing.kept(reconcile.landed_registry(Tables(spark, data_dir)))
+    return reconcile.kept_registry(Tables(spark, data_dir))
 
 
 def hardware_abstraction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,24 +236,24 @@ def reconcile_servers_normalized_keys(spark: SparkSession, data_dir: str) -> Dat
 def prod_master_not_in_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production master hosts the survey does not list."""
     t = Tables(spark, data_dir)
-    return audit.prod_master_not_in_survey(landing.kept(reconcile.landed_prod_master(t)), _survey_kept(t))
+    return audit.prod_master_not_in_survey(reconcile.kept_prod_master(t), _survey_kept(t))
 
 
 def host_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per survey name: which sources list it and its inventory fan-out."""
     t = Tables(spark, data_dir)
-    registry_kept = landing.kept(reconcile.landed_registry(t))
-    hypervisor_kept = landing.kept(reconcile.landed_hypervisor(t))
+    registry_kept = reconcile.kept_registry(t)
+    hypervisor_kept = reconcile.kept_hypervisor(t)
     return audit.host_source_coverage(
         _survey_kept(t), registry_kept, hypervisor_kept,
-        landing.kept(reconcile.landed_prod_master(t)),
+        reconcile.kept_prod_master(t),
         reconcile.build_inventory(registry_kept, hypervisor_kept),
     )
 
 
 def _host_names(t: Tables) -> DataFrame:
     return audit.host_names(
-        landing.kept(reconcile.landed_registry(t)), landing.kept(reconcile.landed_prod_master(t)),
+        reconcile.kept_registry(t), reconcile.kept_prod_master(t),
         reconcile.hypervisor_union(t), _survey_kept(t),
     )
 

@@ -55,10 +55,19 @@ def landed_registry(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
     return _normalised(landed, "server_name", key_fn)
 
 
+def kept_registry(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
+    """Kept asset register rows only, with the key test pushed to the scan."""
+    return _normalised(landing.kept_keyed_sheet(tables.asset_registry), "server_name", key_fn)
+
+
 def landed_prod_master(tables: Tables) -> DataFrame:
     return landing.land_keyed_sheet(tables.prod_master)
 
 
+def kept_prod_master(tables: Tables) -> DataFrame:
+    return landing.kept_keyed_sheet(tables.prod_master)
+
+
 def landed_survey(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
     return _normalised(landing.land_survey(tables.server_survey), "system_name", key_fn)
 
@@ -73,6 +82,19 @@ def landed_hypervisor(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
     return landing.land_hypervisor(hypervisor_union(tables, key_fn))
 
 
+def _named_host_union(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
+    """Hypervisor rows with a host name; the NULL test reaches the scan."""
+    named = F.col("hostname").isNotNull()
+    union = landing.hypervisor_union(tables.hv_guests.filter(named), tables.hv_hosts.filter(named))
+    return _normalised(union, "hostname", key_fn)
+
+
+def kept_hypervisor(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
+    """Kept hypervisor rows only: rows with a NULL host are rejected and
+    never counted, so they are dropped before the replay collapse."""
+    return landing.kept(landing.land_hypervisor(_named_host_union(tables, key_fn)))
+
+
 def label_hardware_abstraction(
     abstraction: Column | str = "hardware_abstraction", model: Column | str = "server_model"
 ) -> Column:
@@ -116,7 +138,7 @@ def registry_names(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
     plan scans two columns and skips the shuffle of whole rows.
     """
     raw = tables.asset_registry.select("server_name", "server_name_kind")
-    names = raw.filter(landing.text_key_reason("server_name", "server_name_kind").isNull())
+    names = raw.filter(landing.has_text_key("server_name", "server_name_kind"))
     return _normalised(names, "server_name", key_fn).select("server_name")
 
 
@@ -126,7 +148,7 @@ def inventory_names(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
     The registry side skips collapsing replays; the hypervisor side reuses
     the per-host counts of the hypervisor landing.
     """
-    hv = landing.hosts_listed_once(hypervisor_union(tables, key_fn))
+    hv = landing.hosts_listed_once(_named_host_union(tables, key_fn))
     return registry_names(tables, key_fn).select(F.lower("server_name").alias("hostname")).unionByName(
         hv.select(F.lower("hostname").alias("hostname"))
     )
@@ -134,8 +156,8 @@ def inventory_names(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
 
 def inventory(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
     return build_inventory(
-        landing.kept(landed_registry(tables, key_fn)),
-        landing.kept(landed_hypervisor(tables, key_fn)),
+        kept_registry(tables, key_fn),
+        kept_hypervisor(tables, key_fn),
         registry_names(tables, key_fn),
     )
 

@@ -40,6 +40,21 @@ def land_keyed_sheet(raw: DataFrame, key: str = "server_name", kind: str = "serv
     return nans_to_nulls(collapse_replays(raw)).withColumn(REASON, text_key_reason(key, kind))
 
 
+def has_text_key(key: str, kind: str) -> Column:
+    """The row's key is present and its cell is text (the test ``text_key_reason`` fails)."""
+    return F.col(key).isNotNull() & (F.col(kind) == F.lit("text"))
+
+
+def kept_keyed_sheet(raw: DataFrame, key: str = "server_name", kind: str = "server_name_kind") -> DataFrame:
+    """Only the kept rows of ``land_keyed_sheet``, filtering before the replay collapse.
+
+    Replayed copies share their key cells, so testing the key first keeps
+    the same rows; the test then reaches the Parquet scan as pushed filters
+    and rejected rows never enter the shuffle.
+    """
+    return nans_to_nulls(collapse_replays(raw.filter(has_text_key(key, kind))))
+
+
 def land_survey(raw: DataFrame) -> DataFrame:
     """Collapse replays and turn NaN into NULL; the survey rejects no row."""
     return nans_to_nulls(collapse_replays(raw)).withColumn(REASON, F.lit(None).cast("string"))
