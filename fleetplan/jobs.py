@@ -461,8 +461,9 @@ REGISTRY_UPSERT_COLUMNS = [
 def registry_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry batches merged by (source_file, source_row) into a persistent table."""
     root = job_dir(spark, "registry_upsert", data_dir)
-    upsert.upsert_batches(spark, Tables(spark, data_dir).asset_registry, root, "loaded_at")
-    return upsert.read_merged(spark, root, KEY).select(*REGISTRY_UPSERT_COLUMNS)
+    incoming = Tables(spark, data_dir).asset_registry
+    upsert.upsert_batches(spark, incoming, root, "loaded_at")
+    return upsert.read_merged(spark, root, KEY, incoming.schema).select(*REGISTRY_UPSERT_COLUMNS)
 
 
 def _stream_folder(data_dir: str, table: str) -> tuple[str, str]:
@@ -474,7 +475,7 @@ def registry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, glob = _stream_folder(data_dir, "asset_registry")
     rows = stream.read_sheet_stream(spark, folder, "asset_registry", glob)
     kept_path, _ = stream.run_registry_stream(spark, rows, job_dir(spark, "registry_stream", data_dir))
-    return stream.read_sink(spark, kept_path, stream.REGISTRY_STREAM_COLUMNS)
+    return stream.read_sink(spark, kept_path, stream.REGISTRY_STREAM_SCHEMA)
 
 
 def survey_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,7 +484,7 @@ def survey_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stream.read_sheet_stream(spark, folder, "server_survey", glob)
     rules = load_rules(Tables(spark, data_dir).placement_rules)
     out = stream.run_survey_stream(spark, rows, rules, job_dir(spark, "survey_stream", data_dir))
-    return stream.read_sink(spark, out, stream.SURVEY_STREAM_COLUMNS)
+    return stream.read_sink(spark, out, stream.SURVEY_STREAM_SCHEMA)
 
 
 # ---------------------------------------------------------------- expected-result SQL

@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "landing_batch"
@@ -71,12 +72,19 @@ def upsert_batches(
     return count
 
 
-def read_merged(spark: SparkSession, root: str, key: Sequence[str], order_col: str = BATCH) -> DataFrame:
-    """Per key, the row of the latest applied batch (copies within a batch collapse)."""
+def read_merged(
+    spark: SparkSession, root: str, key: Sequence[str], schema: StructType | None = None, order_col: str = BATCH
+) -> DataFrame:
+    """Per key, the row of the latest applied batch (copies within a batch collapse).
+
+    With no batch applied yet the table is empty; ``schema`` gives its columns.
+    """
     log = applied_batches(spark, root)
     attempts = [r[ATTEMPT] for r in log.select(ATTEMPT).distinct().collect()]
     if not attempts:
-        raise KeyError(f"no batches applied under {root}")
+        if schema is None:
+            raise KeyError(f"no batches applied under {root}")
+        return spark.createDataFrame([], schema)
     data = spark.read.option("basePath", f"{root}/data").parquet(
         *[f"{root}/data/{ATTEMPT}={a}" for a in attempts]
     )

@@ -22,7 +22,7 @@ def test_registry_stream_equals_batch_landing(spark, small_dir):
     out = fresh()
     rows = stream.read_sheet_stream(spark, small_dir, "asset_registry", "asset_registry*.parquet")
     kept_path, quarantine_path = stream.run_registry_stream(spark, rows, out)
-    got = stream.read_sink(spark, kept_path, stream.REGISTRY_STREAM_COLUMNS)
+    got = stream.read_sink(spark, kept_path, stream.REGISTRY_STREAM_SCHEMA)
     want = jobs.ingest_asset_registry(spark, small_dir).select(*stream.REGISTRY_STREAM_COLUMNS)
     assert spark_rows(got)[1] == spark_rows(want)[1]
     rejected = spark.read.parquet(quarantine_path).groupBy("reject_reason").count().collect()
@@ -38,7 +38,7 @@ def test_survey_stream_equals_batch_classification(spark, small_dir):
     out = fresh()
     rules = load_rules(jobs.Tables(spark, small_dir).placement_rules)
     rows = stream.read_sheet_stream(spark, small_dir, "server_survey", "server_survey*.parquet", files_per_batch=1)
-    got = stream.read_sink(spark, stream.run_survey_stream(spark, rows, rules, out), stream.SURVEY_STREAM_COLUMNS)
+    got = stream.read_sink(spark, stream.run_survey_stream(spark, rows, rules, out), stream.SURVEY_STREAM_SCHEMA)
     trace = jobs.rule_trace(spark, small_dir).select("source_file", "source_row", "rules")
     target = jobs.assign_target(spark, small_dir)
     policy = jobs.consolidation_policy(spark, small_dir).select("source_file", "source_row", "consolidate")
