@@ -42,3 +42,13 @@ def test_sheet_headers_land_by_rule(spark):
     assert first.add_date.isoformat() == "2023-03-15T12:00:00"
     assert (got[3].server_name, got[3].server_name_kind, got[3].ram_gb) == ("12345", "number", None)
     assert (got[4].server_name, got[4].server_name_kind) == (None, "blank")
+
+
+def test_empty_folder_lands_empty_tables(spark):
+    folder = tempfile.mkdtemp(prefix="fleetplan-nobooks-")
+    os.makedirs(f"{folder}/landing")
+    landed = workbook.ingest_workbook_directory(
+        spark, f"{folder}/landing", f"{folder}/staging", {"Source registry": "asset_registry"}, SCHEMAS
+    )
+    assert landed["asset_registry"].count() == 0
+    assert "server_name" in landed["asset_registry"].columns
