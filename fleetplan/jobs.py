@@ -1012,6 +1012,11 @@ def capacity_by_data_center(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.capacity_by_data_center(consolidation_report(spark, data_dir), _catalog(spark, data_dir))
 
 
+def stale_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry landings whose rows a later landing of the same file replaced."""
+    return audit.stale_landings(Tables(spark, data_dir).asset_registry)
+
+
 def _differs_sql(c: str) -> str:
     return (
         f"CASE WHEN min({c}) IS DISTINCT FROM max({c}) OR (count({c}) > 0 AND count({c}) < count(*)) "
@@ -1036,3 +1041,11 @@ CAPACITY_BY_DATA_CENTER_SQL = CONSOLIDATION_REPORT_SQL.replace(
     "FROM (SELECT g.*, c.cores, CASE",
     1,
 ) + ") report_rows GROUP BY data_center\n"
+STALE_LANDINGS_SQL = """
+WITH per_row AS (SELECT DISTINCT source_file, source_row, loaded_at FROM asset_registry),
+marked AS (
+  SELECT *, loaded_at < max(loaded_at) OVER (PARTITION BY source_file, source_row) AS replaced FROM per_row
+)
+SELECT source_file, loaded_at, count(*) AS rows, count(*) FILTER (WHERE replaced) AS replaced_rows,
+       count(*) FILTER (WHERE replaced) = count(*) AS stale
+FROM marked GROUP BY source_file, loaded_at"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplan.functions.text import host_key
@@ -209,3 +209,21 @@ def duplicate_names(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return grouped.select(
         key, "rows", F.sort_array(F.filter(F.array(*differs), lambda x: x.isNotNull())).alias("differing_columns")
     )
+
+
+def stale_landings(rows: DataFrame) -> DataFrame:
+    """Per (source_file, loaded_at): sheet rows landed, rows a later landing replaced.
+
+    A batch is stale when every one of its sheet rows was landed again later,
+    so retention can drop it. Copies within a batch count once. The window
+    runs over (source_file, source_row), a key with no hot values.
+    """
+    key = ["source_file", "source_row"]
+    per_row = rows.select(*key, "loaded_at").distinct()
+    latest = F.max("loaded_at").over(Window.partitionBy(*key))
+    marked = per_row.withColumn("_replaced", F.col("loaded_at") < latest)
+    grouped = marked.groupBy("source_file", "loaded_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("_replaced"), 1)).alias("replaced_rows"),
+    )
+    return grouped.withColumn("stale", F.col("replaced_rows") == F.col("rows"))

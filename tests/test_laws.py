@@ -124,3 +124,22 @@ def test_crosstab_columns_follow_capacity(spark, small_dir, odd_dir):
     ]
     assert jobs.tier_by_target(spark, small_dir).columns == expected
     assert jobs.tier_by_target(spark, odd_dir).columns == expected
+
+
+def test_stale_landings_on_relanded_files(spark):
+    from datetime import datetime
+
+    from fleetplan.plans.audit import stale_landings
+
+    jan, feb = datetime(2026, 1, 5), datetime(2026, 2, 5)
+    # made-up landings: file a lands rows 2-3 in January and again in February,
+    # file b lands rows 2-3 in January and only row 2 again in February,
+    # and a replay repeats a January row of file a
+    rows = [("a", 2, jan), ("a", 3, jan), ("a", 3, jan), ("a", 2, feb), ("a", 3, feb),
+            ("b", 2, jan), ("b", 3, jan), ("b", 2, feb)]
+    df = spark.createDataFrame(rows, "source_file string, source_row bigint, loaded_at timestamp")
+    got = {(r.source_file, r.loaded_at.month): (r.rows, r.replaced_rows, r.stale) for r in stale_landings(df).collect()}
+    assert got == {
+        ("a", 1): (2, 2, True), ("a", 2): (2, 0, False),
+        ("b", 1): (2, 1, False), ("b", 2): (1, 0, False),
+    }
