@@ -20,7 +20,7 @@ from fleetplan.operators.joins import semi_join_keys
 from fleetplan.operators import binpack
 from fleetplan.plans import audit, classify as classify_plan, reconcile, reports, run
 from fleetplan.session import job_dir
-from fleetplan.sources import landing, upsert
+from fleetplan.sources import landing, sink, upsert
 from fleetplan.streaming import landing as stream
 from fleetplan.sources.tables import LANDING_COLUMNS, SCHEMAS, Tables
 
@@ -442,9 +442,16 @@ def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the nine planning reports; returns each report's row count."""
+    """Publish the nine planning reports; returns each report's row count.
+
+    The assignments are written once to the shared folder and the reports
+    are computed from that table, so the nine concurrent report jobs do not
+    each rerun the reconcile and classify work.
+    """
     t = Tables(spark, data_dir)
-    return run.publish_reports(spark, assignments_table(spark, data_dir), t, job_dir(spark, "reports", data_dir))
+    root = job_dir(spark, "reports", data_dir)
+    staged = sink.write_version(assignments_table(spark, data_dir), f"{root}/staging", "assignments", sink.new_version())
+    return run.publish_reports(spark, spark.read.parquet(staged), t, root)
 
 
 def capacity_planning_run(spark: SparkSession, data_dir: str) -> DataFrame:
