@@ -180,8 +180,9 @@ def robust_model(rows: DataFrame) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, counts, base_failed, distance, kept) for every row of (doc_id, text, lang, source)."""
-    rows = with_vectors(measure_texts(docs.select("doc_id", "text", "lang", "source"))).checkpoint()
+    """(doc_id, text_key, counts, base_failed, distance, kept) for every row of (doc_id, text, lang, source)."""
+    own = docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("text_key"))
+    rows = with_vectors(measure_texts(own)).checkpoint()
     rows = with_groups(rows)
     sound = rows.filter(~F.col("base_failed") & F.col("grp").isNotNull())
     model = robust_model(sound.select("grp", *AXES).checkpoint())
@@ -193,6 +194,13 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_outliers(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows that the rules reject."""
+    rejected = judge_documents(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key"))
+    match = F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_key"))
+    return docs.join(rejected.checkpoint(), match, "left_anti")
+
+
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict for every document."""
     return judge_documents(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
