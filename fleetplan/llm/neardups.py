@@ -27,7 +27,7 @@ unless no other exists.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -170,8 +170,32 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, codes), once each, of the nodes in a one-column table.
+def _bitmap(data: bytes, size: int) -> np.ndarray:
+    """``size`` bits with the bit of every shingle of a packed set switched on."""
+    out = np.zeros(size, np.uint8)
+    out[(unpack(data) % np.uint64(size)).astype(np.int64)] = 1
+    return np.packbits(out)
+
+
+def sketch(data: bytes) -> bytes:
+    """A bitmap of a packed set with four to eight bits for each shingle."""
+    return _bitmap(data, 1 << max(9, (4 * len(data) // 6).bit_length())).tobytes()
+
+
+def may_link(x: bytes, y: bytes, n: int, m: int) -> bool:
+    """Whether sets of ``n`` and ``m`` shingles with these sketches can overlap enough.
+
+    A bit that only one sketch has stands for a shingle that the other set lacks.
+    """
+    a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    size = min(len(a), len(b))
+    a, b = (np.bitwise_or.reduce(v.reshape(-1, size), axis=0) for v in (a, b))
+    most = min(n - int(np.bitwise_count(a & ~b).sum()), m - int(np.bitwise_count(b & ~a).sum()))
+    return most >= -(-LEAST * (n + m) // (100 + LEAST))
+
+
+def sets_of(nodes: DataFrame, sets: DataFrame, encode: Callable[[bytes], bytes]) -> DataFrame:
+    """(node, n, data), once each, of the nodes in a one-column table; data is their encoded set.
 
     A fixed-size bit field of the wanted nodes goes to every task, so sets that
     nobody asks for are dropped where they are read and never shuffled.
@@ -190,36 +214,35 @@ def sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
             some = some[~some["node"].isin(done)]
             if len(done) < 1_000_000:
                 done.update(some["node"])
-            yield some[["node", "codes"]]
+            yield pd.DataFrame({"node": some["node"], "n": some["n"], "data": [encode(c) for c in some["codes"]]})
 
-    picked = sets.select("node", "codes", place.alias("at")).mapInPandas(pick, "node long, codes binary")
-    return picked.groupBy("node").agg(F.first("codes").alias("codes"))
+    picked = sets.select("node", "n", "codes", place.alias("at")).mapInPandas(pick, "node long, n long, data binary")
+    return picked.groupBy("node").agg(F.first("n").alias("n"), F.first("data").alias("data"))
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole sets link."""
-    pairs = pairs.select("a", "b").checkpoint()
-    picked = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), sets).checkpoint()
-    side = lambda name: picked.select(F.col("node").alias(name), F.col("codes").alias(f"codes_{name}"))
-    met = pairs.join(side("a"), "a").join(side("b"), "b")
+def _compared(pairs: DataFrame, sets: DataFrame, encode: Callable, passes: Callable) -> DataFrame:
+    """The pairs (a, b) whose encoded sets pass ``passes(x, y, n, m)``."""
+    picked = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), sets, encode).checkpoint()
+    left = picked.select(F.col("node").alias("a"), F.col("data").alias("x"), F.col("n").alias("n"))
+    right = picked.select(F.col("node").alias("b"), F.col("data").alias("y"), F.col("n").alias("m"))
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["codes_a"], batch["codes_b"], strict=True):
-                common = len(np.intersect1d(unpack(x), unpack(y), assume_unique=True))
-                keep.append(100 * common >= LEAST * ((len(x) + len(y)) // 6 - common))
-            yield batch.loc[keep, ["a", "b"]]
+            rows = zip(batch["x"], batch["y"], batch["n"], batch["m"], strict=True)
+            yield batch.loc[[passes(*row) for row in rows], ["a", "b"]]
 
-    return met.mapInPandas(check, "a long, b long").checkpoint()
+    return pairs.join(left, "a").join(right, "b").mapInPandas(check, "a long, b long").checkpoint()
 
 
-def bitmaps(codes: list[bytes]) -> np.ndarray:
-    """(sets, BITMAP / 64) bitmaps with the bit of every shingle set."""
-    out = np.zeros((len(codes), BITMAP), np.uint8)
-    for row, data in enumerate(codes):
-        out[row, unpack(data) % np.uint64(BITMAP)] = 1
-    return np.packbits(out, axis=1).view(np.uint64)
+def _links(x: bytes, y: bytes, n: int, m: int) -> bool:
+    common = len(np.intersect1d(unpack(x), unpack(y), assume_unique=True))
+    return 100 * common >= LEAST * (n + m - common)
+
+
+def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose whole sets link; small sketches rule out most others first."""
+    near = _compared(pairs.select("a", "b").checkpoint(), sets, sketch, may_link)
+    return _compared(near, sets, bytes, _links)
 
 
 def _levels(run: np.ndarray, n: np.ndarray, bits: np.ndarray) -> list[dict[str, np.ndarray]]:
@@ -279,11 +302,7 @@ def open_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFra
     run = F.xxhash64("code", F.least("mine", "other"), F.greatest("mine", "other"))
     rows = rows.select(run.alias("run"), "node", "n", "component").checkpoint()
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "bits": [r.tobytes() for r in bitmaps(batch["codes"].tolist())]})
-
-    signed = sets_of(rows.select("node"), sets).mapInPandas(sign, "node long, bits binary").checkpoint()
+    signed = sets_of(rows.select("node"), sets, lambda codes: _bitmap(codes, BITMAP).tobytes())
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -296,7 +315,7 @@ def open_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFra
         if held is not None:
             yield _search(held)
 
-    ready = rows.join(signed, "node").repartition("run").sortWithinPartitions("run", "n", "node")
+    ready = rows.join(signed.select("node", F.col("data").alias("bits")), "node").repartition("run").sortWithinPartitions("run", "n", "node")
     return ready.mapInPandas(search, "a long, b long").distinct()
 
 
