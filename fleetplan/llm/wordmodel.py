@@ -9,9 +9,9 @@ found from the whole training part of the corpus.
 
 Everything the corpus contributes is counted by Spark. A pass over the training
 texts counts words and neighbouring beginnings, another one counts (context,
-class) events. Those are few enough for every training step to be a short
-distributed job: tasks compute the gradient over their events and the driver
-adds the sums up. Word counts grow with the corpus and never leave the
+class) events. Those are few enough for every training round to be a short
+distributed job: tasks take some gradient steps on their events, and the driver
+averages where they arrive. Word counts grow with the corpus and never leave the
 executors, except for words that make up 1 in ``FREQUENT`` tokens or more: at
 most so many exist, and they are looked up in memory. All other words of a text
 meet their counts in a join.
@@ -38,7 +38,8 @@ BEGINNINGS = 1024  # hashed first two letters; one more stands for the end mark
 CLASSES = 32  # learned; one more for the end mark, and one that only contexts use: the start
 FREQUENT = 1 << 20
 WEIGHT_ROWS = 4096  # hashed features
-STEPS = 40
+SHARDS = 6  # parts of the event table that are climbed side by side
+ROUNDS, LOCAL_STEPS = 5, 12
 END = np.uint64(0x656E64)
 STATES = CLASSES + 2
 
@@ -156,38 +157,45 @@ def count_events(texts: DataFrame, classes: np.ndarray) -> DataFrame:
     return texts.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def _climb(weights: np.ndarray, context: np.ndarray, counts: np.ndarray, rate: float) -> np.ndarray:
+    """``LOCAL_STEPS`` gradient steps on the likelihood of some events."""
+    rows, total = features(context), counts.sum()
+    first, second = np.zeros_like(weights), np.zeros_like(weights)
+    weights = weights.copy()
+    for step in range(1, LOCAL_STEPS + 1):
+        ahead = counts - counts.sum(1, keepdims=True) * np.exp(class_logs(weights, context))
+        gradient = -1e-7 * weights
+        for column in rows.T:
+            np.add.at(gradient, column, ahead / total)
+        first = 0.9 * first + 0.1 * gradient
+        second = 0.99 * second + 0.01 * gradient * gradient
+        weights += rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+    return weights
+
+
 def fit_weights(events: DataFrame) -> np.ndarray:
-    """Gradient ascent on the likelihood of all events; tasks hand in gradient sums."""
+    """Distributed gradient ascent: tasks move the shared weights on their events, the moves are averaged."""
+    context = F.floor(F.col("code") / STATES)
+    shards = events.withColumn("context", context).repartition(SHARDS, "context").checkpoint()
     weights = np.zeros((WEIGHT_ROWS, CLASSES + 1))
-    first, second = np.zeros_like(weights), np.zeros_like(weights)
-    parts = events.withColumn("context", F.floor(F.col("code") / STATES)).repartition(8, "context").checkpoint()
-
-    for step in range(1, STEPS + 1):
-
-        def gradient(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
-            total, seen = np.zeros_like(weights), 0
-            for batch in batches:
-                context, at = np.unique(batch["context"].to_numpy(), return_inverse=True)
-                seen += int(batch["n"].sum())
-                for low in range(0, len(context), 20_000):
-                    some = context[low : low + 20_000]
-                    pick = (at >= low) & (at < low + 20_000)
-                    counts = np.zeros((len(some), CLASSES + 1))
-                    target = batch["code"].to_numpy()[pick] % STATES
-                    np.add.at(counts, (at[pick] - low, target), batch["n"].to_numpy()[pick])
-                    ahead = counts - counts.sum(1, keepdims=True) * np.exp(class_logs(weights, some))
-                    for column in features(some).T:
-                        np.add.at(total, column, ahead)
-            yield pd.DataFrame({"total": [total.tobytes()], "seen": [seen]})
-
-        sums = parts.mapInPandas(gradient, "total binary, seen long").collect()
-        seen = max(sum(r["seen"] for r in sums), 1)
-        total = sum(np.frombuffer(r["total"]).reshape(weights.shape) for r in sums) / seen
-        total = total - 1e-7 * weights
-        first = 0.9 * first + 0.1 * total
-        second = 0.99 * second + 0.01 * total * total
-        move = first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-        weights = weights + 0.25 * (1 - step / (STEPS + 1)) * move
+    for turn in range(ROUNDS):
+
+        def move(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights, turn: int = turn) -> Iterator[pd.DataFrame]:
+            rows = list(batches)  # a shard has STATES ** 4 / SHARDS events at most
+            if not rows or not sum(map(len, rows)):
+                return
+            rows = pd.concat(rows)
+            context, at = np.unique(rows["context"].to_numpy(), return_inverse=True)
+            counts = np.zeros((len(context), CLASSES + 1))
+            np.add.at(counts, (at, rows["code"].to_numpy() % STATES), rows["n"].to_numpy())
+            moved = _climb(weights, context, counts, 0.3 / (1 + turn))
+            yield pd.DataFrame({"weights": [moved.astype(np.float32).tobytes()], "seen": [float(counts.sum())]})
+
+        moved = shards.mapInPandas(move, "weights binary, seen double").collect()
+        if not moved:
+            break
+        parts = [np.frombuffer(r["weights"], np.float32).reshape(weights.shape) * r["seen"] for r in moved]
+        weights = sum(parts) / sum(r["seen"] for r in moved)
     return weights
 
 
