@@ -123,26 +123,25 @@ def restore(texts: list[str], speller: Speller) -> list[str]:
     if not len(words.start):
         return [""] * len(texts)
     points = words.points
-    sums = lambda flags: np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))
+    sums = lambda flags: np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))  # of all flags before a place
     letters, looks = sums(_LETTER[points]), sums(_LOOKS[points])
     same = np.zeros(len(points), bool)
     same[2:] = (points[2:] == points[1:-1]) & (points[1:-1] == points[:-2]) & _LETTER[points[2:]]
     repeats = sums(same)
     start, end = words.start, words.end
-    # Marks at the end of a word, but for the first, are punctuation.
-    inner = np.maximum(end - 1, start)
-    n_letters = letters[end] - letters[start]
-    n_looks = looks[inner] - looks[start]
-    odd = (n_letters >= 2) & (n_looks > 0) & (n_letters >= n_looks) & _LETTER[points[inner - (inner > start)]]
-    odd |= (n_letters >= 2) & (n_looks > 0) & (n_letters >= n_looks) & (looks[end] - looks[start] <= 3)
+    # Marks after a word's last letter or digit are punctuation.
+    solid = np.where(_LETTER[points] | (points >= 48) & (points <= 57), np.arange(1, len(points) + 1), 0)
+    end = np.maximum(np.maximum.accumulate(solid)[end - 1], start)
+    n_letters, n_looks = letters[end] - letters[start], looks[end] - looks[start]
+    odd = (n_letters >= 2) & (n_looks > 0) & (n_looks <= 2 * n_letters)
     odd |= repeats[end] > repeats[start]
     # Four single letters or more in a row are one spaced word.
-    single = (end - start == 1) & (_LETTER[points[start]] | _LOOKS[points[start]])
+    single = (words.end - start == 1) & (_LETTER[points[start]] | _LOOKS[points[start]])
     joins = single[1:] & single[:-1] & (words.text[1:] == words.text[:-1])
     edges = np.flatnonzero(np.diff(np.concatenate(([False], joins, [False]))))
     spaced = [(a, b + 1) for a, b in zip(edges[0::2], edges[1::2], strict=True) if b - a >= 3]
     spans = [(int(start[k]), int(end[k])) for k in np.flatnonzero(odd)]
-    spans += [(int(start[a]), int(end[b - 1])) for a, b in spaced]
+    spans += [(int(start[a]), int(words.end[b - 1])) for a, b in spaced]
     whole = points.tobytes().decode("utf-32-le", "surrogatepass")
     parts, at = [], 0
     for a, b in sorted(spans):
