@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetplan.session import shared_dir
+
 FLATTEN = 0.7
 SEED = 17
 UNIT_RATE = 8.0  # larger means are drawn as sums of means up to this
@@ -59,6 +61,7 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, epochs:
 
     ``weights`` holds (source, weight); weights need not sum to one.
     """
+    shared_dir(docs.sparkSession)
     sizes = docs.groupBy("source").agg(F.count("*").alias("n"))
     if weights is None:
         sizes = sizes.withColumn("weight", F.pow("n", F.lit(FLATTEN)))

@@ -23,6 +23,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetplan.session import shared_dir
+
 SPACES = "[\\x20\\x09-\\x0D]+"
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of words inside repeated windows
@@ -181,6 +183,7 @@ def robust_model(rows: DataFrame) -> DataFrame:
 
 def judge_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, counts, base_failed, distance, kept) for every row of (doc_id, text, lang, source)."""
+    shared_dir(docs.sparkSession)
     own = docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("text_key"))
     rows = with_vectors(measure_texts(own)).checkpoint()
     rows = with_groups(rows)

@@ -87,6 +87,7 @@ def with_record_types(records: DataFrame) -> DataFrame:
     Payloads stay where they are: only digests are grouped (combined before
     the shuffle), and only digests that occur twice or more come back.
     """
+    shared_dir(records.sparkSession)
     hashed = records.withColumn("digest", F.sha1("payload")).withColumn(
         "payload_bytes", F.octet_length("payload").cast("long")
     )

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from fleetplan.llm.columns import Words, chunks, mix
 from fleetplan.llm.folds import fold
-from fleetplan.session import ship_package
+from fleetplan.session import shared_dir, ship_package
 
 FOLDS, HELD_OUT = 7, 2
 BEGINNINGS = 1024  # hashed first two letters; one more stands for the end mark
@@ -201,6 +201,7 @@ def fit_weights(events: DataFrame) -> np.ndarray:
 
 def train(texts: DataFrame) -> WordModel:
     """Fit the model on every row of ``texts``."""
+    shared_dir(texts.sparkSession)
     found = count_words(texts).checkpoint()
     words = found.filter("kind = 0")
     sizes = words.groupBy("beginning").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
