@@ -22,7 +22,7 @@ from fleetplan.plans import audit, classify as classify_plan, reconcile, reports
 from fleetplan.session import job_dir
 from fleetplan.sources import landing, sink, upsert
 from fleetplan.streaming import landing as stream
-from fleetplan.sources.tables import LANDING_COLUMNS, SCHEMAS, Tables
+from fleetplan.sources.tables import LANDING_COLUMNS, SCHEMAS, Tables, input_version
 
 KEY = ["source_file", "source_row"]
 
@@ -194,7 +194,7 @@ def _survey_for_merge(t: Tables) -> DataFrame:
 def survey_patch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey rows patched from matching inventory rows; the survey value wins."""
     t = Tables(spark, data_dir)
-    merged = reconcile.patch_merge(_survey_for_merge(t), reconcile.inventory(t))
+    merged = reconcile.patch_merge(_survey_for_merge(t), reconcile.inventory(t), reconcile.inventory_names(t))
     return merged.select(
         "system_name", "source_file", "source_row", "environment", "os", "comments",
         "present_state_cores", "present_state_ram_gb", "cpu", "num_cores", "memory_gb", "ram_gb",
@@ -205,7 +205,7 @@ def survey_patch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def server_size_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's size, environment and model from the first source that has it."""
     t = Tables(spark, data_dir)
-    return audit.size_fallbacks(reconcile.patch_merge(_survey_for_merge(t), reconcile.inventory(t)))
+    return audit.size_fallbacks(reconcile.patch_merge(_survey_for_merge(t), reconcile.inventory(t), reconcile.inventory_names(t)))
 
 
 def source_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,8 +455,13 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capacity_planning_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job, restartable; returns the consolidation report."""
-    return run.capacity_planning_run(spark, data_dir, job_dir(spark, "capacity_planning_run", data_dir))
+    """The whole job, restartable; returns the consolidation report.
+
+    A run over unchanged tables resumes where the last one stopped; any changed
+    table, rules and catalog included, starts a run of its own.
+    """
+    root = job_dir(spark, "capacity_planning_run", data_dir, input_version(spark, data_dir, *SCHEMAS))
+    return run.capacity_planning_run(spark, data_dir, root)
 
 
 REGISTRY_UPSERT_COLUMNS = [
@@ -473,24 +478,34 @@ def registry_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.read_merged(spark, root, KEY, incoming.schema).select(*REGISTRY_UPSERT_COLUMNS)
 
 
-def _stream_folder(data_dir: str, table: str) -> tuple[str, str]:
+def _stream_folder(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file pattern of a table, which may be one file or a folder of files."""
+    files = getattr(Tables(spark, data_dir), table).inputFiles()
+    if files and not files[0].endswith(f"/{table}.parquet"):
+        return f"{data_dir.rstrip('/')}/{table}.parquet", "*.parquet"
     return data_dir.rstrip("/"), f"{table}*.parquet"
 
 
 def registry_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry rows landed by a stream; equals the batch landing job's kept rows."""
-    folder, glob = _stream_folder(data_dir, "asset_registry")
+    """Registry rows landed by a stream; equals the batch landing job's kept rows.
+
+    A stream never reads a file twice, so tables whose files were replaced are
+    landed by a new stream.
+    """
+    folder, glob = _stream_folder(spark, data_dir, "asset_registry")
     rows = stream.read_sheet_stream(spark, folder, "asset_registry", glob)
-    kept_path, _ = stream.run_registry_stream(spark, rows, job_dir(spark, "registry_stream", data_dir))
+    root = job_dir(spark, "registry_stream", data_dir, input_version(spark, data_dir, "asset_registry"))
+    kept_path, _ = stream.run_registry_stream(spark, rows, root)
     return stream.read_sink(spark, kept_path, stream.REGISTRY_STREAM_SCHEMA)
 
 
 def survey_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survey rows classified as they land, from the survey alone."""
-    folder, glob = _stream_folder(data_dir, "server_survey")
+    """Survey rows classified as they land, from the survey alone; new rules start a new stream."""
+    folder, glob = _stream_folder(spark, data_dir, "server_survey")
     rows = stream.read_sheet_stream(spark, folder, "server_survey", glob)
     rules = load_rules(Tables(spark, data_dir).placement_rules)
-    out = stream.run_survey_stream(spark, rows, rules, job_dir(spark, "survey_stream", data_dir))
+    root = job_dir(spark, "survey_stream", data_dir, input_version(spark, data_dir, "server_survey", "placement_rules"))
+    out = stream.run_survey_stream(spark, rows, rules, root)
     return stream.read_sink(spark, out, stream.SURVEY_STREAM_SCHEMA)
 
 

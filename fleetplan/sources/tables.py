@@ -8,6 +8,7 @@ when a landing adds a column and lets Parquet prune to the columns a job uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LANDING_COLUMNS = ["source_file", "source_row", "extracted_at", "loaded_at"]
 
@@ -68,6 +69,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def input_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that changes when any file of the named tables is added, removed or rewritten.
+
+    Only file names, sizes and times are read, and only their sum is collected.
+    """
+    parts = []
+    for name in names:
+        files = read_table(spark, data_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        )
+        mark = F.xxhash64(*files.columns).cast("decimal(38,0)")
+        parts.append(f"{name}:{files.distinct().agg(F.sum(mark)).first()[0]}")
+    return ",".join(parts)
+
+
 class Tables:
     """The seven input tables of one data folder, read lazily by name.
 

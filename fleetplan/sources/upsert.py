@@ -4,7 +4,9 @@ Storage is append-only and merged on read: each batch lands once under its
 own folder, and a batch log records which batches are applied. The table's
 current content is, per key, the row from the latest applied batch. So
 
-* applying a batch again changes nothing (it is already in the log),
+* applying a batch again changes nothing (the log holds a checksum of its rows),
+* rows that arrive late under a batch's id give it another checksum, so they
+  are added to what the batch already holds,
 * a run that stops before logging leaves only unlogged folders, which are
   never read, and the next run applies those batches again in new folders,
 * all pending batches land in one Spark job instead of one job per batch.
@@ -24,9 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from fleetplan.session import shared_dir
+
 BATCH = "landing_batch"
 ATTEMPT = "landing_attempt"
-LOG_SCHEMA = "landing_batch bigint, landing_attempt string"
+CHECKSUM = "landing_checksum"
+LOG_SCHEMA = "landing_batch bigint, landing_attempt string, landing_checksum decimal(38,0)"
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +43,7 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
 
 def applied_batches(spark: SparkSession, root: str) -> DataFrame:
     """The (batch, attempt) pairs whose rows belong to the table."""
-    return _log(spark, root).dropDuplicates([BATCH])
+    return _log(spark, root).select(BATCH, ATTEMPT).distinct()
 
 
 def upsert_batches(
@@ -47,7 +52,7 @@ def upsert_batches(
     root: str,
     batch_col: str = "loaded_at",
 ) -> int:
-    """Apply every batch of ``incoming`` not yet applied; returns how many were new.
+    """Apply every batch of ``incoming`` not yet applied as it is; returns how many were.
 
     Rows with equal ``batch_col`` form one batch; later batches win per key.
     """
@@ -55,20 +60,19 @@ def upsert_batches(
         batch_id = F.unix_micros(F.col(batch_col).cast("timestamp"))
     else:
         batch_id = F.col(batch_col).cast("bigint")
-    tagged = incoming.withColumn(BATCH, batch_id)
-    done = applied_batches(spark, root).select(BATCH)
-    pending = tagged.join(done, BATCH, "left_anti")
+    shared_dir(spark)  # makes sure that checkpoints have a folder
+    tagged = incoming.withColumn(BATCH, F.coalesce(batch_id, F.lit(-1)))  # undated rows come first
+    checksum = F.sum(F.xxhash64(*incoming.columns).cast("decimal(38,0)")).alias(CHECKSUM)
+    arrived = tagged.groupBy(BATCH).agg(checksum)
+    new = arrived.join(_log(spark, root).select(BATCH, CHECKSUM), [BATCH, CHECKSUM], "left_anti").checkpoint()
+    pending = tagged.join(new.select(BATCH), BATCH, "left_semi")
     attempt = "a" + uuid.uuid4().hex
     path = f"{root}/data/{ATTEMPT}={attempt}"
     pending.write.partitionBy(BATCH).parquet(path)
-    try:
-        landed = spark.read.parquet(path).select(BATCH).distinct()
-    except AnalysisException:
-        return 0
-    new = landed.withColumn(ATTEMPT, F.lit(attempt)).select(BATCH, ATTEMPT)
     count = new.count()
     if count:
-        new.coalesce(1).write.mode("append").parquet(f"{root}/_batches")
+        logged = new.select(BATCH, F.lit(attempt).alias(ATTEMPT), CHECKSUM)
+        logged.coalesce(1).write.mode("append").parquet(f"{root}/_batches")
     return count
 
 

@@ -13,7 +13,7 @@ from .compare import spark_rows
 
 @pytest.fixture(scope="module")
 def odd_dir(data_root):
-    path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    path = os.path.join(data_root, "odd")
     return path if os.path.isdir(path) else os.path.join(data_root, "sf0.001")
 
 

@@ -1,5 +1,7 @@
 """Streams, upserts, publishing and the whole run: exact round trips and reruns."""
 
+import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from fleetplan import jobs
 from fleetplan.operators.classify import load_rules
 from fleetplan.plans import run
 from fleetplan.sources import sink, upsert
-from fleetplan.sources.tables import table_path
+from fleetplan.sources.tables import SCHEMAS, table_path
 from fleetplan.streaming import landing as stream
 
 from .compare import spark_rows
@@ -81,6 +83,33 @@ def test_upsert_later_batch_replaces_row(spark):
     assert got == {"a": "new", "b": "keep"}
 
 
+def test_upsert_keeps_rows_that_arrive_late_in_a_batch(spark):
+    root = fresh()
+    rows = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string").withColumn(
+        "loaded_at", F.lit("2026-01-01 00:00:00").cast("timestamp")
+    )
+    upsert.upsert_batches(spark, rows.filter("k = 'a'"), root)
+    for _ in range(2):
+        upsert.upsert_batches(spark, rows, root)
+        assert {r.k: r.v for r in upsert.read_merged(spark, root, ["k"]).collect()} == {"a": "1", "b": "2"}
+
+
+def test_stored_results_follow_changed_tables(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "tables")
+    shutil.copytree(small_dir, folder, ignore=lambda _, names: [n for n in names if n.split(".")[0] not in SCHEMAS])
+    jobs.capacity_planning_run(spark, folder).count()
+    jobs.survey_stream_classify(spark, folder).count()
+    half = jobs.Tables(spark, small_dir).server_survey.filter("source_row % 2 = 0")
+    rules = jobs.Tables(spark, small_dir).placement_rules.filter("rule_id != 1")
+    for name, table in (("server_survey", half), ("placement_rules", rules)):
+        table.write.parquet(str(tmp_path / name))
+        os.rename(f"{folder}/{name}.parquet", str(tmp_path / f"old_{name}"))
+        os.rename(str(tmp_path / name), f"{folder}/{name}.parquet")
+    now, want = jobs.capacity_planning_run(spark, folder), jobs.consolidation_report(spark, folder)
+    assert spark_rows(now)[1] == spark_rows(want)[1]
+    assert jobs.survey_stream_classify(spark, folder).count() == jobs.assign_target(spark, folder).count()
+
+
 def test_publish_is_versioned_and_counts_rows(spark, small_dir):
     root = fresh()
     t = jobs.Tables(spark, small_dir)
