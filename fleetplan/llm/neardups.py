@@ -40,7 +40,7 @@ from fleetplan.session import shared_dir, ship_package
 SHINGLE = 5
 LEAST = 80  # percent
 FREQUENT = 1 << 17  # frequent shingles that go last, the most frequent ones first
-SEEN_OFTEN = 3  # times in one batch of texts that make a shingle a candidate for that
+SEEN_OFTEN = 2  # times in one batch of texts that make a shingle a candidate for that
 BLOCK = 4096
 BITMAP = 2048
 FAN = 8  # children of a tree node
@@ -296,11 +296,13 @@ def open_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFra
     rows = shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     rows = rows.withColumn("low", F.min("component").over(by_code)).withColumn("high", F.max("component").over(by_code))
     rows = rows.filter("low != high").withColumn("blocks", F.ceil(F.count("*").over(by_code) / BLOCK).cast("int"))
+    # Long texts share thousands of shingles; those with the same nodes are one group.
+    rows = rows.withColumn("group", F.bit_xor(F.xxhash64("node")).over(by_code))
     # A row of block i goes to every pair of blocks that i is part of.
     rows = rows.withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    run = F.xxhash64("code", F.least("mine", "other"), F.greatest("mine", "other"))
-    rows = rows.select(run.alias("run"), "node", "n", "component").checkpoint()
+    run = F.xxhash64("group", "blocks", F.least("mine", "other"), F.greatest("mine", "other"))
+    rows = rows.select(run.alias("run"), "node", "n", "component").distinct().checkpoint()
 
     signed = sets_of(rows.select("node"), sets, lambda codes: _bitmap(codes, BITMAP).tobytes())
 
