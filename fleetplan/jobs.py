@@ -180,8 +180,10 @@ def _survey_kept(t: Tables, key_fn=None) -> DataFrame:
 def inventory_for_survey_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory rows whose host name is in the survey."""
     t = Tables(spark, data_dir)
-    inv = reconcile.inventory(t)
-    return semi_join_keys(inv, "hostname", _survey_kept(t), "system_name").select(
+    names = reconcile.registry_names(t).select(F.lower("server_name"))
+    # Assets without a name of their own still differ in address and serial number.
+    spread = ["ip_address", "server_serial_number"]
+    return semi_join_keys(reconcile.inventory(t), "hostname", _survey_kept(t), "system_name", spread, names).select(
         "hostname", "server_model", "environment", "num_cores", "ram_gb", "cpu", "memory_gb",
         "hardware_abstraction",
     )
@@ -191,10 +193,15 @@ def _survey_for_merge(t: Tables) -> DataFrame:
     return _survey_kept(t).drop("extracted_at", "loaded_at")
 
 
+def _patched_survey(t: Tables) -> DataFrame:
+    names = reconcile.inventory_names(t)
+    return reconcile.patch_merge(_survey_for_merge(t), reconcile.inventory(t), inventory_keys=names)
+
+
 def survey_patch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey rows patched from matching inventory rows; the survey value wins."""
     t = Tables(spark, data_dir)
-    merged = reconcile.patch_merge(_survey_for_merge(t), reconcile.inventory(t), reconcile.inventory_names(t))
+    merged = _patched_survey(t)
     return merged.select(
         "system_name", "source_file", "source_row", "environment", "os", "comments",
         "present_state_cores", "present_state_ram_gb", "cpu", "num_cores", "memory_gb", "ram_gb",
@@ -204,8 +211,7 @@ def survey_patch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def server_size_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's size, environment and model from the first source that has it."""
-    t = Tables(spark, data_dir)
-    return audit.size_fallbacks(reconcile.patch_merge(_survey_for_merge(t), reconcile.inventory(t), reconcile.inventory_names(t)))
+    return audit.size_fallbacks(_patched_survey(Tables(spark, data_dir)))
 
 
 def source_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,19 +248,17 @@ def prod_master_not_in_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per survey name: which sources list it and its inventory fan-out."""
     t = Tables(spark, data_dir)
-    registry_kept = reconcile.kept_registry(t)
-    hypervisor_kept = reconcile.kept_hypervisor(t)
     return audit.host_source_coverage(
-        _survey_kept(t), registry_kept, hypervisor_kept,
-        reconcile.kept_prod_master(t),
-        reconcile.build_inventory(registry_kept, hypervisor_kept),
+        _survey_kept(t), reconcile.kept_registry(t), reconcile.kept_hypervisor(t), reconcile.kept_prod_master(t)
     )
 
 
 def _host_names(t: Tables) -> DataFrame:
     return audit.host_names(
-        reconcile.kept_registry(t), reconcile.kept_prod_master(t),
-        reconcile.hypervisor_union(t), _survey_kept(t),
+        reconcile.registry_names(t),
+        t.prod_master.filter(landing.has_text_key("server_name", "server_name_kind")),
+        t.hv_guests.select("hostname").union(t.hv_hosts.select("hostname")),
+        t.server_survey,
     )
 
 
@@ -454,12 +458,23 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.publish_reports(spark, spark.read.parquet(staged), t, root)
 
 
-def capacity_planning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def require_readable_cpu_speeds(spark: SparkSession, data_dir: str) -> None:
+    """Fail when any kept registry asset has a CPU speed that cannot be read as MHz."""
+    unreadable = unreadable_cpu_speeds(spark, data_dir).orderBy(F.desc("rows"), "cpu_speed").head(5)
+    if unreadable:
+        examples = ", ".join(f"{r['cpu_speed']!r} ({r['rows']} rows)" for r in unreadable)
+        raise ValueError(f"unreadable CPU speeds, most frequent first: {examples}")
+
+
+def capacity_planning_run(spark: SparkSession, data_dir: str, strict_cpu_speeds: bool = False) -> DataFrame:
     """The whole job, restartable; returns the consolidation report.
 
     A run over unchanged tables resumes where the last one stopped; any changed
-    table, rules and catalog included, starts a run of its own.
+    table, rules and catalog included, starts a run of its own. Unreadable CPU
+    speeds become NULL, or stop the run before it starts if ``strict_cpu_speeds``.
     """
+    if strict_cpu_speeds:
+        require_readable_cpu_speeds(spark, data_dir)
     root = job_dir(spark, "capacity_planning_run", data_dir, input_version(spark, data_dir, *SCHEMAS))
     return run.capacity_planning_run(spark, data_dir, root)
 

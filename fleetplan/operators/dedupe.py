@@ -1,10 +1,9 @@
 """De-duplication: collapsing replayed sheet rows and finding repeated keys.
 
 A repeated key may be a hot key (placeholder host names such as 'TBD' can
-hold a large share of all rows), so key counts are computed with an
-aggregation, whose map-side partial step collapses a hot key to one row per
-task, and joined back; AQE's skew-join handling splits the hot partition of
-the large side.
+hold a large share of all rows), so keys are counted with an aggregation, whose
+map-side partial step collapses a hot key to one row per task. Where every row
+needs its count, a join that spreads hot keys brings it back.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetplan.operators.joins import join_unique_right
+
 REPLAY_KEY = ("source_file", "source_row")
 
 
@@ -34,9 +35,21 @@ def key_counts(df: DataFrame, key: str, out: str = "key_rows") -> DataFrame:
     return df.select(key).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
 
-def with_key_counts(df: DataFrame, key: str, out: str = "key_rows") -> DataFrame:
-    """Add how many rows share each row's key; NULL keys get NULL."""
-    return df.join(key_counts(df, key, out), on=key, how="left")
+def with_key_counts(df: DataFrame, key: str, out: str = "key_rows", spread: Sequence[str] = ()) -> DataFrame:
+    """Add how many rows share each row's key; NULL keys get NULL.
+
+    ``spread`` names columns that tell rows with the same key apart.
+    """
+    counts = key_counts(df, key, out).withColumnRenamed(key, "__counted")
+    return join_unique_right(df, counts, key, "__counted", "left", spread).drop("__counted")
+
+
+def rows_with_single_key(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose non-NULL key no other row has, in one aggregation without a join."""
+    others = [c for c in df.columns if c != key]
+    rows = df.filter(F.col(key).isNotNull()).groupBy(key)
+    found = rows.agg(F.count(F.lit(1)).alias("__rows"), *[F.first(c).alias(c) for c in others])
+    return found.filter(F.col("__rows") == 1).drop("__rows")
 
 
 def repeated_keys(df: DataFrame, key: str, out: str = "rows") -> DataFrame:

@@ -1,26 +1,74 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Spark's adaptive execution splits a skewed shuffle partition only on the
-streamed side of inner, semi, anti, left-outer and right-outer joins; a full
-outer join, or a left join whose right side is skewed, keeps a hot key in one
-task. These helpers rewrite such joins so that the side that may be skewed is
-always streamed, and the unmatched rows of the other side are found against
-the distinct keys of the skewed side, which a partial aggregation shrinks to
-one row per key and task before the shuffle.
+A placeholder such as 'TBD' can stand in for a third of all names. A join on
+the name alone would send all its rows to one task, and adaptive execution
+splits such a task only in some plans. Here, frequent keys are found first in
+one pass over the key column. Their rows are dealt over all shuffle partitions,
+and each partition gets its own copy of the few rows they match: the other side
+of these joins holds every key at most once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys on more than this share of the rows are spread; at most 1 / HOT_SHARE exist.
+HOT_SHARE = 0.001
+
 
 def _distinct_keys(df: DataFrame, key: str, alias: str) -> DataFrame:
     return df.select(F.col(key).alias(alias)).filter(F.col(alias).isNotNull()).distinct()
 
 
+def frequent_keys(keys: DataFrame) -> list:
+    """Every key on more than ``HOT_SHARE`` of the rows of a one-column table.
+
+    Some rarer keys may be among them, but never more than 1 / ``HOT_SHARE`` in all.
+    """
+    key = keys.columns[0]
+    found = keys.filter(F.col(key).isNotNull()).freqItems([key], HOT_SHARE).first()[0]
+    return sorted(found or [])
+
+
+def join_unique_right(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    how: str,
+    spread: Sequence[str] = (),
+    left_keys: DataFrame | None = None,
+) -> DataFrame:
+    """``left.join(right, left_key == right_key, how)`` for a right side that holds each key at most once.
+
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``spread`` names
+    columns that tell rows with the same key apart (all columns if none are
+    given). ``left_keys`` (one column) may hold the left side's keys when a
+    cheaper plan than ``left`` yields the same frequent ones.
+    """
+    hot = frequent_keys(left.select(left_key) if left_keys is None else left_keys)
+    if not hot:
+        return left.join(right, F.col(left_key) == F.col(right_key), how)
+    slots = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    row = F.xxhash64(*(spread or left.columns))
+    slot = F.when(F.col(left_key).isin(hot), F.pmod(row, F.lit(slots)).cast("int")).otherwise(0)
+    copies = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(slots - 1))).otherwise(F.array(F.lit(0)))
+    dealt = left.withColumn("__slot", slot)
+    copied = right.withColumn("__copy", F.explode(copies))
+    same = (F.col(left_key) == F.col(right_key)) & (F.col("__slot") == F.col("__copy"))
+    return dealt.join(copied, same, how).drop("__slot", "__copy")
+
+
 def full_join_unique_right(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_keys: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    left_keys: DataFrame | None = None,
+    spread: Sequence[str] = (),
 ) -> DataFrame:
     """Full outer join where the right side holds each key at most once.
 
@@ -29,11 +77,11 @@ def full_join_unique_right(
     NULL keys match nothing. The left side may be skewed on its key.
     ``left_keys`` (one column) may hold the left side's keys when a cheaper
     plan than ``left`` itself yields the same set, such as a scan that skips
-    a de-duplication.
+    a de-duplication. ``spread`` is that of ``join_unique_right``.
     """
     probe = "__left_key"
     keys = left.select(left_key) if left_keys is None else left_keys
-    matched_or_left = left.join(right, F.col(left_key) == F.col(right_key), "left")
+    matched_or_left = join_unique_right(left, right, left_key, right_key, "left", spread, keys)
     right_only = right.join(
         _distinct_keys(keys, keys.columns[0], probe), F.col(right_key) == F.col(probe), "left_anti"
     )
@@ -59,16 +107,21 @@ def left_join_skewed_right(
     return pairs.unionByName(alone, allowMissingColumns=True)
 
 
-def semi_join_keys(df: DataFrame, key: str, keys: DataFrame, keys_key: str) -> DataFrame:
+def semi_join_keys(
+    df: DataFrame,
+    key: str,
+    keys: DataFrame,
+    keys_key: str,
+    spread: Sequence[str] = (),
+    df_keys: DataFrame | None = None,
+) -> DataFrame:
     """Rows of ``df`` whose key occurs among ``keys`` (each row once)."""
     probe = "__probe_key"
-    return df.join(
-        _distinct_keys(keys, keys_key, probe), F.col(key) == F.col(probe), "left_semi"
-    )
+    return join_unique_right(df, _distinct_keys(keys, keys_key, probe), key, probe, "left_semi", spread, df_keys)
 
 
 def anti_join_keys(df: DataFrame, key: str, keys: DataFrame, keys_key: str) -> DataFrame:
-    """Rows of ``df`` whose key does not occur among ``keys``."""
+    """Rows of ``df``, which holds each key a few times at most, whose key does not occur among ``keys``."""
     probe = "__probe_key"
     return df.join(
         _distinct_keys(keys, keys_key, probe), F.col(key) == F.col(probe), "left_anti"

@@ -45,13 +45,16 @@ def inventory_duplicate_keys(inventory: DataFrame) -> DataFrame:
     return repeated_keys(inventory, "hostname", "rows").withColumn("extra_rows", F.col("rows") - 1)
 
 
-def host_names(registry_kept: DataFrame, prod_kept: DataFrame, hv_union: DataFrame, survey: DataFrame) -> DataFrame:
-    """(source, name) for every host name each source lists, NULL names left out."""
+def host_names(registry: DataFrame, prod: DataFrame, hypervisor: DataFrame, survey: DataFrame) -> DataFrame:
+    """(source, name) for every host name each source lists, NULL names left out.
+
+    A name may come more than once, so replayed rows need no collapsing first.
+    """
     return _union(
         [
-            registry_kept.select(F.lit("registry").alias("source"), F.col("server_name").alias("name")),
-            prod_kept.select(F.lit("prod_master").alias("source"), F.col("server_name").alias("name")),
-            hv_union.select(F.lit("hypervisor").alias("source"), F.col("hostname").alias("name")),
+            registry.select(F.lit("registry").alias("source"), F.col("server_name").alias("name")),
+            prod.select(F.lit("prod_master").alias("source"), F.col("server_name").alias("name")),
+            hypervisor.select(F.lit("hypervisor").alias("source"), F.col("hostname").alias("name")),
             survey.select(F.lit("survey").alias("source"), F.col("system_name").alias("name")),
         ]
     ).filter(F.col("name").isNotNull())
@@ -124,33 +127,25 @@ def host_source_coverage(
     registry_kept: DataFrame,
     hypervisor_kept: DataFrame,
     prod_kept: DataFrame,
-    inventory: DataFrame,
 ) -> DataFrame:
     """Per survey name: which sources list it and how many inventory rows match.
 
-    All other sources' names are stacked and aggregated once per name, then
-    joined to the survey names; both sides are unique per name by then.
+    All other sources' names are counted once per spelling. The inventory has a
+    row for each registry row, and one for each hypervisor host that the registry
+    lacks, so the counts give its rows without building it.
     """
-    def flags(df, name_col, source):
-        return df.select(
-            F.lower(F.col(name_col)).alias("name"),
-            F.lit(source == "registry").alias("r"),
-            F.lit(source == "hypervisor").alias("h"),
-            F.lit(source == "prod_master").alias("p"),
-            F.lit(0).cast("bigint").alias("i"),
-        )
+    def rows(df, name_col, source):
+        counts = [F.lit(int(source == s)).alias(s) for s in ("r", "h", "p")]
+        return df.select(F.col(name_col).alias("spelling"), *counts)
 
-    inv = inventory.select(
-        F.col("hostname").alias("name"), F.lit(False).alias("r"), F.lit(False).alias("h"),
-        F.lit(False).alias("p"), F.lit(1).cast("bigint").alias("i"),
-    )
     listed = _union(
-        [flags(registry_kept, "server_name", "registry"), flags(hypervisor_kept, "hostname", "hypervisor"),
-         flags(prod_kept, "server_name", "prod_master"), inv]
-    ).filter(F.col("name").isNotNull())
-    per_name = listed.groupBy("name").agg(
-        F.max("r").alias("in_registry"), F.max("h").alias("in_hypervisor"),
-        F.max("p").alias("in_prod_master"), F.sum("i").alias("inventory_rows"),
+        [rows(registry_kept, "server_name", "r"), rows(hypervisor_kept, "hostname", "h"), rows(prod_kept, "server_name", "p")]
+    ).filter(F.col("spelling").isNotNull())
+    per_spelling = listed.groupBy("spelling").agg(*[F.sum(s).alias(s) for s in ("r", "h", "p")])
+    per_name = per_spelling.groupBy(F.lower("spelling").alias("name")).agg(
+        (F.max("r") > 0).alias("in_registry"), (F.max("h") > 0).alias("in_hypervisor"),
+        (F.max("p") > 0).alias("in_prod_master"),
+        F.sum(F.when(F.col("r") > 0, F.col("r")).otherwise(F.col("h"))).alias("inventory_rows"),
     )
     names = survey.groupBy("system_name").agg(F.count(F.lit(1)).alias("survey_rows"))
     joined = names.join(per_name, names.system_name == per_name.name, "left")

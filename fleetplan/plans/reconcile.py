@@ -26,6 +26,7 @@ from fleetplan.config import (
 )
 from fleetplan.functions.cpu import cpu_speed_mhz
 from fleetplan.functions.text import blank_and_sentence_case, string_columns
+from fleetplan.operators.dedupe import REPLAY_KEY
 from fleetplan.operators.joins import full_join_unique_right, left_join_skewed_right
 from fleetplan.sources import landing
 from fleetplan.sources.tables import LANDING_COLUMNS, Tables
@@ -92,7 +93,7 @@ def _named_host_union(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
 def kept_hypervisor(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
     """Kept hypervisor rows only: rows with a NULL host are rejected and
     never counted, so they are dropped before the replay collapse."""
-    return landing.kept(landing.land_hypervisor(_named_host_union(tables, key_fn)))
+    return landing.kept_hypervisor(_named_host_union(tables, key_fn))
 
 
 def label_hardware_abstraction(
@@ -116,17 +117,17 @@ def build_inventory(
     The hypervisor side holds each host once, so the join is rewritten as a
     left join plus the hypervisor hosts the registry lacks (see
     ``full_join_unique_right``); a registry placeholder that covers a large
-    share of rows then stays splittable. ``hostname`` is the joined name in
+    share of rows is spread over all tasks. ``hostname`` is the joined name in
     lower case. Clashing hypervisor columns get the ``_dup`` suffix.
     ``registry_names`` may give the kept registry names from a cheaper plan.
     """
-    reg = registry_kept.drop(*LANDING_COLUMNS, landing.REASON)
+    reg = registry_kept.drop(*[c for c in LANDING_COLUMNS if c not in REPLAY_KEY], landing.REASON)
     hv = hypervisor_kept.drop(*LANDING_COLUMNS, landing.REASON, "sheet")
     clashes = {c: c + CLASH_SUFFIX for c in hv.columns if c in reg.columns and c != "hostname"}
     hv = hv.withColumnsRenamed(clashes).withColumnRenamed("hostname", "_hv_host")
-    joined = full_join_unique_right(reg, hv, "server_name", "_hv_host", registry_names)
+    joined = full_join_unique_right(reg, hv, "server_name", "_hv_host", registry_names, REPLAY_KEY)
     hostname = F.lower(F.coalesce(F.col("server_name"), F.col("_hv_host")))
-    rest = sorted(c for c in joined.columns if c not in ("server_name", "_hv_host"))
+    rest = sorted(c for c in joined.columns if c not in ("server_name", "_hv_host", *REPLAY_KEY))
     out = joined.select(hostname.alias("hostname"), *rest)
     return out.withColumn("hardware_abstraction", label_hardware_abstraction())
 
@@ -145,8 +146,8 @@ def registry_names(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
 def inventory_names(tables: Tables, key_fn: KeyFn = None) -> DataFrame:
     """Host names the inventory holds (lower-cased), from cheaper plans than the inventory.
 
-    The registry side skips collapsing replays; the hypervisor side reuses
-    the per-host counts of the hypervisor landing.
+    The registry side skips collapsing replays; the hypervisor side
+    counts the rows of each host.
     """
     hv = landing.hosts_listed_once(_named_host_union(tables, key_fn))
     return registry_names(tables, key_fn).select(F.lower("server_name").alias("hostname")).unionByName(

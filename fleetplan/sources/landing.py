@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetplan.functions.text import nans_to_nulls
-from fleetplan.operators.dedupe import REPLAY_KEY, collapse_replays, key_counts, with_key_counts
+from fleetplan.operators.dedupe import REPLAY_KEY, collapse_replays, key_counts, rows_with_single_key, with_key_counts
 
 REASON = "reject_reason"
 NULL_KEY = "null_key"
@@ -87,7 +87,7 @@ def land_hypervisor(union: DataFrame, key: str = "hostname") -> DataFrame:
     sheet; the comparison is exact. Every row of an ambiguous host is rejected,
     so the kept rows hold each host exactly once.
     """
-    counted = with_key_counts(union, key, LISTINGS)
+    counted = with_key_counts(union, key, LISTINGS, ("sheet", *REPLAY_KEY))
     reason = (
         F.when(F.col(key).isNull(), F.lit(NULL_KEY))
         .when(F.col(LISTINGS) > 1, F.lit(AMBIGUOUS_HOST))
@@ -95,12 +95,13 @@ def land_hypervisor(union: DataFrame, key: str = "hostname") -> DataFrame:
     return counted.withColumn(REASON, reason).drop(LISTINGS)
 
 
-def hosts_listed_once(union: DataFrame, key: str = "hostname") -> DataFrame:
-    """Host names the hypervisor table keeps: those on exactly one row.
+def kept_hypervisor(union: DataFrame, key: str = "hostname") -> DataFrame:
+    """Only the kept rows of ``land_hypervisor``: those of hosts on exactly one row."""
+    return rows_with_single_key(union, key)
 
-    The same aggregation ``land_hypervisor`` joins back, so a plan using both
-    computes it once.
-    """
+
+def hosts_listed_once(union: DataFrame, key: str = "hostname") -> DataFrame:
+    """Host names the hypervisor table keeps: those on exactly one row."""
     return key_counts(union, key, LISTINGS).filter(F.col(LISTINGS) == 1).select(key)
 
 

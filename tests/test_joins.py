@@ -2,8 +2,15 @@
 
 from pyspark.sql import functions as F
 
-from fleetplan.operators.dedupe import collapse_replays, with_key_counts
-from fleetplan.operators.joins import anti_join_keys, full_join_unique_right, left_join_skewed_right, semi_join_keys
+from fleetplan.operators.dedupe import collapse_replays, rows_with_single_key, with_key_counts
+from fleetplan.operators.joins import (
+    anti_join_keys,
+    frequent_keys,
+    full_join_unique_right,
+    join_unique_right,
+    left_join_skewed_right,
+    semi_join_keys,
+)
 
 from .compare import spark_rows
 
@@ -56,3 +63,28 @@ def test_key_counts_and_replays(spark):
     assert counted["TBD"] == 1000 and counted[None] is None
     doubled = df.withColumn("source_file", F.lit("f")).withColumn("source_row", F.col("v").cast("bigint"))
     assert collapse_replays(doubled.unionByName(doubled)).count() == df.count()
+
+
+def test_hot_keys_are_spread(spark):
+    left, seen = skewed_rows(spark), F.spark_partition_id()
+    assert "TBD" in frequent_keys(left.select("k"))
+    right = spark.createDataFrame([("TBD", -1), ("host1", 1)], "rk string, w int")
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for how in ("left", "inner", "left_semi", "left_anti"):
+            got = join_unique_right(left, right, "k", "rk", how)
+            want = left.join(right, F.col("k") == F.col("rk"), how)
+            assert spark_rows(got)[1] == spark_rows(want)[1]
+        joined = join_unique_right(left, right, "k", "rk", "inner", ["v"]).filter("k = 'TBD'")
+        tasks = [r["count"] for r in joined.groupBy(seen.alias("task")).count().collect()]
+        assert sum(tasks) == 1000 and max(tasks) < 300
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_rows_with_single_key(spark):
+    df = spark.createDataFrame([("a", 1, None), ("b", 2, "x"), ("b", 3, "y"), (None, 4, "z")], "k string, v int, w string")
+    assert [tuple(r) for r in rows_with_single_key(df, "k").collect()] == [("a", 1, None)]

@@ -44,6 +44,21 @@ def test_sheet_headers_land_by_rule(spark):
     assert (got[4].server_name, got[4].server_name_kind) == (None, "blank")
 
 
+def test_headers_spelled_in_two_ways(spark):
+    folder = tempfile.mkdtemp(prefix="fleetplan-books-")
+    os.makedirs(f"{folder}/landing")
+    # made-up workbooks whose headers differ in spelling only
+    for name, header in (("a", ["Server Name", "RAM (GB)"]), ("b", ["ServerName", "RAM GB"])):
+        with open(f"{folder}/landing/{name}.xlsx", "wb") as fh:
+            fh.write(workbook.encode_workbook("Source registry", header, [(2, [f"host-{name}", 64.0], ["text", "number"])]))
+    landed = workbook.ingest_workbook_directory(
+        spark, f"{folder}/landing", f"{folder}/staging", {"Source registry": "asset_registry"},
+        SCHEMAS, {"asset_registry": {"server_name_kind": "server_name"}},
+    )["asset_registry"]
+    got = {(r.server_name, r.server_name_kind, r.ram_gb) for r in landed.collect()}
+    assert got == {("host-a", "text", 64.0), ("host-b", "text", 64.0)}
+
+
 def test_empty_folder_lands_empty_tables(spark):
     folder = tempfile.mkdtemp(prefix="fleetplan-nobooks-")
     os.makedirs(f"{folder}/landing")
