@@ -458,14 +458,6 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.publish_reports(spark, spark.read.parquet(staged), t, root)
 
 
-def require_readable_cpu_speeds(spark: SparkSession, data_dir: str) -> None:
-    """Fail when any kept registry asset has a CPU speed that cannot be read as MHz."""
-    unreadable = unreadable_cpu_speeds(spark, data_dir).orderBy(F.desc("rows"), "cpu_speed").head(5)
-    if unreadable:
-        examples = ", ".join(f"{r['cpu_speed']!r} ({r['rows']} rows)" for r in unreadable)
-        raise ValueError(f"unreadable CPU speeds, most frequent first: {examples}")
-
-
 def capacity_planning_run(spark: SparkSession, data_dir: str, strict_cpu_speeds: bool = False) -> DataFrame:
     """The whole job, restartable; returns the consolidation report.
 
@@ -474,7 +466,7 @@ def capacity_planning_run(spark: SparkSession, data_dir: str, strict_cpu_speeds:
     speeds become NULL, or stop the run before it starts if ``strict_cpu_speeds``.
     """
     if strict_cpu_speeds:
-        require_readable_cpu_speeds(spark, data_dir)
+        audit.require_readable_speeds(unreadable_cpu_speeds(spark, data_dir))
     root = job_dir(spark, "capacity_planning_run", data_dir, input_version(spark, data_dir, *SCHEMAS))
     return run.capacity_planning_run(spark, data_dir, root)
 

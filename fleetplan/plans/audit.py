@@ -159,6 +159,14 @@ def host_source_coverage(
     )
 
 
+def require_readable_speeds(unreadable: DataFrame) -> None:
+    """Fail when any (cpu_speed, rows) is listed as unreadable; the message names the most frequent ones."""
+    found = unreadable.orderBy(F.desc("rows"), "cpu_speed").head(5)
+    if found:
+        examples = ", ".join(f"{r['cpu_speed']!r} ({r['rows']} rows)" for r in found)
+        raise ValueError(f"unreadable CPU speeds, most frequent first: {examples}")
+
+
 def size_fallbacks(merged: DataFrame) -> DataFrame:
     """Resolved cores, memory, environment and model with the source of each size."""
     def first_source(cols_sources):

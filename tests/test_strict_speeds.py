@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetplan import jobs
+from fleetplan.plans import audit
 
 
 def test_strict_run_stops_on_unreadable_speeds(spark, small_dir, tmp_path):
@@ -14,5 +15,6 @@ def test_strict_run_stops_on_unreadable_speeds(spark, small_dir, tmp_path):
     registry = spark.read.parquet(f"{small_dir}/asset_registry.parquet")
     readable = registry.filter(F.col("cpu_speed").isNull() | F.col("cpu_speed").isin("2600", "2.40GHz"))
     readable.write.parquet(f"{tmp_path}/asset_registry.parquet")
-    assert jobs.unreadable_cpu_speeds(spark, str(tmp_path)).isEmpty()
-    jobs.require_readable_cpu_speeds(spark, str(tmp_path))
+    unreadable = jobs.unreadable_cpu_speeds(spark, str(tmp_path))
+    assert unreadable.isEmpty()
+    audit.require_readable_speeds(unreadable)
