@@ -5,9 +5,11 @@ number of text characters per tag (tags that only format a line don't count),
 adjusted for links: many linked characters
 per unlinked one lower it, as in menus. The sum of its children's densities
 says how much running text an element holds side by side; the element with the
-largest sum is the article. The lowest density on the path from there up to
-the body is the threshold that any other part of the page must reach to be
-taken as well.
+largest sum is the core of the article. All of the article is taken: the
+outermost article or main element around the core or, on pages without one,
+the closest element that also holds the page's title. The lowest density on the
+path from the core up to the body is the threshold that any other part of the
+page must reach to be taken as well.
 
 Elements that never hold article text (menus, forms, scripts, notices and the
 like, known by tag, role or class name) are left out before densities are
@@ -59,10 +61,11 @@ SPACE = re.compile(r"[ \t\n\r\f\v]+")
 class Node:
     """An element: its parts in order (texts and elements), and its counts."""
 
-    __slots__ = ("tag", "parts", "parent", "skip", "chars", "tags", "linked", "links", "density", "total")
+    __slots__ = ("tag", "parts", "parent", "skip", "article", "chars", "tags", "linked", "links", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, skip: bool = False):
         self.tag, self.parent, self.skip = tag, parent, skip
+        self.article = tag in ("article", "main")
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.linked = self.links = 0
         self.density = self.total = 0.0
@@ -86,6 +89,7 @@ class PageTree(HTMLParser):
         if tag in CLOSES:
             self._end(CLOSES[tag], SCOPES)
         node = Node(tag, self.at, self._skipped(tag, attrs))
+        node.article |= ("role", "main") in attrs
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -157,8 +161,25 @@ def measure(nodes: list[Node]) -> None:
         node.total = sum(c.total if c.tag in INLINE else c.density for c in inside)
 
 
+def _whole_article(path: list[Node], nodes: list[Node]) -> Node:
+    """The element on the path from the densest subtree up to the body that holds all of the article."""
+    for node in reversed(path):
+        if node.article:
+            return node
+    titled = set()
+    for node in nodes:
+        if node.tag == "h1":
+            while node is not None:
+                titled.add(id(node))
+                node = node.parent
+    for node in path:
+        if id(node) in titled:
+            return node if 4 * node.linked <= node.chars else path[0]  # many links: it holds menus as well
+    return path[0]
+
+
 def content_roots(nodes: list[Node]) -> set[int]:
-    """ids() of the elements taken as content: the densest subtree, then others above its path's threshold."""
+    """ids() of the elements taken as content: the whole article, then others above its path's threshold."""
     best = max(reversed(nodes), key=lambda n: n.total * (n.tag not in INLINE))  # the innermost of equals
     if not best.total:  # text without any block inside
         best = nodes[0]
@@ -168,8 +189,9 @@ def content_roots(nodes: list[Node]) -> set[int]:
         node = node.parent
     threshold = min(n.density for n in path)
     above = {id(n) for n in path}
-    chosen = {id(best)}
-    stack = [p for n in path[1:] for p in n.parts if isinstance(p, Node) and not p.skip and id(p) not in above]
+    whole = _whole_article(path, nodes)
+    chosen = {id(whole)}
+    stack = [p for n in path[path.index(whole) + 1 :] for p in n.parts if isinstance(p, Node) and not p.skip and id(p) not in above]
     chosen.update(id(n) for n in stack if n.density >= threshold and n.density > 0)
     return chosen
 

@@ -20,6 +20,20 @@ def test_main_text_leaves_the_rest_of_the_page():
     assert [main_text(x) for x in (None, "", "<nav>a</nav>", "just text")] == ["", "", "", "just text"]
 
 
+def test_main_text_keeps_all_sections_of_an_article():
+    first, second = ["Long running text. " * 20] * 3, ["Shorter text. " * 14] * 2
+    section = lambda title, texts: f"<section><h2>{title}</h2>" + "".join(f"<p>{t}</p>" for t in texts) + "</section>"
+    inner = "<p>A lead.</p><div>" + section("One", first) + "</div>" + section("Two", second)
+    lines = ["The title", "A lead.", "One", *first, "Two", *second]
+    menu = "<nav><a href=/a>Menu</a></nav>"
+    for page in (
+        f"{menu}<article><h1>The title</h1>{inner}</article><footer>us</footer>",
+        f"{menu}<main><div><h1>The title</h1></div><article>{inner}</article></main><footer>us</footer>",
+        f"{menu}<div><div><h1>The title</h1></div><div>{inner}</div></div><footer>us</footer>",
+    ):
+        assert main_text(page) == "\n".join(line.strip() for line in lines)
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     long = b"<p>" + b"x\r\n\r\nWARC/1.1 " * 200
     pages = [(1, "u", long), (2, "u\r\nv", long), (3, "", b"short"), (4, "w", b"short"), (5, "", b""), (6, "z", bytes(range(256)) * 9)]
