@@ -11,16 +11,19 @@ the closest element that also holds the page's title. The lowest density on the
 path from the core up to the body is the threshold that any other part of the
 page must reach to be taken as well.
 
-Elements that never hold article text (menus, forms, scripts, notices and the
-like, known by tag, role or class name) are left out before densities are
-computed. White space inside a block becomes one space, and blocks are joined
-by newlines. A page without text, an empty page and NULL give ''.
+Elements that never hold article text (menus, scripts, notices and the like,
+known by tag, role or class name) are left out before densities are computed.
+Class names and forms are only hints, as wrappers of whole pages have them too:
+an element that holds the article, its title or most of the page's text stays.
+White space inside a block becomes one space, and blocks are joined by newlines.
+A page without text, an empty page and NULL give ''.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -33,16 +36,18 @@ from fleetplan.session import ship_package
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never article text.
 SKIP_TAGS = set(
-    "aside button datalist dialog footer form head iframe input menu nav noscript object script select style svg "
+    "aside button datalist dialog footer head iframe input menu nav noscript object script select style svg "
     "template textarea".split()
 )
-SKIP_ROLES = set("alert banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-# Words of class names and ids that mark the same.
+SKIP_ROLES = set("alert banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
+# Words of class names and ids that hint at the same.
 SKIP_NAMES = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent "
     "disclaimer disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo promotion promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them that hold readers' texts, which can be longer than the article.
+REPLIES = {"comment", "comments", "disqus"}
 # Elements that flow inside a line; any other one starts a new block.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
@@ -61,10 +66,13 @@ SPACE = re.compile(r"[ \t\n\r\f\v]+")
 class Node:
     """An element: its parts in order (texts and elements), and its counts."""
 
-    __slots__ = ("tag", "parts", "parent", "skip", "article", "chars", "tags", "linked", "links", "density", "total")
+    __slots__ = (
+        "tag", "parts", "parent", "skip", "hint", "article", "chars", "tags", "linked", "links", "density", "total",
+    )
 
     def __init__(self, tag: str, parent: Node | None, skip: bool = False):
         self.tag, self.parent, self.skip = tag, parent, skip
+        self.hint = 0
         self.article = tag in ("article", "main")
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.linked = self.links = 0
@@ -79,6 +87,7 @@ class PageTree(HTMLParser):
         self.root = self.at = Node("body", None)
         self.feed(html)
         self.close()
+        skip_hinted(self.root)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -90,6 +99,7 @@ class PageTree(HTMLParser):
             self._end(CLOSES[tag], SCOPES)
         node = Node(tag, self.at, self._skipped(tag, attrs))
         node.article |= ("role", "main") in attrs
+        node.hint = self._hint(tag, attrs)
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -126,10 +136,21 @@ class PageTree(HTMLParser):
                 return True
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
-            if name in ("class", "id") and tag != "article" and SKIP_NAMES & set(NAME_WORDS.findall(value)):
-                return True
         return False
 
+    @staticmethod
+    def _hint(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """How much speaks against an element: 2 for a name that says just that, 1 for a part of a name or a form."""
+        if tag == "article":
+            return 0
+        hint = int(tag == "form" or ("role", "form") in attrs)
+        for name, value in attrs:
+            if name in ("class", "id") and value:
+                words = SKIP_NAMES.intersection(NAME_WORDS.findall(value.lower()))
+                if words:
+                    hint = max(hint, 1 + (bool(words & REPLIES) or not words.isdisjoint(value.lower().split())))
+        return hint
+
 
 def _preorder(root: Node) -> list[Node]:
     nodes, stack = [], [root]
@@ -140,6 +161,33 @@ def _preorder(root: Node) -> list[Node]:
     return nodes
 
 
+def skip_hinted(root: Node) -> None:
+    """Skips the elements with hints that hold neither the article nor its title nor most of the unlinked text."""
+    nodes = _preorder(root)
+    if not any(n.hint for n in nodes):
+        return
+    for node in reversed(nodes):
+        if node.tag != "a":
+            node.chars = sum(len(p.strip()) if isinstance(p, str) else p.chars for p in node.parts)
+    articles = [n for n in nodes if n.article]
+    held = {n for n in articles if n.tag != "article"}
+    if articles:
+        held.add(max(articles, key=lambda n: n.chars))
+    holders: set[Node] = set()
+    title = next((n for n in nodes if n.tag == "h1" and any(a in held for a in _ancestors(n))), None)
+    for node in held | ({title} if title else set()):
+        holders.update((node, *_ancestors(node)))
+    for node in nodes:
+        most = 2 * node.chars > root.chars and not (articles and node.hint == 2)
+        node.skip = node.hint > 0 and not most and node not in holders
+
+
+def _ancestors(node: Node) -> Iterator[Node]:
+    while node.parent is not None:
+        node = node.parent
+        yield node
+
+
 def measure(nodes: list[Node]) -> None:
     """Sets every node's link-adjusted density and the sum over its children."""
     for node in reversed(nodes):

@@ -34,6 +34,20 @@ def test_main_text_keeps_all_sections_of_an_article():
         assert main_text(page) == "\n".join(line.strip() for line in lines)
 
 
+def test_main_text_reads_wrappers_with_misleading_names():
+    text = "Running text of the article. " * 9
+    article = f"<h1>The title</h1><p>{text}</p><p>{text}</p>"
+    replies = f"<div id=comments><p>{text * 9}</p></div>"
+    rest = "<div class=sidebar><p>Some other text.</p></div>"
+    for page in (
+        f"<div class='content has-sidebar'>{article}{rest}</div>",
+        f"<div id='page-header-and-body'><article>{article}</article>{rest}{replies}</div>",
+        f"<form action=/><div>{article}</div>{rest}<input></form>",
+        f"<article><div class=article-header><h1>The title</h1></div><p>{text}</p><p>{text}</p></article>{replies}",
+    ):
+        assert main_text(page) == f"The title\n{text.strip()}\n{text.strip()}"
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     long = b"<p>" + b"x\r\n\r\nWARC/1.1 " * 200
     pages = [(1, "u", long), (2, "u\r\nv", long), (3, "", b"short"), (4, "w", b"short"), (5, "", b""), (6, "z", bytes(range(256)) * 9)]
