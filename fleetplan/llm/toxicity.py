@@ -1,8 +1,8 @@
 """Toxicity scores that see through disguised spelling.
 
-Insults are often written as ``1d10t``, ``s t u p i d`` or ``moooron``. Words
-that look disguised (digits or marks among letters, letters three times in a
-row, runs of single letters) are read as noisy versions of plain words: every
+Insults are often written as ``1d10t``, ``s t u p i d``, ``s.t.u.p.i.d`` or
+``moooron``. Words that look disguised (digits or marks among letters, letters
+three times in a row, runs of single letters) are read as noisy versions of plain words: every
 character opens a few readings, and Viterbi decoding picks the reading that a
 character language model finds likeliest. Words without such signs have one
 reading and stay as they are.
@@ -135,6 +135,11 @@ def restore(texts: list[str], speller: Speller) -> list[str]:
     n_letters, n_looks = letters[end] - letters[start], looks[end] - looks[start]
     odd = (n_letters >= 2) & (n_looks > 0) & (n_looks <= 2 * n_letters)
     odd |= repeats[end] > repeats[start]
+    # Three single letters in a row with marks between them are a word spaced out by marks.
+    edge = np.flatnonzero(np.diff(np.concatenate(([False], _LETTER[points], [False]))))
+    first, alone = edge[0::2], edge[1::2] - edge[0::2] == 1
+    whose = np.searchsorted(words.start, first, side="right") - 1
+    odd[whose[2:][alone[2:] & alone[1:-1] & alone[:-2] & (whose[2:] == whose[:-2])]] = True
     # Four single letters or more in a row are one spaced word.
     single = (words.end - start == 1) & (_LETTER[points[start]] | _LOOKS[points[start]])
     joins = single[1:] & single[:-1] & (words.text[1:] == words.text[:-1])

@@ -140,6 +140,14 @@ def test_disguised_words_are_restored():
     assert toxicity.restore(texts, speller)[2:] == ["stupid", "plain words, 1999 and $5", ""]
 
 
+@pytest.mark.parametrize("mark", [".", "-", "_", "*", "..", "/"])
+def test_words_spaced_out_by_marks_are_restored(mark):
+    # Spellings made up for the test.
+    speller = toxicity.Speller(toxicity.letter_triples(["you idiot you moron so stupid"] * 50))
+    texts = [f"So {mark.join('Stupid')}, really", f"{mark.join('idiot')}", f"s{mark}t{mark}u{mark}pid", f"well{mark}a{mark}day"]
+    assert toxicity.restore(texts, speller) == ["so stupid, really", "idiot", "stupid", f"well{mark}a{mark}day"]
+
+
 @pytest.mark.parametrize("job, label", [(passages.document_quality, "quality"), (toxicity.document_toxicity, "toxic")])
 def test_held_out_accuracy(spark, mid_dir, job, label):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
