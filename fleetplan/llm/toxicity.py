@@ -32,11 +32,10 @@ from fleetplan.session import ship_package
 FOLDS, HELD_OUT = 5, 0
 THRESHOLD = 0.5
 BEGINNINGS = (4, 5, 6)  # lengths of word beginnings that count besides whole words
-BUCKETS = 1 << 24  # hashed words
+BUCKETS = 1 << 24  # hashed words; bounds the tell-tale ones that every task holds
 LEAST_SURPRISE = 8.0  # log-likelihood by which a word's toxic share must beat the general share
 LEAST_WEIGHT = math.log(12)
 EVIDENCE = 6.0  # evidence that makes a score of a half
-MOST_WORDS = 1 << 17  # tell-tale words kept, strongest first
 
 # Letters that digits and marks stand for in disguised words.
 LOOKALIKES = {
@@ -235,14 +234,13 @@ def learn_weights(examples: DataFrame, speller: Speller) -> tuple[np.ndarray, np
         counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .filter(F.col("toxic") > 0)
         .filter(surprise >= LEAST_SURPRISE)
-        .select("bucket", odds.alias("weight"))
+        .select(F.col("bucket").cast("int").alias("bucket"), odds.alias("weight"))
         .filter(F.col("weight") >= LEAST_WEIGHT)
-        .orderBy(F.desc("weight"), "bucket")
-        .limit(MOST_WORDS)
+        .select("bucket", F.col("weight").cast("float").alias("weight"))
         .toPandas()
         .sort_values("bucket")
     )
-    return found["bucket"].to_numpy(np.int64), found["weight"].to_numpy(np.float64)
+    return found["bucket"].to_numpy(np.int32), found["weight"].to_numpy(np.float32)
 
 
 def text_scores(texts: list[str], speller: Speller, buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -250,7 +248,7 @@ def text_scores(texts: list[str], speller: Speller, buckets: np.ndarray, weights
     evidence = np.zeros(len(texts))
     if len(buckets):
         found, owner = word_buckets(restore(texts, speller))
-        at = np.minimum(np.searchsorted(buckets, found), len(buckets) - 1)
+        at = np.minimum(np.searchsorted(buckets, found.astype(buckets.dtype)), len(buckets) - 1)
         best = np.where(buckets[at] == found, weights[at], 0).max(1, initial=0)
         hit = np.flatnonzero(best)
         _, once = np.unique(owner[hit] * BUCKETS + found[hit, 0], return_index=True)

@@ -148,6 +148,17 @@ def test_words_spaced_out_by_marks_are_restored(mark):
     assert toxicity.restore(texts, speller) == ["so stupid, really", "idiot", "stupid", f"well{mark}a{mark}day"]
 
 
+def test_every_tell_tale_word_counts(spark):
+    # Words made up for the test: as many as a large labelled table holds.
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    code = np.arange(60_000) * 7
+    words = ["".join(w) + "xyz" for w in letters[np.stack([code // 26**k % 26 for k in range(4)], 1)]]
+    rows = [(" ".join(words), 1)] * 4 + [("plain words", 0)] * 400
+    speller = toxicity.Speller(toxicity.letter_triples(words))
+    weights = toxicity.learn_weights(spark.createDataFrame(rows, "text string, label int"), speller)
+    assert (toxicity.text_scores(words, speller, *weights) >= toxicity.THRESHOLD).all()
+
+
 @pytest.mark.parametrize("job, label", [(passages.document_quality, "quality"), (toxicity.document_toxicity, "toxic")])
 def test_held_out_accuracy(spark, mid_dir, job, label):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
