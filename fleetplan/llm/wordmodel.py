@@ -1,20 +1,29 @@
 """A hashed maximum-entropy language model over words.
 
 A text is a run of lower-case words (A-Z only) and one end mark. The chance of
-a word is that of its class after the words before it, times the word's smoothed
-share of its class. The class comes from a softmax whose weights are looked up
+a word is that of its class after the words before it, times that of the word
+within its class. The class comes from a softmax whose weights are looked up
 by hashed features: the classes of the last words alone, in pairs, and with a
 word skipped. Classes are groups of word beginnings that keep similar company,
 found from the whole training part of the corpus.
 
+Within its class a word has its smoothed share, raised or lowered by features of
+whole words: the word with the one before it, and with the one before that. All
+pairs of the training texts count, so this table grows with the corpus. Either
+kind of pair gives a distribution over the class, smoothed towards the shares;
+the weights of both are half their log-odds over the share. Such an average of
+two log-probabilities is never above that of the same product brought to a sum
+of one, so scores don't flatter the model.
+
 Everything the corpus contributes is counted by Spark. A pass over the training
 texts counts words and neighbouring beginnings, another one counts (context,
 class) events. Those are few enough for every training round to be a short
 distributed job: tasks take some gradient steps on their events, and the driver
-averages where they arrive. Word counts grow with the corpus and never leave the
-executors, except for words that make up 1 in ``FREQUENT`` tokens or more: at
-most so many exist, and they are looked up in memory. All other words of a text
-meet their counts in a join.
+averages where they arrive. Words and pairs grow with the corpus and never leave
+the executors, except for words that make up 1 in ``FREQUENT`` tokens or more and
+pairs that make up 1 in ``FREQUENT_PAIRS``: a fixed multiple of that exists at
+most, and they are looked up in memory. All
+others of a text meet their weights in a join.
 
 NULL and empty texts are a single end mark.
 """
@@ -36,26 +45,27 @@ from fleetplan.session import shared_dir, ship_package
 FOLDS, HELD_OUT = 7, 2
 BEGINNINGS = 1024  # hashed first two letters; one more stands for the end mark
 CLASSES = 32  # learned; one more for the end mark, and one that only contexts use: the start
-FREQUENT = 1 << 20
+FREQUENT, FREQUENT_PAIRS = 1 << 20, 1 << 17
 WEIGHT_ROWS = 4096  # hashed features
 SHARDS = 6  # parts of the event table that are climbed side by side
 ROUNDS, LOCAL_STEPS = 5, 12
-END = np.uint64(0x656E64)
+PRIORS = [4.0**k for k in range(1, 11)]  # strengths of the shares within a class to choose from
+START, END = np.uint64(0x7374617274), np.uint64(0x656E64)
 STATES = CLASSES + 2
 
 
 @dataclass
 class WordModel:
-    """What scoring needs, all of bounded size, plus the table of word counts."""
+    """What scoring needs, all of bounded size, plus the table of the other words' and pairs' weights."""
 
     classes: np.ndarray  # class of each hashed beginning
     weights: np.ndarray  # feature rows x classes
     shares: np.ndarray  # log10 of each class's smoothed token total
-    words: np.ndarray  # hashes of frequent words, sorted
-    logs: np.ndarray  # their log10(count + 1)
+    keys: np.ndarray  # hashes of frequent words and features, sorted
+    logs: np.ndarray  # log10(count + 1) of words, weights of features
     tokens: int
     distinct: int
-    counts: DataFrame  # (word, n)
+    rare: DataFrame  # (key, is_word, value)
 
 
 def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,6 +95,17 @@ def contexts(classes: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return code
 
 
+def word_contexts(word: np.ndarray, classes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Hashes of each token's class with the word before it (first row) and the one before that (second row)."""
+    rows = []
+    for back in (1, 2):
+        before = np.full(len(word), START)
+        before[back:] = np.where(owner[back:] == owner[:-back], word[:-back], START)
+        # Spread out, as sums with small numbers meet the hashes of one-letter words.
+        rows.append(mix(before + mix((classes * 2 + back).astype(np.uint64))))
+    return np.stack(rows)
+
+
 def features(context: np.ndarray) -> np.ndarray:
     """Weight rows of contexts: single, pair, triple and skip features, hashed."""
     one, two, three = context // STATES**2, context // STATES % STATES, context % STATES
@@ -157,6 +178,46 @@ def count_events(texts: DataFrame, classes: np.ndarray) -> DataFrame:
     return texts.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def count_pairs(texts: DataFrame, classes: np.ndarray) -> DataFrame:
+    """(context, word, n): how often each word follows each of its ``word_contexts``."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, part in chunks(batch["text"].tolist(), 8_000_000):
+                word, beginning, owner = tokens_of(part)
+                inner = word != END
+                for context in word_contexts(word, classes[beginning], owner):
+                    context, mine = context[inner], word[inner]
+                    _, first, n = np.unique(context ^ mine, return_index=True, return_counts=True)
+                    yield pd.DataFrame({"context": context[first].view(np.int64), "word": mine[first].view(np.int64), "n": n})
+
+    found = texts.select("text").mapInPandas(count, "context long, word long, n long")
+    return found.groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+def weigh_pairs(pairs: DataFrame, shares: DataFrame) -> DataFrame:
+    """(key, n, value) of all pairs and contexts, from ``count_pairs`` and each word's share of its class.
+
+    A word seen n times among the N of its context has the chance
+    (n + prior * share) / (N + prior). Its logarithm is that of the share, plus
+    a weight of the pair, plus one of the context. The prior is the one under
+    which the training texts are likeliest when each token is left out of its
+    own counts.
+    """
+    met = pairs.join(shares, "word")
+    key = F.col("context").bitwiseXOR(F.col("word")).alias("key")
+    met = met.select("context", key, "n", (F.col("n") / F.col("share")).alias("lift")).checkpoint()
+    totals = met.groupBy(F.col("context").alias("key")).agg(F.sum("n").alias("n")).checkpoint()
+    left_out = F.col("lift") * (F.col("n") - 1) / F.col("n")
+    gains = met.filter("n > 1").agg(*[F.sum(F.col("n") * F.log1p(left_out / prior)) for prior in PRIORS]).first()
+    costs = totals.filter("n > 1").agg(*[F.sum(F.col("n") * F.log1p((F.col("n") - 1) / prior)) for prior in PRIORS]).first()
+    prior = max(zip(gains, costs, PRIORS, strict=True), key=lambda x: ((x[0] or 0) - (x[1] or 0), x[2]))[2]
+    half = 0.5 / np.log(10)
+    return met.select("key", "n", (half * F.log1p(F.col("lift") / prior)).alias("value")).union(
+        totals.select("key", "n", (-half * F.log1p(F.col("n") / prior)).alias("value"))
+    )
+
+
 def _climb(weights: np.ndarray, context: np.ndarray, counts: np.ndarray, rate: float) -> np.ndarray:
     """``LOCAL_STEPS`` gradient steps on the likelihood of some events."""
     rows, total = features(context), counts.sum()
@@ -214,20 +275,26 @@ def train(texts: DataFrame) -> WordModel:
 
     totals = np.ones(CLASSES + 1)
     np.add.at(totals, classes[sizes["beginning"].to_numpy(np.int64)], (sizes["n"] + sizes["distinct"]).to_numpy(float))
-    frequent = words.filter(F.col("n") >= max(tokens / FREQUENT, 1)).select("key", "n").toPandas()
-    key = frequent["key"].to_numpy(np.int64).view(np.uint64)
+    sums = pd.DataFrame({"beginning": np.arange(BEGINNINGS + 1), "total": totals[classes]})
+    sums = F.broadcast(texts.sparkSession.createDataFrame(sums))
+    shares = words.join(sums, "beginning").select(F.col("key").alias("word"), ((F.col("n") + 1) / F.col("total")).alias("share"))
+    weights = words.select("key", "n", F.lit(True).alias("is_word"), F.log10(F.col("n") + 1).alias("value")).unionByName(
+        weigh_pairs(count_pairs(texts, classes), shares).withColumn("is_word", F.lit(False))
+    )
+    often = F.col("n") >= F.when(F.col("is_word"), max(tokens / FREQUENT, 1)).otherwise(max(tokens / FREQUENT_PAIRS, 1))
+    frequent = weights.filter(often).select("key", "value").toArrow()
+    key = frequent["key"].to_numpy().view(np.uint64)
     order = np.argsort(key)
     return WordModel(
         classes, fit_weights(count_events(texts, classes)), np.log10(totals), key[order],
-        np.log10(frequent["n"].to_numpy(float) + 1)[order], tokens, distinct,
-        words.filter(F.col("n") < max(tokens / FREQUENT, 1)).select(F.col("key").alias("word"), "n"),
+        frequent["value"].to_numpy()[order], tokens, distinct, weights.filter(~often).select("key", "is_word", "value"),
     )
 
 
 def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
     """Per row of ``docs``: doc_id, n_tokens, n_known, base_score and score, in log10."""
-    plain = {k: v for k, v in vars(model).items() if k != "counts"}
-    classes, weights, shares, known, logs = (plain[k] for k in ("classes", "weights", "shares", "words", "logs"))
+    plain = {k: v for k, v in vars(model).items() if k != "rare"}
+    classes, weights, shares, known, logs = (plain[k] for k in ("classes", "weights", "shares", "keys", "logs"))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -239,18 +306,26 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
                 chance = np.concatenate([
                     class_logs(weights, context[k : k + 20_000]) for k in range(0, len(context), 20_000)
                 ])[at, mine] / np.log(10)
-                place = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
-                hit = known[place] == word if len(known) else np.zeros(len(word), bool)
+                # Every token looks up its word and, but for end marks, two pairs and their contexts.
+                inner = word != END
+                before = word_contexts(word, mine, owner)[:, inner]
+                key = np.concatenate([word, *(before ^ word[inner]), *before])
+                whose = np.concatenate([owner, *[owner[inner]] * 4])
+                place = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
+                hit = known[place] == key if len(known) else np.zeros(len(key), bool)
+                value = np.where(hit, logs[place], 0) if len(known) else np.zeros(len(key))
+                n = len(word)
                 add = lambda values, owner=owner, n=len(part): np.bincount(owner, values, n)
                 yield pd.DataFrame({
                     "row": row, "doc_id": batch["doc_id"].iloc[low : low + len(part)].to_numpy(), "word": row, "times": 0,
-                    "n_tokens": add(None), "n_known": add(hit).astype(np.int64),
-                    "logs": add(np.where(hit, logs[place], 0) if len(known) else hit), "classes": add(chance - shares[mine]),
+                    "n_tokens": add(None), "n_known": add(hit[:n]).astype(np.int64),
+                    "logs": add(value[:n]), "classes": add(chance - shares[mine]) + add(value[n:], whose[n:]),
                 })
-                # The other words, once per text, to meet their counts.
-                order = np.lexsort((word[~hit], owner[~hit]))
-                rare, whose = word[~hit][order], owner[~hit][order]
-                new = np.flatnonzero(np.concatenate(([True], (rare[1:] != rare[:-1]) | (whose[1:] != whose[:-1]))[: len(rare)]))
+                # The others, once per text, to meet their weights.
+                order = np.lexsort((key[~hit], whose[~hit]))
+                rare, whose = key[~hit][order], whose[~hit][order]
+                other = (rare[1:] != rare[:-1]) | (whose[1:] != whose[:-1])
+                new = np.flatnonzero(np.concatenate(([True], other))[: len(rare)])
                 yield pd.DataFrame({
                     "row": row[whose[new]], "doc_id": None, "word": rare[new].view(np.int64),
                     "times": np.diff(np.append(new, len(rare))), "n_tokens": 0, "n_known": 0, "logs": 0.0, "classes": 0.0,
@@ -258,15 +333,14 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
 
     schema = "row long, doc_id long, word long, times int, n_tokens long, n_known long, logs double, classes double"
     parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(score, schema)
-    counts = model.counts.withColumnRenamed("word", "counted")
-    met = parts.join(counts, (F.col("word") == F.col("counted")) & (F.col("times") > 0), "left")
-    seen = F.col("n").isNotNull()
+    met = parts.join(model.rare, (F.col("word") == F.col("key")) & (F.col("times") > 0), "left")
+    found = lambda is_word, value: F.when(F.col("is_word") == is_word, F.col("times") * value).otherwise(0)
     sums = met.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(seen, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("logs") + F.when(seen, F.col("times") * F.log10(F.col("n") + 1)).otherwise(0.0)).alias("logs"),
-        F.sum("classes").alias("classes"),
+        F.sum(F.col("n_known") + found(True, F.lit(1))).alias("n_known"),
+        F.sum(F.col("logs") + found(True, F.col("value"))).alias("logs"),
+        F.sum(F.col("classes") + found(False, F.col("value"))).alias("classes"),
     )
     base = float(np.log10(float(model.tokens + model.distinct + 1)))
     return sums.select(

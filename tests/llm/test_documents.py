@@ -172,6 +172,16 @@ def test_word_model_beats_single_word_counts(spark, mid_dir):
     assert ours > base
 
 
+def test_word_order_counts_within_a_class(spark):
+    # Words made up for the test; they share their first two letters, so their class.
+    texts = [(k, f"red stone {'blue' if k % 2 else 'green'} stick") for k in range(200)]
+    model = wordmodel.train(spark.createDataFrame(texts, "doc_id long, text string"))
+    asked = [(1, "red stone blue stick"), (2, "red stick blue stone"), (3, "red stone blue stone")]
+    found = wordmodel.score_texts(spark.createDataFrame(asked, "doc_id long, text string"), model)
+    scores = {r.doc_id: r.score for r in found.collect()}
+    assert scores[1] > scores[3] + 0.1 > scores[2] + 0.2
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
