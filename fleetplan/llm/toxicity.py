@@ -36,6 +36,7 @@ BUCKETS = 1 << 24  # hashed words; bounds the tell-tale ones that every task hol
 LEAST_SURPRISE = 8.0  # log-likelihood by which a word's toxic share must beat the general share
 LEAST_WEIGHT = math.log(12)
 EVIDENCE = 6.0  # evidence that makes a score of a half
+MOST_LABELLED = 200_000  # labelled documents that the weights are learned from
 
 # Letters that digits and marks stand for in disguised words.
 LOOKALIKES = {
@@ -146,28 +147,21 @@ def restore(texts: list[str], speller: Speller) -> list[str]:
     spaced = [(a, b + 1) for a, b in zip(edges[0::2], edges[1::2], strict=True) if b - a >= 3]
     spans = [(int(start[k]), int(end[k])) for k in np.flatnonzero(odd)]
     spans += [(int(start[a]), int(words.end[b - 1])) for a, b in spaced]
+    spans.sort()
     whole = points.tobytes().decode("utf-32-le", "surrogatepass")
-    parts, at = [], 0
-    for a, b in sorted(spans):
-        if a < at:
-            continue
-        parts += [whole[at:a], speller.read("".join(whole[a:b].split()))]
-        at = b
-    parts.append(whole[at:])
-    restored = "".join(parts)
-    if restored.count("\n") != whole.count("\n"):
-        raise AssertionError("a spaced word spans lines")
-    return _cut(restored, texts)
-
-
-def _cut(joined: str, texts: list[str]) -> list[str]:
-    """Split joined texts again; every text keeps its number of lines."""
-    lines, out, at = joined.split("\n"), [], 0
-    for text in texts:
-        n = text.count("\n") + 1
-        out.append("\n".join(lines[at : at + n]))
-        at += n
-    return out
+    restored, at, k = [], 0, 0
+    # A span lies within one text, but a spaced word may run over its line breaks.
+    for stop in np.cumsum([len(t) + 1 for t in texts]).tolist():
+        parts = []
+        while k < len(spans) and spans[k][0] < stop:
+            a, b = spans[k]
+            k += 1
+            if a >= at:
+                parts += [whole[at:a], speller.read("".join(whole[a:b].split()))]
+                at = b
+        restored.append("".join(parts) + whole[at : stop - 1])
+        at = stop
+    return restored
 
 
 def word_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -270,11 +264,16 @@ def score_toxicity(docs: DataFrame, speller: Speller, weights: tuple[np.ndarray,
     return docs.withColumn("toxicity", score(F.col("text")))
 
 
-def train(docs: DataFrame, labels: DataFrame) -> tuple[Speller, tuple[np.ndarray, np.ndarray]]:
-    """Learn spelling and tell-tale words from all labelled documents outside the held-out fold."""
-    examples = labelled(docs, labels, "toxic", FOLDS, HELD_OUT)
-    speller = learn_speller(examples)
-    return speller, learn_weights(examples, speller)
+def train(
+    docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED
+) -> tuple[Speller, tuple[np.ndarray, np.ndarray]]:
+    """Learn spelling from all documents, and tell-tale words from labelled ones outside the held-out fold.
+
+    Of more than ``most_labelled`` labelled documents, a random part of that size
+    is taken. Their ids go to every task, so that no text is shuffled.
+    """
+    speller = learn_speller(docs)
+    return speller, learn_weights(labelled(docs, labels, "toxic", FOLDS, HELD_OUT, most_labelled), speller)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

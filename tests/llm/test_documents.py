@@ -140,6 +140,15 @@ def test_disguised_words_are_restored():
     assert toxicity.restore(texts, speller)[2:] == ["stupid", "plain words, 1999 and $5", ""]
 
 
+def test_single_letters_on_lines_of_their_own_stay_in_their_text():
+    # Spellings made up for the test.
+    speller = toxicity.Speller(toxicity.letter_triples(["you idiot you moron so stupid"] * 50))
+    texts = ["A\nB\nC\nD", "one\ntwo\n", "s\nt\nu\np\ni\nd and more\nlines", "", "a b", "c d"]
+    restored = toxicity.restore(texts, speller)
+    assert restored[0].replace("\n", "") == "abcd"
+    assert restored[1:] == ["one\ntwo\n", "stupid and more\nlines", "", "a b", "c d"]
+
+
 @pytest.mark.parametrize("mark", [".", "-", "_", "*", "..", "/"])
 def test_words_spaced_out_by_marks_are_restored(mark):
     # Spellings made up for the test.
