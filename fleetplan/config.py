@@ -69,19 +69,29 @@ HEADER_RENAMES = {
 }
 
 
-def header_to_column(header: str) -> str:
-    """Column name for a sheet header: lower snake_case, '#' read as 'num', '%' as 'pct'."""
-    if header in HEADER_RENAMES:
-        return HEADER_RENAMES[header]
+def plain_column(header: str) -> str:
+    """A sheet header in lower snake_case, '#' read as 'num', '%' as 'pct'."""
     text = header.replace("#", " num ").replace("%", " pct ").lower()
     return "_".join(part for part in re.split(r"[^0-9a-z]+", text) if part)
 
 
+def header_to_column(header: str) -> str:
+    """Column name for a sheet header."""
+    return HEADER_RENAMES.get(header, plain_column(header))
+
+
+# Renamed columns by the name their header has in sheets without that column:
+# 'Server model' is survey_server_model in the survey and server_model elsewhere.
+RENAMED_COLUMNS = {plain_column(header): column for header, column in HEADER_RENAMES.items()}
+
+
 # Columns the compact server view shows, in order.
 COMPACT_COLUMNS = [
     "system_name", "data_center", "app_tier", "server_purpose", "environment",
     "present_state_cores", "present_state_ram_gb", "server_model",
-    "hardware_model_description", "cpu_speed", "consolidate", "rules", "target",
+    "hardware_model_description", "cpu_speed", "memory_gb", "site", "applications",
+    "power_state", "server_name_kind", "server_model_dup", "cpu_model_dup",
+    "consolidate", "rules", "target",
 ]
 
 # Largest configuration table (catalog or rule set) that is collected to the

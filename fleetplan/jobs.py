@@ -599,7 +599,8 @@ inventory AS (
               ELSE r.hardware_abstraction END AS hardware_abstraction,
          r.server_model, r.environment, h.environment AS environment_dup, r.num_cores, r.ram_gb,
          h.cpu, h.memory_gb, r.hardware_model_description, r.cpu_model, r.cpu_speed, r.specint,
-         h.server_model AS server_model_dup, r.os, h.os AS os_dup, r.comments, h.comments AS comments_dup
+         h.server_model AS server_model_dup, r.os, h.os AS os_dup, r.comments, h.comments AS comments_dup,
+         r.site, r.applications, r.server_name_kind, h.power_state, h.cpu_model AS cpu_model_dup
   FROM registry_kept r FULL OUTER JOIN hv_kept h ON r.server_name = h.hostname
 ),
 merged AS (
@@ -608,7 +609,8 @@ merged AS (
          coalesce(s.environment, i.environment) AS environment, coalesce(s.os, i.os) AS os,
          coalesce(s.comments, i.comments) AS comments,
          i.hostname, i.hardware_abstraction, i.server_model, i.environment_dup, i.num_cores, i.ram_gb, i.cpu,
-         i.memory_gb, i.hardware_model_description, i.cpu_speed, i.specint
+         i.memory_gb, i.hardware_model_description, i.cpu_speed, i.specint,
+         i.site, i.applications, i.power_state, i.server_name_kind, i.server_model_dup, i.cpu_model_dup
   FROM survey s LEFT JOIN inventory i ON s.system_name = i.hostname
 )"""
 
@@ -622,7 +624,10 @@ servers_raw AS (
          {_sc('survey_server_model')} AS survey_server_model,
          {_sc('hardware_abstraction')} AS hardware_abstraction,
          {_sc('hardware_model_description')} AS hardware_model_description,
-         {_mhz('coalesce(cpu_speed, survey_cpu_model)')} AS cpu_speed, specint
+         {_mhz('coalesce(cpu_speed, survey_cpu_model)')} AS cpu_speed, specint, memory_gb,
+         {_sc('site')} AS site, {_sc('applications')} AS applications, {_sc('power_state')} AS power_state,
+         {_sc('server_name_kind')} AS server_name_kind, {_sc('server_model_dup')} AS server_model_dup,
+         {_sc('cpu_model_dup')} AS cpu_model_dup
   FROM merged
 ),
 servers AS (
@@ -975,11 +980,15 @@ compact AS (
          {_strip('app_tier')} AS app_tier, {_strip('server_purpose')} AS server_purpose,
          {_strip('environment')} AS environment, present_state_cores, present_state_ram_gb,
          {_strip('server_model')} AS server_model, {_strip('hardware_model_description')} AS hardware_model_description,
-         cpu_speed, consolidate, r0, r1, r2, r3, r4, r5
+         cpu_speed, consolidate, r0, r1, r2, r3, r4, r5, memory_gb, {_strip('site')} AS site,
+         {_strip('applications')} AS applications, {_strip('power_state')} AS power_state,
+         {_strip('server_name_kind')} AS server_name_kind, {_strip('server_model_dup')} AS server_model_dup,
+         {_strip('cpu_model_dup')} AS cpu_model_dup
   FROM flagged
 )
 SELECT system_name, data_center, app_tier, server_purpose, environment, present_state_cores, present_state_ram_gb,
-       server_model, hardware_model_description, cpu_speed, consolidate,
+       server_model, hardware_model_description, cpu_speed, memory_gb, site, applications, power_state,
+       server_name_kind, server_model_dup, cpu_model_dup, consolidate,
        concat_ws(', ', CASE WHEN r0 THEN '0' END, CASE WHEN r1 THEN '1' END, CASE WHEN r2 THEN '2' END,
                        CASE WHEN r3 THEN '3' END, CASE WHEN r4 THEN '4' END, CASE WHEN r5 THEN '5' END) AS rules,
        CASE WHEN r5 THEN 'Oversize' WHEN r4 THEN 'DL580-10-high' WHEN r3 THEN 'DL580-10-high'

@@ -2,35 +2,48 @@
 
 A placeholder such as 'TBD' can stand in for a third of all names. A join on
 the name alone would send all its rows to one task, and adaptive execution
-splits such a task only in some plans. Here, frequent keys are found first in
-one pass over the key column. Their rows are dealt over all shuffle partitions,
-and each partition gets its own copy of the few rows they match: the other side
-of these joins holds every key at most once.
+splits such a task only in some plans. Here, the keys of a large table are
+counted first, in one pass over the key column. Rows of a key above ``HOT_SHARE``
+are dealt over as many shuffle partitions as their share calls for, and each of
+these gets its own copy of the row they match: the other side of these joins
+holds every key at most once. A table that one task can hold is joined as it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-# Keys on more than this share of the rows are spread; at most 1 / HOT_SHARE exist.
+# Keys on more than this share of the rows are spread; fewer than 1 / HOT_SHARE exist.
 HOT_SHARE = 0.001
+# Below this many bytes, by Spark's estimate, no key can overload a task.
+ONE_TASK_BYTES = 256 << 20
 
 
 def _distinct_keys(df: DataFrame, key: str, alias: str) -> DataFrame:
     return df.select(F.col(key).alias(alias)).filter(F.col(alias).isNotNull()).distinct()
 
 
-def frequent_keys(keys: DataFrame) -> list:
-    """Every key on more than ``HOT_SHARE`` of the rows of a one-column table.
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of a plan's output, from file sizes; nothing is read."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def hot_keys(keys: DataFrame) -> dict[str, float]:
+    """Exactly the non-NULL keys on more than ``HOT_SHARE`` of the rows of a one-column table, with their shares."""
+    key, seen = keys.columns[0], Observation()
+    counts = keys.observe(seen, F.count(F.lit(1)).alias("rows")).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    most = counts.filter(F.col(key).isNotNull()).orderBy(F.desc("n")).limit(int(1 / HOT_SHARE)).collect()
+    return {r[key]: r["n"] / seen.get["rows"] for r in most if r["n"] > HOT_SHARE * seen.get["rows"]}
 
-    Some rarer keys may be among them, but never more than 1 / ``HOT_SHARE`` in all.
-    """
-    key = keys.columns[0]
-    found = keys.filter(F.col(key).isNotNull()).freqItems([key], HOT_SHARE).first()[0]
-    return sorted(found or [])
+
+def _partitions_of(key: str, shares: dict[str, float], partitions: int) -> Column:
+    """Over how many shuffle partitions a key's rows are dealt: three times its share of them, 1 if it isn't hot."""
+    needed = {k: min(partitions, 1 + int(3 * share * partitions)) for k, share in shares.items()}
+    table = F.create_map(*(F.lit(x) for pair in needed.items() for x in pair))
+    return F.coalesce(F.try_element_at(table, F.col(key)), F.lit(1))
 
 
 def join_unique_right(
@@ -41,23 +54,24 @@ def join_unique_right(
     how: str,
     spread: Sequence[str] = (),
     left_keys: DataFrame | None = None,
+    one_task_bytes: int = ONE_TASK_BYTES,
 ) -> DataFrame:
     """``left.join(right, left_key == right_key, how)`` for a right side that holds each key at most once.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. ``spread`` names
     columns that tell rows with the same key apart (all columns if none are
     given). ``left_keys`` (one column) may hold the left side's keys when a
-    cheaper plan than ``left`` yields the same frequent ones.
+    cheaper plan than ``left`` yields them in about the same shares.
     """
-    hot = frequent_keys(left.select(left_key) if left_keys is None else left_keys)
-    if not hot:
+    keys = left.select(left_key) if left_keys is None else left_keys
+    shares = hot_keys(keys) if estimated_bytes(left) > one_task_bytes else {}
+    if not shares:
         return left.join(right, F.col(left_key) == F.col(right_key), how)
-    slots = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row = F.xxhash64(*(spread or left.columns))
-    slot = F.when(F.col(left_key).isin(hot), F.pmod(row, F.lit(slots)).cast("int")).otherwise(0)
-    copies = F.when(F.col(right_key).isin(hot), F.sequence(F.lit(0), F.lit(slots - 1))).otherwise(F.array(F.lit(0)))
-    dealt = left.withColumn("__slot", slot)
-    copied = right.withColumn("__copy", F.explode(copies))
+    dealt = left.withColumn("__slot", F.pmod(row, _partitions_of(left_key, shares, partitions)).cast("int"))
+    slots = F.sequence(F.lit(0), _partitions_of(right_key, shares, partitions) - 1)
+    copied = right.withColumn("__copy", F.explode(slots))
     same = (F.col(left_key) == F.col(right_key)) & (F.col("__slot") == F.col("__copy"))
     return dealt.join(copied, same, how).drop("__slot", "__copy")
 

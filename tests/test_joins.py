@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from fleetplan.operators.dedupe import collapse_replays, rows_with_single_key, with_key_counts
 from fleetplan.operators.joins import (
     anti_join_keys,
-    frequent_keys,
+    hot_keys,
     full_join_unique_right,
     join_unique_right,
     left_join_skewed_right,
@@ -67,17 +67,16 @@ def test_key_counts_and_replays(spark):
 
 def test_hot_keys_are_spread(spark):
     left, seen = skewed_rows(spark), F.spark_partition_id()
-    assert "TBD" in frequent_keys(left.select("k"))
     right = spark.createDataFrame([("TBD", -1), ("host1", 1)], "rk string, w int")
     broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         for how in ("left", "inner", "left_semi", "left_anti"):
-            got = join_unique_right(left, right, "k", "rk", how)
+            got = join_unique_right(left, right, "k", "rk", how, one_task_bytes=0)
             want = left.join(right, F.col("k") == F.col("rk"), how)
             assert spark_rows(got)[1] == spark_rows(want)[1]
-        joined = join_unique_right(left, right, "k", "rk", "inner", ["v"]).filter("k = 'TBD'")
+        joined = join_unique_right(left, right, "k", "rk", "inner", ["v"], one_task_bytes=0).filter("k = 'TBD'")
         tasks = [r["count"] for r in joined.groupBy(seen.alias("task")).count().collect()]
         assert sum(tasks) == 1000 and max(tasks) < 300
     finally:
@@ -85,6 +84,29 @@ def test_hot_keys_are_spread(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_only_hot_keys_are_copied_by_their_share(spark):
+    # made-up keys: one on a third of the rows, one on a fiftieth, and 2,000 rare ones
+    name = "CASE WHEN id % 3 = 0 THEN 'TBD' WHEN id % 50 = 1 THEN 'unknown' ELSE concat('host', id % 2000) END"
+    left = spark.range(60_000).selectExpr(f"{name} AS k", "id AS v")
+    shares = hot_keys(left.select("k"))
+    assert set(shares) == {"TBD", "unknown"} and abs(shares["TBD"] - 1 / 3) < 1e-9
+    right = left.select(F.col("k").alias("rk")).distinct()
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        copies = join_unique_right(left, right, "k", "rk", "inner", one_task_bytes=0)
+        plan = copies._jdf.queryExecution().optimizedPlan().toString()
+        assert "explode(sequence(" in plan and "TBD" in plan and "host" not in plan.replace("concat(host", "")
+        assert copies.count() == 60_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_small_tables_are_joined_as_they_are(spark):
+    left = spark.range(1000).selectExpr("id % 3 AS k", "id AS v")
+    joined = join_unique_right(left, spark.range(3).toDF("rk"), "k", "rk", "left")
+    assert "explode" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_rows_with_single_key(spark):
     df = spark.createDataFrame([("a", 1, None), ("b", 2, "x"), ("b", 3, "y"), (None, 4, "z")], "k string, v int, w string")
     assert [tuple(r) for r in rows_with_single_key(df, "k").collect()] == [("a", 1, None)]

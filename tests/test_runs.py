@@ -1,7 +1,6 @@
 """Streams, upserts, publishing and the whole run: exact round trips and reruns."""
 
 import os
-import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -96,7 +95,8 @@ def test_upsert_keeps_rows_that_arrive_late_in_a_batch(spark):
 
 def test_stored_results_follow_changed_tables(spark, small_dir, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(small_dir, folder, ignore=lambda _, names: [n for n in names if n.split(".")[0] not in SCHEMAS])
+    for name in SCHEMAS:
+        getattr(jobs.Tables(spark, small_dir), name).write.parquet(f"{folder}/{name}.parquet")
     jobs.capacity_planning_run(spark, folder).count()
     jobs.survey_stream_classify(spark, folder).count()
     half = jobs.Tables(spark, small_dir).server_survey.filter("source_row % 2 = 0")

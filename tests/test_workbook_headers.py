@@ -59,6 +59,22 @@ def test_headers_spelled_in_two_ways(spark):
     assert got == {("host-a", "text", 64.0), ("host-b", "text", 64.0)}
 
 
+def test_survey_spellings_land_by_sheet_kind(spark):
+    folder = tempfile.mkdtemp(prefix="fleetplan-books-")
+    os.makedirs(f"{folder}/landing")
+    # made-up sheets with the same headers: only the survey has columns of its own for them
+    rows = [(2, ["host-a", "Model A", "CPU A"], ["text", "text", "text"])]
+    for sheet, key in (("Registry", "Server Name"), ("Survey", "System name")):
+        with open(f"{folder}/landing/{sheet}.xlsx", "wb") as fh:
+            fh.write(workbook.encode_workbook(sheet, [key, "Server model", "CPU model"], rows))
+    landed = workbook.ingest_workbook_directory(
+        spark, f"{folder}/landing", f"{folder}/staging", {"Registry": "asset_registry", "Survey": "server_survey"}, SCHEMAS
+    )
+    asset, server = landed["asset_registry"].first(), landed["server_survey"].first()
+    assert (asset.server_name, asset.server_model, asset.cpu_model) == ("host-a", "Model A", "CPU A")
+    assert (server.system_name, server.survey_server_model, server.survey_cpu_model) == ("host-a", "Model A", "CPU A")
+
+
 def test_empty_folder_lands_empty_tables(spark):
     folder = tempfile.mkdtemp(prefix="fleetplan-nobooks-")
     os.makedirs(f"{folder}/landing")
