@@ -108,12 +108,7 @@ def cpu_speed_mhz(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_cpu_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU speed spellings that cannot be read as MHz, with their row counts."""
-    speeds = cpu_speed_mhz(spark, data_dir)
-    return (
-        speeds.filter(F.col("cpu_speed").isNotNull() & F.col("cpu_speed_mhz").isNull())
-        .groupBy("cpu_speed")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    return audit.unreadable_speeds(cpu_speed_mhz(spark, data_dir))
 
 
 def generation_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,15 +440,15 @@ def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- runs, sinks, streams
 
 
-def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the nine planning reports; returns each report's row count.
+def publish_reports(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the nine planning reports (under ``root``, if given); returns each report's row count.
 
     The assignments are written once to the shared folder and the reports
     are computed from that table, so the nine concurrent report jobs do not
     each rerun the reconcile and classify work.
     """
     t = Tables(spark, data_dir)
-    root = job_dir(spark, "reports", data_dir)
+    root = root or job_dir(spark, "reports", data_dir)
     staged = sink.write_version(assignments_table(spark, data_dir), f"{root}/staging", "assignments", sink.new_version())
     return run.publish_reports(spark, spark.read.parquet(staged), t, root)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplan.functions.text import host_key
@@ -159,12 +159,26 @@ def host_source_coverage(
     )
 
 
+def is_unreadable() -> Column:
+    """The row has a CPU speed, but none in megahertz."""
+    return F.col("cpu_speed").isNotNull() & F.col("cpu_speed_mhz").isNull()
+
+
+def unreadable_speeds(speeds: DataFrame) -> DataFrame:
+    """Spellings that cannot be read as megahertz, with their row counts."""
+    return speeds.filter(is_unreadable()).groupBy("cpu_speed").agg(F.count(F.lit(1)).alias("rows"))
+
+
+class UnreadableSpeeds(ValueError):
+    """Some CPU speeds cannot be read as megahertz."""
+
+
 def require_readable_speeds(unreadable: DataFrame) -> None:
     """Fail when any (cpu_speed, rows) is listed as unreadable; the message names the most frequent ones."""
     found = unreadable.orderBy(F.desc("rows"), "cpu_speed").head(5)
     if found:
         examples = ", ".join(f"{r['cpu_speed']!r} ({r['rows']} rows)" for r in found)
-        raise ValueError(f"unreadable CPU speeds, most frequent first: {examples}")
+        raise UnreadableSpeeds(f"unreadable CPU speeds, most frequent first: {examples}")
 
 
 def size_fallbacks(merged: DataFrame) -> DataFrame:

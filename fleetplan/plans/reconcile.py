@@ -121,11 +121,20 @@ def build_inventory(
     lower case. Clashing hypervisor columns get the ``_dup`` suffix.
     ``registry_names`` may give the kept registry names from a cheaper plan.
     """
+    reg, hv = inventory_sides(registry_kept, hypervisor_kept)
+    return as_inventory(full_join_unique_right(reg, hv, "server_name", "_hv_host", registry_names, REPLAY_KEY))
+
+
+def inventory_sides(registry_kept: DataFrame, hypervisor_kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the inventory join without landing columns, no column name in both."""
     reg = registry_kept.drop(*[c for c in LANDING_COLUMNS if c not in REPLAY_KEY], landing.REASON)
     hv = hypervisor_kept.drop(*LANDING_COLUMNS, landing.REASON, "sheet")
     clashes = {c: c + CLASH_SUFFIX for c in hv.columns if c in reg.columns and c != "hostname"}
-    hv = hv.withColumnsRenamed(clashes).withColumnRenamed("hostname", "_hv_host")
-    joined = full_join_unique_right(reg, hv, "server_name", "_hv_host", registry_names, REPLAY_KEY)
+    return reg, hv.withColumnsRenamed(clashes).withColumnRenamed("hostname", "_hv_host")
+
+
+def as_inventory(joined: DataFrame) -> DataFrame:
+    """Joined registry and hypervisor rows under one host name, with the hardware abstraction labelled."""
     hostname = F.lower(F.coalesce(F.col("server_name"), F.col("_hv_host")))
     rest = sorted(c for c in joined.columns if c not in ("server_name", "_hv_host", *REPLAY_KEY))
     out = joined.select(hostname.alias("hostname"), *rest)
@@ -194,14 +203,18 @@ def patch_merge(
     added. The inventory may hold hot placeholder hosts, so the join streams
     it (see ``left_join_skewed_right``).
     """
-    inv, shared = _prefixed_inventory(survey, inventory_df, inv_key)
-    joined = left_join_skewed_right(survey, inv, survey_key, "_inv_" + inv_key, inventory_keys)
+    inv, _ = _prefixed_inventory(survey, inventory_df, inv_key)
+    return patched(left_join_skewed_right(survey, inv, survey_key, "_inv_" + inv_key, inventory_keys), survey.columns)
+
+
+def patched(pairs: DataFrame, survey_columns: list[str]) -> DataFrame:
+    """Survey rows joined to inventory rows (see ``survey_inventory_pairs``), the survey's gaps filled."""
     survey_part = [
-        F.coalesce(F.col(c), F.col("_inv_" + c)).alias(c) if c in shared else F.col(c)
-        for c in survey.columns
+        F.coalesce(F.col(c), F.col("_inv_" + c)).alias(c) if "_inv_" + c in pairs.columns else F.col(c)
+        for c in survey_columns
     ]
-    inventory_only = [c for c in inv.columns if not c.startswith("_inv_")]
-    return joined.select(*survey_part, *inventory_only)
+    inventory_only = [c for c in pairs.columns if not c.startswith("_inv_") and c not in survey_columns]
+    return pairs.select(*survey_part, *inventory_only)
 
 
 def apply_fallbacks(df: DataFrame, fallbacks: dict[str, list[str]] | None = None) -> DataFrame:
@@ -243,7 +256,12 @@ def build_servers(
 ) -> DataFrame:
     """The clean server table from landed survey rows and the inventory."""
     survey = survey_landed.drop(*LANDING_COLUMNS, landing.REASON)
-    merged = apply_fallbacks(patch_merge(survey, inventory_df, inventory_keys=inventory_keys))
+    return clean_servers(patch_merge(survey, inventory_df, inventory_keys=inventory_keys))
+
+
+def clean_servers(merged: DataFrame) -> DataFrame:
+    """Patched survey rows with sizes filled, text cleaned and the consolidation policy set."""
+    merged = apply_fallbacks(merged)
     rest = sorted(c for c in merged.columns if c != "system_name")
     ordered = merged.select("system_name", *rest)
     return with_policy(clean_text(ordered, keep=()))

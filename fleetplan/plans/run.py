@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplan.operators.classify import load_catalog, load_rules
-from fleetplan.plans import classify as classify_plan, reconcile, reports
+from fleetplan.plans import audit, classify as classify_plan, reconcile, reports
 from fleetplan.sources import landing
 from fleetplan.sources.sink import StageLog, publish, read_published
 from fleetplan.sources.tables import Tables
@@ -76,6 +76,17 @@ def publish_reports(spark: SparkSession, assignments: DataFrame, tables: Tables,
     return publish(spark, root, planning_reports(assignments, tables.target_catalog, tables.placement_rules))
 
 
+def write_speeds(spark: SparkSession, speeds: DataFrame, root: str, strict: bool = False) -> int:
+    """Write the cleaned CPU speeds in place of the earlier table; returns the rows written.
+
+    A strict run fails if any speed cannot be read. It checks them before it
+    writes, so the earlier table stays as it was.
+    """
+    if strict:
+        audit.require_readable_speeds(audit.unreadable_speeds(speeds))
+    return publish(spark, root, {"cpu_speeds": speeds}).first()["rows"]
+
+
 def capacity_planning_run(spark: SparkSession, data_dir: str, run_root: str) -> DataFrame:
     """Land, reconcile, classify and publish; returns the consolidation report.
 

@@ -11,6 +11,10 @@ current content is, per key, the row from the latest applied batch. So
   never read, and the next run applies those batches again in new folders,
 * all pending batches land in one Spark job instead of one job per batch.
 
+``compact`` replaces all batches by one merged copy. The copy is written and
+logged first, and only then does a row in a second log retire the batches
+that it holds; a stop in between leaves rows that merge to the same table.
+
 Reading merges with one shuffle on the key. The batch log holds one row per
 landed batch (metadata, not data), so joins against it are left to Spark's
 size-checked broadcast choice.
@@ -27,10 +31,12 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from fleetplan.session import shared_dir
+from fleetplan.sources.written import note_written
 
 BATCH = "landing_batch"
 ATTEMPT = "landing_attempt"
 CHECKSUM = "landing_checksum"
+RETIRED_SCHEMA = "landing_attempt string, merged_into string"
 LOG_SCHEMA = "landing_batch bigint, landing_attempt string, landing_checksum decimal(38,0)"
 
 
@@ -41,9 +47,22 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
+def _retired(spark: SparkSession, root: str) -> DataFrame:
+    try:
+        return spark.read.schema(RETIRED_SCHEMA).parquet(f"{root}/_retired")
+    except AnalysisException:
+        return spark.createDataFrame([], RETIRED_SCHEMA)
+
+
 def applied_batches(spark: SparkSession, root: str) -> DataFrame:
     """The (batch, attempt) pairs whose rows belong to the table."""
-    return _log(spark, root).select(BATCH, ATTEMPT).distinct()
+    log = _log(spark, root).select(BATCH, ATTEMPT).distinct()
+    return log.join(_retired(spark, root), ATTEMPT, "left_anti")
+
+
+def live_attempts(spark: SparkSession, root: str) -> set[str]:
+    """The folders that readers merge, by their attempt."""
+    return {r[ATTEMPT] for r in applied_batches(spark, root).select(ATTEMPT).distinct().collect()}
 
 
 def upsert_batches(
@@ -69,6 +88,7 @@ def upsert_batches(
     attempt = "a" + uuid.uuid4().hex
     path = f"{root}/data/{ATTEMPT}={attempt}"
     pending.write.partitionBy(BATCH).parquet(path)
+    note_written(spark, path)
     count = new.count()
     if count:
         logged = new.select(BATCH, F.lit(attempt).alias(ATTEMPT), CHECKSUM)
@@ -83,19 +103,40 @@ def read_merged(
 
     With no batch applied yet the table is empty; ``schema`` gives its columns.
     """
-    log = applied_batches(spark, root)
-    attempts = [r[ATTEMPT] for r in log.select(ATTEMPT).distinct().collect()]
-    if not attempts:
+    rows = _latest_rows(spark, root, key, order_col)
+    if rows is None:
         if schema is None:
             raise KeyError(f"no batches applied under {root}")
         return spark.createDataFrame([], schema)
-    data = spark.read.option("basePath", f"{root}/data").parquet(
-        *[f"{root}/data/{ATTEMPT}={a}" for a in attempts]
-    )
-    rows = data.join(log, [BATCH, ATTEMPT], "left_semi")
+    return rows.drop(BATCH)
+
+
+def _latest_rows(spark: SparkSession, root: str, key: Sequence[str], order_col: str = BATCH) -> DataFrame | None:
+    log = applied_batches(spark, root)
+    read = spark.read.option("basePath", f"{root}/data")
+    folders = {merged: [] for merged in (False, True)}
+    for attempt in sorted(live_attempts(spark, root)):
+        folders[attempt.startswith("m")].append(f"{root}/data/{ATTEMPT}={attempt}")
+    # Merged copies hold the batch as a column, other folders in their path.
+    found = [read.parquet(*paths) for paths in folders.values() if paths]
+    if not found:
+        return None
+    data = found[0] if len(found) == 1 else found[0].unionByName(found[1])
+    rows = data.withColumn(BATCH, F.col(BATCH).cast("bigint")).join(log, [BATCH, ATTEMPT], "left_semi")
     latest = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
-    return (
-        rows.withColumn("_rank", F.row_number().over(latest))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank", BATCH, ATTEMPT)
-    )
+    return rows.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).drop("_rank", ATTEMPT)
+
+
+def compact(spark: SparkSession, root: str, key: Sequence[str]) -> None:
+    """Merge all applied batches into one copy with large files; does nothing if there is just one copy."""
+    old = live_attempts(spark, root)
+    if not old or (len(old) == 1 and next(iter(old)).startswith("m")):
+        return
+    merged = "m" + uuid.uuid4().hex
+    path = f"{root}/data/{ATTEMPT}={merged}"
+    _latest_rows(spark, root, key).write.parquet(path)
+    note_written(spark, path)
+    log = applied_batches(spark, root).select(BATCH, F.lit(merged).alias(ATTEMPT), F.lit(None).cast("decimal(38,0)").alias(CHECKSUM))
+    log.distinct().coalesce(1).write.mode("append").parquet(f"{root}/_batches")
+    retired = spark.createDataFrame([(a, merged) for a in sorted(old)], RETIRED_SCHEMA)
+    retired.coalesce(1).write.mode("append").parquet(f"{root}/_retired")
