@@ -6,10 +6,13 @@ these lead columns then sums shorter and shorter prefixes, so one aggregation
 gives the frequency of every phrase of one to four words.
 
 Almost all windows of four words are rare, and shuffling them would dominate.
-A phrase is never more frequent than its rarest pair of neighbours, so a window
-is padded from the first pair on that occurs fewer than ``least`` times. To find
-such pairs, each task counts hashed pairs in ``BUCKETS`` small counters. A bucket
-counts at least as often as each of its pairs, so no frequent phrase is cut.
+A phrase is never more frequent than any part of it, so a window is padded from
+the first word on that makes it occur fewer than ``least`` times. To find out, each
+task counts hashed phrases in small counters, first the pairs, then the longer
+phrases of frequent pairs. A counter counts at least as often as each of its phrases,
+so no frequent phrase is cut. There are counters for one in ``CHARS`` characters of
+all texts. Beyond ``MOST`` counters they get coarser and more windows are shuffled;
+the results stay the same.
 
 Scores are whole numbers, calculated in decimals: twice a phrase's frequency
 over the sum of its two parts' frequencies, in millionths, for the cut that
@@ -33,8 +36,10 @@ LEAST = 30
 TOP = 2000
 COVERED = 80  # percent of a phrase's occurrences inside one longer phrase that make it superfluous
 BREAK = "."  # ends a piece of text; never part of a word
-BUCKETS = 1 << 24
+CHARS = 32
+MOST = 1 << 28
 BLOCK = 1 << 16  # counters that are shuffled together
+PIECE = 400_000  # characters that a task hashes at a time
 WORDS = ["w1", "w2", "w3", "w4"]
 
 
@@ -44,67 +49,92 @@ def spaced(text: Column) -> Column:
     return F.regexp_replace(lower, "[.,;:!?\\x0A-\\x0D]+", f" {BREAK} ")
 
 
-def pair_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(bucket of each word with the next one, -1 across breaks; words per text)."""
+def phrase_hashes(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """(hashes of the 2, 3 and 4 words from every word on; whether the next word follows in its piece; words per text)."""
     words = Words(texts, lower=False)
-    if not len(words.hash):
-        return np.zeros(0, np.int64), words.count
-    stop = Words([BREAK], lower=False).hash[0]
-    h = np.append(words.hash, stop)
-    bucket = (mix(h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:]) % np.uint64(BUCKETS)).astype(np.int64)
-    apart = (h[:-1] == stop) | (h[1:] == stop)
-    apart[:-1] |= words.text[1:] != words.text[:-1]
-    return np.where(apart, -1, bucket), words.count
+    h, stop = words.hash, Words([BREAK], lower=False).hash[0]
+    follows = np.zeros(len(h), bool)
+    follows[:-1] = (h[:-1] != stop) & (h[1:] != stop) & (words.text[1:] == words.text[:-1])
+    phrases, so_far = [], h
+    for k in range(1, len(WORDS)):
+        so_far = so_far * np.uint64(0x9E3779B97F4A7C15) + np.roll(h, -k)
+        phrases.append(mix(so_far))
+    return phrases, follows, words.count
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> bytes:
-    """A bit for each bucket whose pairs occur ``least`` times or more; ``texts`` has one column."""
-    most = min(least, 255)
+def extend(longer: np.ndarray, fits: np.ndarray) -> np.ndarray:
+    """Where a phrase that ``fits`` is followed by another one from its second word on."""
+    longer[:-1] &= fits[1:]
+    longer[-1:] = False
+    return longer
+
+
+def frequent_phrases(texts: DataFrame, least: int, size: int, known: Frequent | None = None) -> Frequent:
+    """Counters of all pairs, or with ``known`` ones of the longer phrases of frequent pairs; ``texts`` has one column."""
+    most, block = min(least, 255), min(BLOCK, size)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(BUCKETS, np.uint8)
+        seen = np.zeros(size, np.uint8)
         for batch in batches:
-            for _, part in chunks(batch["text"].tolist()):
-                bucket, n = np.unique(pair_buckets(part)[0], return_counts=True)
-                bucket, n = bucket[bucket >= 0], n[bucket >= 0]
+            for _, part in chunks(batch["text"].tolist(), PIECE):
+                phrases, fits, _ = phrase_hashes(part)
+                if known is None:
+                    found = [phrases[0][fits]]
+                else:
+                    pairs = fits & known.test(phrases[0])
+                    triples = extend(pairs.copy(), pairs)
+                    found = [phrases[1][triples], phrases[2][extend(triples.copy(), triples)]]
+                bucket, n = np.unique(np.concatenate(found) % np.uint64(size), return_counts=True)
+                bucket = bucket.astype(np.int64)
                 seen[bucket] = np.minimum(seen[bucket] + n, most)
-        blocks = seen.reshape(-1, BLOCK)
+        blocks = seen.reshape(-1, block)
         for k in np.flatnonzero(blocks.any(1)):
             yield pd.DataFrame({"block": [int(k)], "counts": [blocks[k].tobytes()]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, counts in zip(batch["block"], batch["counts"], strict=True):
-                seen = np.frombuffer(counts, np.uint8).astype(np.uint16)
-                total[block] = np.minimum(total.get(block, 0) + seen, most)
-        for block, seen in total.items():
-            yield pd.DataFrame({"block": [block], "bits": [np.packbits(seen >= most).tobytes()]})
+            for k, counts in zip(batch["block"], batch["counts"], strict=True):
+                seen = np.frombuffer(counts, np.uint8)
+                total[k] = np.minimum(total.get(k, 0) + seen.astype(np.uint16), most).astype(np.uint8)
+        for k, seen in total.items():
+            yield pd.DataFrame({"block": [k], "bits": [np.packbits(seen >= most).tobytes()]})
 
     rows = texts.mapInPandas(count, "block int, counts binary").repartition("block").mapInPandas(add, "block int, bits binary")
-    bits = np.zeros((BUCKETS // BLOCK, BLOCK // 8), np.uint8)
-    for row in rows.collect():  # BUCKETS bits at most
+    bits = np.zeros((size // block, block // 8), np.uint8)
+    for row in rows.collect():  # MOST bits in all at most
         bits[row.block] = np.frombuffer(row.bits, np.uint8)
-    return bits.tobytes()
+    return Frequent(bits.ravel())
+
+
+class Frequent:
+    """A bit for every counter: whether it reached the least number."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def test(self, hashes: np.ndarray) -> np.ndarray:
+        at = hashes % np.uint64(8 * len(self.bits))
+        return (self.bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
 
 def windows(docs: DataFrame, least: int) -> DataFrame:
-    """(lang, w1 to w4) of every word: itself and those after it, padded where no phrase of frequent pairs goes on."""
+    """(lang, w1 to w4) of every word: itself and those after it, padded where no frequent phrase goes on."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), spaced(F.col("text")).alias("text"))
-    packed = frequent_pairs(texts.select("text"), least)
-    bits: list[np.ndarray] = []
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    size = min(max(1 << (chars // CHARS).bit_length(), 1 << 10), MOST)
+    pairs = frequent_phrases(texts.select("text"), least, size)
+    longer = frequent_phrases(texts.select("text"), least, size, pairs)
 
     @F.pandas_udf("array<tinyint>")
     def phrase_words(column: pd.Series) -> pd.Series:
-        if not bits:
-            bits.append(np.append(np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool), False))
         found = []
-        for _, part in chunks(column.tolist()):
-            bucket, count = pair_buckets(part)
-            one = np.append(bits[0][bucket], [False, False])  # bucket -1 reads the last value
-            two = one[:-1] & one[1:]
-            three = two[:-1] & one[2:]
-            length = 1 + one[:-2].astype(np.int8) + two[:-1] + three
+        for _, part in chunks(column.tolist(), PIECE):
+            phrases, fits, count = phrase_hashes(part)
+            two = fits & pairs.test(phrases[0])
+            three = extend(two.copy(), two) & longer.test(phrases[1])
+            four = extend(three.copy(), three) & longer.test(phrases[2])
+            length = 1 + two.astype(np.int8) + three + four
             found += np.split(length.astype(np.int8), np.cumsum(count)[:-1])
         return pd.Series(found, dtype=object)
 

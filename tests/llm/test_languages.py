@@ -51,7 +51,7 @@ def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, lang_pred int"
     pairs = [("the cat and the dog ", "en"), ("le chat et le chien ", "fr")] * 40
     rows = [(k, t * (1 + k % 19), g, 1) for k, (t, g) in enumerate(pairs)]
-    odd = [(None, None, "en", 1), (50, "", None, 1), (51, "12 - 3!", "fr", 1), (52, "the cat and the dog " * 20_000, None, 1), (0, "LE CHAT", "en", 1)]
+    odd = [(None, None, "en", 1), (50, "", None, 1), (51, "12 - 3!", "fr", 1), (52, "the cat and the dog " * 20_000, None, 1), (0, "LE CHAT ET", None, 1)]
     docs = spark.createDataFrame(rows + odd, schema)
     found = [(r.text, r.lang_pred, r.lang_score) for r in languages.identify(docs, languages.train(docs)).collect()]
     assert len(found) == len(rows) + len(odd)
