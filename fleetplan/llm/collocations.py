@@ -39,6 +39,7 @@ BREAK = "."  # ends a piece of text; never part of a word
 CHARS = 32
 MOST = 1 << 28
 BLOCK = 1 << 16  # counters that are shuffled together
+PARTS = 64  # that the phrases of a language are ranked in before all are
 PIECE = 400_000  # characters that a task hashes at a time
 WORDS = ["w1", "w2", "w3", "w4"]
 
@@ -190,8 +191,13 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, covered: i
         F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True))
     )
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    # The best of every part of a language first, so that no task ranks all phrases of a common one.
+    best = [F.desc("cut.score"), F.desc("a"), F.col("phrase")]
+    some = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for among in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*among).orderBy(*best))
+        some = some.withColumn("rank", place).filter(F.col("rank") <= top)
+    ranked = some.drop("part")
     totals = counts.filter("size = 0").select("lang", F.col("f").alias("n"))  # a row per language
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"
