@@ -425,6 +425,11 @@ def bin_packed_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     return binpack.bin_packed_machines(assignments_table(spark, data_dir), _catalog(spark, data_dir))
 
 
+def server_move_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every server with the new machine that it moves to."""
+    return binpack.move_list(assignments_table(spark, data_dir), _catalog(spark, data_dir))
+
+
 def approx_cores_quantiles_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_cores_quantiles_by_target(assignments_table(spark, data_dir))
 

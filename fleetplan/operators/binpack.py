@@ -14,6 +14,10 @@ server of a size cannot take any later one of the same size), so a whole
 class is placed with a few divisions. Machines are kept as runs of equal
 remaining capacity in opening order, which keeps the state small. The result
 equals packing the servers one at a time.
+
+``move_list`` names every server's machine. Packing says which numbers of a size
+class go onto which machines; servers get their numbers block by block, so a
+size that most servers share is never numbered in one task.
 """
 
 from __future__ import annotations
@@ -21,11 +25,11 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplan.operators.classify import CatalogEntry, catalog_value
-from fleetplan.session import ship_package
+from fleetplan.session import shared_dir, ship_package
 
 INF = float("inf")
 
@@ -42,25 +46,35 @@ def _fit(rem: float, size: float) -> float:
     return max(k, 0)
 
 
-def first_fit_decreasing(sizes: list[tuple[float, float, int]], cap_cores: float, cap_mem: float) -> int:
+def first_fit_decreasing(
+    sizes: list[tuple[float, float, int]], cap_cores: float, cap_mem: float, placed: list[tuple] | None = None
+) -> int:
     """Machines used by first-fit decreasing for ``(cores, memory, count)`` classes.
 
-    Sizes below zero count as zero.
+    Sizes below zero count as zero. ``placed`` receives where servers go, as
+    (cores, memory, first, machine, per_machine, alone): from number ``first`` of
+    their class on, ``per_machine`` each onto the machines from ``machine`` on.
+    Machines of servers that are too large to share are numbered apart.
     """
+    placed = [] if placed is None else placed
     classes = sorted(((max(c, 0.0), max(m, 0.0), n) for c, m, n in sizes if n > 0), key=lambda x: (-x[0], -x[1]))
     runs: list[list] = []  # [remaining cores, remaining memory, machines], in opening order
     solo = 0
     for c, m, k in classes:
         if c > cap_cores or m > cap_mem:
+            placed.append((c, m, 0, solo, 1, True))
             solo += k
             continue
-        i = 0
+        i = before = 0  # runs and machines passed
+        n = k
         while k > 0 and i < len(runs):
             rc, rm, count = runs[i]
             fit = min(_fit(rc, c), _fit(rm, m))
             if fit <= 0:
                 i += 1
+                before += count
                 continue
+            placed.append((c, m, n - k, before, k if fit == INF else fit, False))
             if fit == INF:
                 # Zero-size servers all join the first machine with room.
                 k = 0
@@ -69,6 +83,7 @@ def first_fit_decreasing(sizes: list[tuple[float, float, int]], cap_cores: float
                 runs[i] = [rc - fit * c, rm - fit * m, count]
                 k -= fit * count
                 i += 1
+                before += count
                 continue
             full, rest = divmod(k, fit)
             pieces = []
@@ -83,6 +98,7 @@ def first_fit_decreasing(sizes: list[tuple[float, float, int]], cap_cores: float
             k = 0
         if k > 0:
             per = min(_fit(cap_cores, c), _fit(cap_mem, m))
+            placed.append((c, m, n - k, before, k if per == INF else per, False))
             if per == INF:
                 runs.append([cap_cores, cap_mem, 1])
             else:
@@ -157,3 +173,67 @@ def bin_packed_machines(assignments: DataFrame, catalog: list[CatalogEntry]) ->
     """Packing of the shared servers that have a target."""
     shared = assignments.filter((F.col("consolidate") == F.lit("Many")) & (F.col("target") != F.lit("")))
     return pack_servers(shared, catalog)
+
+
+MOVE_COLUMNS = [
+    "system_name", "data_center", "app_tier", "consolidate", "target", "present_state_cores", "present_state_ram_gb",
+]
+MOVE_GROUP = ["part", "consolidate", "target"]  # part: a group's name, never NULL
+PLACE_SCHEMA = (
+    "part string, consolidate string, target string, cores double, memory double, "
+    "places array<struct<first: bigint, machine: bigint, per: bigint, alone: boolean>>"
+)
+
+
+def _place_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Where the numbered servers of each size class of one group go."""
+    top = pdf.iloc[0]
+    share = top["consolidate"] == "Many" and not (pd.isna(top["cap_cores"]) or pd.isna(top["cap_mem"]))
+    capacity = (float(top["cap_cores"]), float(top["cap_mem"])) if share else (-1.0, -1.0)  # nothing fits: all alone
+    placed: list[tuple] = []
+    first_fit_decreasing(list(zip(pdf["cores"], pdf["memory"], pdf["n"].astype(int), strict=True)), *capacity, placed)
+    places: dict[tuple, list] = {}
+    for cores, memory, first, machine, per, alone in placed:
+        places.setdefault((cores, memory), []).append({"first": first, "machine": machine, "per": per, "alone": alone})
+    rows = [(*(top[c] for c in MOVE_GROUP), *size, found) for size, found in places.items()]
+    return pd.DataFrame(rows, columns=[*MOVE_GROUP, "cores", "memory", "places"])
+
+
+def move_list(assignments: DataFrame, catalog: list[CatalogEntry]) -> DataFrame:
+    """``MOVE_COLUMNS`` of every server, and the ``machine`` that it moves to.
+
+    Shared servers are packed as in ``bin_packed_machines``; the others have a
+    machine each. Servers without a target have no machine. NULL sizes count as zero.
+    """
+    spark = assignments.sparkSession
+    ship_package(spark)
+    shared_dir(spark)
+    size = lambda c: F.greatest(F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0)), F.lit(0.0))
+    # Written out, so that a row stays in its block however often a task runs.
+    servers = assignments.select(*MOVE_COLUMNS).checkpoint()
+    placed = (
+        servers.filter("target != ''")
+        .withColumn("part", F.to_json(F.array(*GROUP, "consolidate")))  # apart whatever characters the values hold
+        .withColumn("cores", size(F.col("present_state_cores")))
+        .withColumn("memory", size(F.col("present_state_ram_gb")))
+        .withColumn("block", F.spark_partition_id())
+    )
+    key = [*MOVE_GROUP, "cores", "memory"]
+    blocks = placed.groupBy(*key, "block").agg(F.count("*").alias("n")).checkpoint()
+    earlier = Window.partitionBy(*key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    sizes = blocks.groupBy(*key).agg(F.sum("n").alias("n"))
+    sizes = sizes.withColumn("cap_cores", catalog_value(catalog, "cores")).withColumn("cap_mem", catalog_value(catalog, "memory_gb"))
+    places = sizes.groupBy(*MOVE_GROUP).applyInPandas(_place_group, PLACE_SCHEMA)
+    places = blocks.drop("n").join(places, key)
+
+    within = Window.partitionBy(*key, "block").orderBy("system_name")
+    numbered = placed.withColumn("number", F.row_number().over(within) - 1).join(places, [*key, "block"])
+    numbered = numbered.withColumn("number", F.col("number") + F.col("earlier"))
+    place = F.element_at(F.filter("places", lambda p: p["first"] <= F.col("number")), -1)
+    numbered = numbered.withColumn("place", place)
+    on = F.col("place.machine") + F.floor((F.col("number") - F.col("place.first")) / F.col("place.per"))
+    kind = F.when(F.col("place.alone"), "own").otherwise("shared")
+    name = F.concat_ws(" ", "part", kind, (on + 1).cast("string"))
+    unplaced = servers.filter("target = '' OR target IS NULL").withColumn("machine", F.lit(None).cast("string"))
+    return numbered.select(*MOVE_COLUMNS, name.alias("machine")).unionByName(unplaced)

@@ -2,9 +2,11 @@
 
 import random
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import Row
 
-from fleetplan.operators.binpack import first_fit_decreasing, pack_servers
+from fleetplan.operators.binpack import MOVE_COLUMNS, first_fit_decreasing, move_list, pack_servers
 from fleetplan.operators.classify import CatalogEntry
 
 
@@ -72,3 +74,33 @@ def test_spark_grouping(spark):
     assert (low.servers, low.machines, low.lower_bound) == (5, 2, 2)
     big = out[("Dc2", "Oversize")]
     assert (big.servers, big.machines) == (3, 2)
+
+
+def test_move_list_fits_and_needs_no_more_machines(spark):
+    # made-up servers for the test: one size is very frequent, some rows repeat
+    rng = random.Random(5)
+    rows = []
+    for k in range(3000):
+        cores, memory = (8.0, 64.0) if k % 3 else (rng.choice([None, 0.0, 2.0, 16.0, 30.0, 60.0]), rng.choice([None, 32.0, 500.0, 900.0]))
+        target = rng.choice(["", "low", "low", "big"])
+        rows.append((f"h{k // 2 if k < 100 else k}", "a/b" if k % 5 else "a", "b" if k % 7 else None, rng.choice(["One", "Many", "Many"]), target, cores, memory))
+    types = ["string"] * 5 + ["double"] * 2
+    schema = ", ".join(f"{c} {t}" for c, t in zip(MOVE_COLUMNS, types, strict=True))
+    servers = spark.createDataFrame(rows, schema).repartition(6)
+    catalog = [CatalogEntry("low", 48.0, 768.0), CatalogEntry("big", 112.0, 3072.0)]
+    capacity = {"low": (48.0, 768.0), "big": (112.0, 3072.0)}
+    moves = move_list(servers, catalog).collect()
+    assert Counter(tuple(r)[:-1] for r in moves) == Counter(rows)
+    machines = defaultdict(list)
+    for r in moves:
+        assert (r.machine is None) == (r.target == "")
+        if r.machine:
+            machines[r.machine].append(r)
+    used = Counter()
+    for on in machines.values():
+        assert len({(r.data_center, r.app_tier, r.consolidate, r.target) for r in on}) == 1
+        cores, memory = (sum(r[c] or 0 for r in on) for c in ("present_state_cores", "present_state_ram_gb"))
+        assert len(on) == 1 or on[0].consolidate == "Many" and cores <= capacity[on[0].target][0] and memory <= capacity[on[0].target][1]
+        used[on[0].data_center, on[0].app_tier, on[0].target] += on[0].consolidate == "Many"
+    packed = pack_servers(servers.filter("consolidate = 'Many' AND target != ''"), catalog).collect()
+    assert {(r.data_center, r.app_tier, r.target): r.machines for r in packed} == dict(used)
