@@ -12,7 +12,8 @@ path from the core up to the body is the threshold that any other part of the
 page must reach to be taken as well.
 
 Elements that never hold article text (menus, scripts, notices and the like,
-known by tag, role or class name) are left out before densities are computed.
+known by tag, role or class name) are left out before densities are computed,
+and so is the site's own header.
 Class names and forms are only hints, as wrappers of whole pages have them too:
 an element that holds the article, its title or most of the page's text stays.
 White space inside a block becomes one space, and blocks are joined by newlines.
@@ -87,6 +88,7 @@ class PageTree(HTMLParser):
         self.root = self.at = Node("body", None)
         self.feed(html)
         self.close()
+        skip_site_headers(self.root)
         skip_hinted(self.root)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -161,6 +163,14 @@ def _preorder(root: Node) -> list[Node]:
     return nodes
 
 
+def skip_site_headers(root: Node) -> None:
+    """Skips each header of the site: one outside any article or section that has no paragraph beside it."""
+    for node in _preorder(root):
+        if node.tag == "header" and not any(a.article or a.tag == "section" for a in _ancestors(node)):
+            beside = [p for p in node.parent.parts if isinstance(p, Node) and p.tag == "p"]
+            node.skip = node.parent is root or not beside
+
+
 def skip_hinted(root: Node) -> None:
     """Skips the elements with hints that hold neither the article nor its title nor most of the unlinked text."""
     nodes = _preorder(root)

@@ -11,7 +11,8 @@ all copies are shuffled over the whole output.
 Without given weights a source's target share is its size to the power
 ``FLATTEN``, which evens out large and small sources. A NULL source is a source
 of its own. Rows that repeat an id draw the same count each, and NULL ids are
-told apart by their text. Sources without a given weight are left out.
+told apart by their text. Sources without a given weight are left out. Columns
+of the documents may have any names; only one named ``copy`` is replaced.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ FLATTEN = 0.7
 SEED = 17
 UNIT_RATE = 8.0  # larger means are drawn as sums of means up to this
 MOST_OF_UNIT = 64  # the chance of more from one such draw is below 1e-30
+MOST_SENT = 1_000_000  # sources whose rates are sent to every task; with more, documents are shuffled to their rate
 
 
 def uniform(*parts: Column) -> Column:
@@ -77,13 +79,17 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, epochs:
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, epochs: float = 1.0, seed: int = SEED) -> DataFrame:
     """The columns of ``docs`` and ``copy`` (1, 2, ...), each document as often as it is drawn, shuffled."""
     rates = repetition_rates(docs, weights, epochs)
-    key = [F.coalesce(F.col("doc_id").cast("string"), F.sha1(F.coalesce("text", F.lit("")).cast("binary"))), F.lit(seed)]
-    drawn = docs.join(rates, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("times", poisson(F.col("rate"), *key))
+    if rates.count() <= MOST_SENT:
+        rates = F.broadcast(rates)
+    text = F.coalesce(F.col("doc.text"), F.lit(""))
+    key = [F.coalesce(F.col("doc.doc_id").cast("string"), F.sha1(text.cast("binary"))), F.lit(seed)]
+    rows = docs.select(F.struct("*").alias("doc"))
+    drawn = rows.join(rates, F.col("doc.source").eqNullSafe(F.col("of_source"))).withColumn("times", poisson(F.col("rate"), *key))
     copies = drawn.filter("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times"))))
     # Dealt by hash and sorted by another one: a random order over all partitions.
     place = F.xxhash64(*key, F.col("copy"))
     mixed = copies.withColumn("place", place).repartition("place").sortWithinPartitions(F.xxhash64("place"))
-    return mixed.select(*docs.columns, "copy")
+    return mixed.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "copy"), "copy")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

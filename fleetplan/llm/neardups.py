@@ -369,12 +369,12 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each component: that with the smallest id. Texts without words all stay."""
     found = near_duplicates(docs).filter("is_first").groupBy(F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key"))
     first = found.agg(F.count("*").alias("rows"), F.max("n_shingles").alias("words"))
-    key = F.col("first_id").eqNullSafe(F.col("doc_id")) & (F.col("first_key") == F.xxhash64("text"))
-    kept = docs.join(first.checkpoint(), key)
+    key = F.col("first_id").eqNullSafe(F.col("doc.doc_id")) & (F.col("first_key") == F.xxhash64("doc.text"))
+    kept = docs.select(F.struct("*").alias("doc")).join(first.checkpoint(), key)
     repeated = (F.col("rows") > 1) & (F.col("words") > 0)
-    single = kept.filter(~repeated).select(*docs.columns)
+    single = kept.filter(~repeated).select("doc.*")
     # The same row more than once: only these few are compared again.
-    return single.union(kept.filter(repeated).dropDuplicates(["first_id", "first_key"]).select(*docs.columns))
+    return single.union(kept.filter(repeated).dropDuplicates(["first_id", "first_key"]).select("doc.*"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ closest three quarters of the documents are taken again and again to set the
 next estimate, and the start that ends with the smaller determinant wins.
 Documents far away from their group's centre, by Mahalanobis distance, go.
 
-Groups below ``LEAST_GROUP`` documents borrow the estimate of their language,
-and small languages that of the whole table; a table smaller than that has no
-estimate, and only the plain limits apply. NULL texts have no words and fail.
+Every group has its own estimate, whatever its size. It is blended with one over
+all documents of the language, which weighs the same for a group of ``EVEN_SIZE``
+documents and soon less for larger ones, and that one in turn with a wide fixed spread. So small groups are
+judged mostly like their language, large ones by themselves, and a document more
+never switches the rule. NULL texts have no words and fail.
 NULL languages and sources form groups of their own. Repeated rows are judged
 alike, each on its own.
 """
@@ -31,7 +33,9 @@ MOST_REPEATED = 30  # percent of words inside repeated windows
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 
-LEAST_GROUP = 200
+EVEN_SIZE = 30.0  # documents at which a group's own estimate and its language's weigh the same
+FIXED_WEIGHT = 20.0  # documents that the fixed spread counts for in a language's estimate
+MOST_SENT = 100_000  # groups whose estimates are sent to every task; with more, rows are shuffled to theirs
 SUBSET = 0.75
 STEPS = 3
 MEDIAN = 3.357  # of a chi-square distribution with four degrees of freedom
@@ -39,7 +43,10 @@ CUTOFF = 60.0  # its 1 - 3e-12 quantile: clean texts vary more than normal vecto
 # Smallest spread that counts, per measure: a group without any symbols must
 # not reject the first document that has one.
 FLOORS = {"x0": 0.35, "x1": 0.35, "x2": 0.35, "x3": 0.12}
+# The spread that is blended in where a language has few documents.
+WIDE = {"x0": 1.0, "x1": 1.0, "x2": 1.0, "x3": 0.4}
 AXES = list(FLOORS)
+PAIRS = [(i, j) for i in range(len(AXES)) for j in range(i + 1)]
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -111,45 +118,37 @@ def with_vectors(measured: DataFrame) -> DataFrame:
 
 
 def with_groups(rows: DataFrame) -> DataFrame:
-    """Adds ``grp``: language and source, or just the language, or '' for small ones; NULL if all is small."""
-    sizes = rows.groupBy("lang", "source").count().checkpoint()
-    by_lang = sizes.groupBy("lang").agg(F.sum("count").alias("of_lang"))
-    total = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("of_all"))
-    name = (
-        F.when(F.col("count") >= LEAST_GROUP, F.to_json(F.struct("lang", "source")))
-        .when(F.col("of_lang") >= LEAST_GROUP, F.to_json(F.struct("lang")))
-        .when(F.lit(total.first()["of_all"] >= LEAST_GROUP), F.lit(""))
-    )
-    lang = by_lang.withColumnRenamed("lang", "of")
-    named = sizes.join(lang, F.col("lang").eqNullSafe(F.col("of"))).select(
-        F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), name.alias("grp")
-    )
-    match = F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source"))
-    return rows.join(named, match, "left").drop("g_lang", "g_source")
+    """Adds ``grp``, the name of a row's language and source, and ``wide``, that of its language."""
+    name = lambda *parts: F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
+    return rows.withColumn("grp", name("lang", "source")).withColumn("wide", name("lang"))
 
 
-def estimate(rows: DataFrame) -> DataFrame:
-    """Per group: centre, and the Cholesky factor of the floored covariance, with its log-determinant."""
-    pairs = [(i, j) for i in range(len(AXES)) for j in range(i + 1)]
-    sums = [F.avg(x).alias(f"m_{x}") for x in AXES]
-    sums += [F.covar_pop(AXES[i], AXES[j]).alias(f"s{i}{j}") for i, j in pairs]
-    found = rows.groupBy("grp").agg(*sums)
-    for i, j in pairs:
+def small(table: DataFrame) -> DataFrame:
+    """A written table of groups, sent to every task if its size allows, so that large groups stay spread out."""
+    return F.broadcast(table) if table.count() <= MOST_SENT else table
+
+
+def factored(groups: DataFrame) -> DataFrame:
+    """Adds the Cholesky factor l of the covariance s, and ``spread``, half its log-determinant."""
+    for i, j in PAIRS:
         rest = F.col(f"s{i}{j}")
         for k in range(j):
             rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-        if i == j:
-            rest = F.sqrt(F.greatest(rest, F.lit(0.0)) + FLOORS[AXES[i]] ** 2)
-        else:
-            rest = rest / F.col(f"l{j}{j}")
-        found = found.withColumn(f"l{i}{j}", rest)
-    spread = sum((F.log(f"l{i}{i}") for i in range(len(AXES))), F.lit(0.0))
-    return found.withColumn("spread", spread).drop(*(f"s{i}{j}" for i, j in pairs)).withColumnRenamed("grp", "of")
+        groups = groups.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l{j}{j}"))
+    return groups.withColumn("spread", sum((F.log(f"l{i}{i}") for i in range(len(AXES))), F.lit(0.0)))
+
+
+def estimate(rows: DataFrame) -> DataFrame:
+    """Per group: centre m, and the floored covariance s with its factor."""
+    sums = [F.avg(x).alias(f"m_{x}") for x in AXES]
+    floor = lambda i, j: F.lit(FLOORS[AXES[i]] ** 2 if i == j else 0.0)
+    sums += [(F.covar_pop(AXES[i], AXES[j]) + floor(i, j)).alias(f"s{i}{j}") for i, j in PAIRS]
+    return factored(rows.groupBy(F.col("grp").alias("of")).agg(*sums))
 
 
 def with_distance(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Adds ``d2``, the squared Mahalanobis distance to the group's centre."""
-    near = rows.join(model, F.col("grp") == F.col("of"), "left")
+    near = rows.join(small(model), F.col("grp") == F.col("of"), "left")
     total = F.lit(0.0)
     for i, x in enumerate(AXES):
         part = F.col(x) - F.col(f"m_{x}")
@@ -161,47 +160,71 @@ def with_distance(rows: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def robust_model(rows: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant estimate of every group."""
-    limit = lambda of, share: of.groupBy(F.col("grp").alias("of")).agg(F.percentile_approx("d2", share, 2000).alias("most"))
+    """Minimum-covariance-determinant estimate of every group: size n, centre m and covariance s."""
+
+    def limit(near: DataFrame, share: float) -> DataFrame:
+        most = F.percentile_approx("d2", share, 2000).alias("most")
+        return near.groupBy(F.col("grp").alias("of")).agg(most, F.count("*").alias("n")).checkpoint()
+
     middle = rows.groupBy(F.col("grp").alias("of")).agg(*(F.percentile_approx(x, 0.5, 2000).alias(f"c_{x}") for x in AXES))
-    around = rows.join(middle, F.col("grp") == F.col("of"))
+    around = rows.join(small(middle.checkpoint()), F.col("grp") == F.col("of"))
     from_middle = sum(((F.col(x) - F.col(f"c_{x}")) / FLOORS[x]) ** 2 for x in AXES)
     ends = []
-    for start in (around.withColumn("d2", from_middle).select(*rows.columns, "d2"), with_distance(rows, estimate(rows))):
+    for start in (around.withColumn("d2", from_middle).select(*rows.columns, "d2"), with_distance(rows, estimate(rows).checkpoint())):
         near = start
         for _ in range(STEPS):
-            kept = near.join(limit(near, SUBSET), F.col("grp") == F.col("of")).filter("d2 <= most")
+            kept = near.join(small(limit(near, SUBSET)), F.col("grp") == F.col("of")).filter("d2 <= most")
             model = estimate(kept).checkpoint()
             near = with_distance(rows, model)
         ends.append(model)
     both = ends[0].unionByName(ends[1])
     best = both.groupBy("of").agg(F.min_by(F.struct(*both.columns), "spread").alias("best")).select("best.*").checkpoint()
     # The subset spreads less than all rows; its median distance says how much.
-    scale = limit(with_distance(rows, best), 0.5).select(F.col("of").alias("scaled"), F.greatest(F.col("most") / MEDIAN, F.lit(0.3)).alias("scale"))
-    return best.join(scale, F.col("of") == F.col("scaled")).drop("scaled").checkpoint()
+    scale = F.greatest(F.col("most") / MEDIAN, F.lit(0.3))
+    scaled = [(F.col(f"s{i}{j}") * scale).alias(f"s{i}{j}") for i, j in PAIRS]
+    return best.join(limit(with_distance(rows, best), 0.5), "of").select("of", "n", *(f"m_{x}" for x in AXES), *scaled)
+
+
+def blended_model(sound: DataFrame) -> DataFrame:
+    """The estimate of every language and source in (grp, wide, measures), blended with that of its language."""
+    members = sound.select(F.explode(F.array("grp", "wide")).alias("grp"), *AXES).checkpoint()
+    found = robust_model(members).checkpoint()
+    parts = sound.select("grp", "wide").distinct()
+    own = parts.join(found, F.col("grp") == F.col("of"))
+    language = found.select(F.col("of").alias("wide"), *(F.col(c).alias(f"w_{c}") for c in found.columns[1:]))
+    share = 1 / (1 + F.pow(EVEN_SIZE / F.col("n"), F.lit(2)))
+    of_language = F.col("w_n") / (F.col("w_n") + FIXED_WEIGHT)
+    apart = [F.col(f"m_{x}") - F.col(f"w_m_{x}") for x in AXES]
+    spread = []
+    for i, j in PAIRS:
+        fixed = WIDE[AXES[i]] ** 2 if i == j else 0.0
+        general = of_language * F.col(f"w_s{i}{j}") + (1 - of_language) * fixed
+        # The last part is how far the two centres lie apart, as in any mixture.
+        both = share * F.col(f"s{i}{j}") + (1 - share) * general + share * (1 - share) * apart[i] * apart[j]
+        spread.append(both.alias(f"s{i}{j}"))
+    centre = [(F.col(f"w_m_{x}") + share * apart[k]).alias(f"m_{x}") for k, x in enumerate(AXES)]
+    return factored(own.join(language, "wide").select("of", *centre, *spread)).checkpoint()
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, counts, base_failed, distance, kept) for every row of (doc_id, text, lang, source)."""
+    """(doc_id, lang, source, text_key, counts, base_failed, distance, kept) for every row of (doc_id, text, lang, source)."""
     shared_dir(docs.sparkSession)
     own = docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("text_key"))
-    rows = with_vectors(measure_texts(own)).checkpoint()
-    rows = with_groups(rows)
-    sound = rows.filter(~F.col("base_failed") & F.col("grp").isNotNull())
-    model = robust_model(sound.select("grp", *AXES).checkpoint())
-    scale = model.select(F.col("of").alias("scaled"), "scale")
-    judged = with_distance(rows, model.drop("scale")).join(scale, F.col("grp") == F.col("scaled"), "left")
-    distance = F.col("d2") / F.col("scale")
-    return judged.withColumn("distance", distance).withColumn(
-        "kept", ~F.col("base_failed") & F.coalesce(distance <= CUTOFF, F.lit(True))
-    )
+    rows = with_groups(with_vectors(measure_texts(own)).checkpoint())
+    judged = with_distance(rows, blended_model(rows.filter(~F.col("base_failed")))).withColumnRenamed("d2", "distance")
+    # Groups without any sound document have no estimate, and nothing to judge.
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(False)))
 
 
 def drop_outliers(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that the rules reject."""
-    rejected = judge_documents(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key"))
-    match = F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_key"))
-    return docs.join(rejected.checkpoint(), match, "left_anti")
+    key = ["doc_id", "lang", "source", "text_key"]
+    rejected = judge_documents(docs).filter(~F.col("kept")).select(*(F.col(c).alias(f"bad_{c}") for c in key))
+    match = F.xxhash64("doc.text") == F.col("bad_text_key")
+    for c in key[:-1]:
+        match &= F.col("doc")[c].eqNullSafe(F.col(f"bad_{c}"))
+    # Packed, so that columns of the documents may have any names.
+    return docs.select(F.struct("*").alias("doc")).join(rejected.checkpoint(), match, "left_anti").select("doc.*")
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

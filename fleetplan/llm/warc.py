@@ -10,7 +10,9 @@ may be any store that executors share.
 Each archive is a ``.warc.gz`` file with one gzip member per record. A record
 whose payload equals that of another record, and has at least
 ``REVISIT_BYTES`` bytes, is written without its payload as a ``revisit`` of
-the record with the largest id. NULL payloads and URLs are written as empty.
+the record with the largest id. NULL payloads and URLs are written as empty,
+and NULL ids as an empty name; such records never are the one that others repeat,
+unless no equal record has an id: then all are written in full.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +33,23 @@ from fleetplan.session import shared_dir, ship_package
 REVISIT_BYTES = 1000
 READ_BYTES = 4 << 20  # most that one joined read takes in, unless one record is longer
 GAP_BYTES = 64 << 10  # ranges closer than this are read together
+TASK_BYTES = 64 << 20  # archive bytes that a task reads, when there are more than cores need
 RECORD_DATE = "2026-01-01T00:00:00Z"
 
 INDEX_SCHEMA = (
     "file string, offset long, length long, record_id long, record_type string, url string, "
     "digest string, payload_bytes long, refers_to long"
 )
-PAYLOAD_SCHEMA = "record_id long, record_type string, refers_to long, digest string, payload binary"
+PAYLOAD_SCHEMA = "record_id long, record_type string, refers_to long, digest string, payload_bytes long, payload binary"
+ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows as an Arrow batch, which keeps ids whole next to missing ones."""
+    fields = [field.split() for field in schema.split(", ")]
+    columns = zip(*rows, strict=True) if rows else [[]] * len(fields)
+    arrays = [pa.array(list(column), ARROW_TYPES[kind]) for column, (_, kind) in zip(columns, fields, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, names=[name for name, _ in fields])
 
 
 def _open(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -49,13 +62,13 @@ def _field(text: str) -> str:
 
 
 def record_bytes(
-    record_id: int, url: str, record_type: str, refers_to: int | None, digest: str, payload_bytes: int, payload: bytes
+    record_id: int | None, url: str, record_type: str, refers_to: int | None, digest: str, payload_bytes: int, payload: bytes
 ) -> bytes:
     """One WARC record; a revisit gives the digest and size of the payload it leaves out."""
     head = [
         "WARC/1.1",
         f"WARC-Type: {record_type}",
-        f"WARC-Record-ID: <urn:record:{record_id}>",
+        f"WARC-Record-ID: <urn:record:{'' if record_id is None else record_id}>",
         f"WARC-Target-URI: {_field(url)}",
         f"WARC-Date: {RECORD_DATE}",
         f"WARC-Payload-Digest: sha1:{digest}",
@@ -78,7 +91,8 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _id(urn: str | None) -> int | None:
-    return int(urn.rsplit(":", 1)[1].rstrip(">")) if urn else None
+    digits = urn.rsplit(":", 1)[1].rstrip(">") if urn else ""
+    return int(digits) if digits else None
 
 
 def with_record_types(records: DataFrame) -> DataFrame:
@@ -101,7 +115,7 @@ def with_record_types(records: DataFrame) -> DataFrame:
     # Written out, so that both join inputs come straight from a shuffle and
     # a digest that many pages share can be split over several tasks.
     kept = kept.checkpoint()
-    again = F.col("keeper").isNotNull() & (F.col("keeper") != F.col("record_id"))
+    again = F.col("keeper").isNotNull() & ~F.col("keeper").eqNullSafe(F.col("record_id"))
     return hashed.join(kept, "digest", "left").select(
         "record_id",
         "url",
@@ -122,27 +136,26 @@ def write_archives(spark: SparkSession, records: DataFrame, folder: str) -> list
     """
     ship_package(spark)
 
-    def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
         name = f"{uuid.uuid4().hex}.warc.gz"
         out = None
         for batch in batches:
-            for row in batch.itertuples(index=False):
+            for k in range(batch.num_rows):  # one payload at a time as a Python object
+                row = {name: column[k].as_py() for name, column in zip(batch.schema.names, batch.columns, strict=True)}
                 if out is None:
                     store.create_dir(root, recursive=True)
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
-                again = row.record_type == "revisit"
-                record = record_bytes(
-                    row.record_id, row.url, row.record_type, int(row.refers_to) if again else None,
-                    row.digest, row.payload_bytes, b"" if again else bytes(row.payload),
-                )
+                if row["record_type"] == "revisit":
+                    row["payload"] = b""
+                record = record_bytes(**row)
                 member = zlib.compressobj(3, zlib.DEFLATED, 31)
                 out.write(member.compress(record) + member.flush())
         if out is not None:
             out.close()
-            yield pd.DataFrame({"file": [f"{folder}/{name}"]})
+            yield _batch([(f"{folder}/{name}",)], "file string")
 
-    written = with_record_types(records).mapInPandas(write, "file string")
+    written = with_record_types(records).mapInArrow(write, "file string")
     return [row.file for row in written.collect()]
 
 
@@ -167,9 +180,9 @@ def index_archives(spark: SparkSession, files: list[str]) -> DataFrame:
     """One row per record: where it lies, what it is, and its URL and digest."""
     ship_package(spark)
 
-    def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri in batch["file"]:
+            for uri in batch["file"].to_pylist():
                 store, path = _open(uri)
                 rows = []
                 with store.open_input_stream(path, compression=None) as stream:
@@ -181,17 +194,12 @@ def index_archives(spark: SparkSession, files: list[str]) -> DataFrame:
                             _id(f.get("warc-refers-to")),
                         ))
                         if len(rows) >= 10_000:
-                            yield _index_frame(rows)
+                            yield _batch(rows, INDEX_SCHEMA)
                             rows = []
-                yield _index_frame(rows)
+                yield _batch(rows, INDEX_SCHEMA)
 
     names = spark.createDataFrame([(f,) for f in files], "file string")
-    return names.repartition(max(1, len(files)), "file").mapInPandas(scan, INDEX_SCHEMA)
-
-
-def _index_frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX_SCHEMA.split(", ")])
-    return frame.astype({"refers_to": "Int64"})
+    return names.repartition(max(1, len(files)), "file").mapInArrow(scan, INDEX_SCHEMA)
 
 
 def joined_ranges(ranges: list[tuple[int, int]]) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
@@ -211,17 +219,18 @@ def read_records(spark: SparkSession, index: DataFrame) -> DataFrame:
     """The records that ``index`` (or any selection of its rows) points to.
 
     Index rows are dealt out by ranges of (file, offset), so each task reads
-    neighbouring records of few files, in order.
+    neighbouring records of few files, in order. The number of tasks follows
+    the bytes to read, not the much smaller index. Revisits come without
+    payload; ``payload_bytes`` is the size of the one that they repeat.
     """
     ship_package(spark)
 
-    def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for uri, group in batch.groupby("file", sort=False):
+            for uri, group in groupby(zip(*batch.to_pydict().values(), strict=True), key=lambda row: row[0]):
                 store, path = _open(uri)
                 with store.open_input_file(path) as source:
-                    spans = list(zip(group["offset"], group["length"], strict=True))
-                    for start, end, inside in joined_ranges(spans):
+                    for start, end, inside in joined_ranges([row[1:] for row in group]):
                         block = source.read_at(end - start, start)
                         rows = []
                         for offset, length in inside:
@@ -229,12 +238,16 @@ def read_records(spark: SparkSession, index: DataFrame) -> DataFrame:
                             digest = f["warc-payload-digest"].removeprefix("sha1:")
                             if f["warc-type"] == "response" and hashlib.sha1(payload).hexdigest() != digest:
                                 raise ValueError(f"damaged record at {uri}:{offset}")
-                            rows.append((_id(f["warc-record-id"]), f["warc-type"], _id(f.get("warc-refers-to")), digest, payload))
-                        frame = pd.DataFrame(rows, columns=["record_id", "record_type", "refers_to", "digest", "payload"])
-                        yield frame.astype({"refers_to": "Int64"})
+                            size = len(payload) if f["warc-type"] == "response" else int(f["warc-payload-length"])
+                            refers_to = _id(f.get("warc-refers-to"))
+                            rows.append((_id(f["warc-record-id"]), f["warc-type"], refers_to, digest, size, payload))
+                        yield _batch(rows, PAYLOAD_SCHEMA)
 
     spans = index.select("file", "offset", "length")
-    return spans.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInPandas(read, PAYLOAD_SCHEMA)
+    stored = spans.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-stored // TASK_BYTES))
+    dealt = spans.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+    return dealt.mapInArrow(read, PAYLOAD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,13 +265,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     index_path = f"{root}/index"
     index_archives(spark, write_archives(spark, pages, f"{root}/warc")).write.parquet(index_path)
     index = spark.read.schema(INDEX_SCHEMA).parquet(index_path)
-    read = read_records(spark, index).select(
-        "record_id", "record_type", "refers_to", "digest", F.octet_length("payload").cast("long").alias("stored_bytes")
-    )
-    sizes = index.filter("record_type = 'revisit'").select("record_id", "payload_bytes")
-    return read.join(sizes, "record_id", "left").select(
+    return read_records(spark, index).select(
         F.col("record_id").alias("page_id"),
-        F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"),
+        "payload_bytes",
         F.col("digest").alias("payload_digest"),
         "record_type",
         "refers_to",

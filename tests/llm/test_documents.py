@@ -87,8 +87,11 @@ def test_rule_counts_match_plain_python(docs):
         again = {i for k in range(len(words) - 7) if windows[tuple(words[k : k + 8])] > 1 for i in range(k, k + 8)}
         got = found[row.doc_id, len(words)]
         assert (got.word_chars, got.n_repeat_words) == (sum(map(len, words)), len(again))
+        lines = [line for line in (row.text or "").split("\n") if WORD.search(line)]
+        assert got.n_symbols == sum(c in "#*$%&|<>" for c in row.text or "")
+        assert got.n_dup_lines == len(lines) - len(set(lines))
         assert got.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words))
-        assert got.kept == (not got.base_failed)  # too few documents for an estimate
+        assert got.kept == (not got.base_failed)  # among so few documents only extremes are far away
 
 
 def test_far_vectors_are_rejected(spark):
@@ -99,6 +102,49 @@ def test_far_vectors_are_rejected(spark):
     assert {r.doc_id for r in found.collect() if not r.kept} == set(range(0, 400, 10))
 
 
+@pytest.mark.parametrize("size", [10, 199, 201])
+def test_small_sources_are_judged_like_large_ones(spark, size):
+    # Texts made up for the test: one in ten of each source is full of symbols.
+    rng = np.random.default_rng(2)
+    text = lambda mark: " ".join(rng.choice(BASE) + mark + "abc"[: rng.integers(0, 4)] for _ in range(80))
+    made = [(i, text("###$$$" if i % 10 == 0 else ""), "en", "large" if i < 400 else None) for i in range(400 + size)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in outliers.judge_documents(table).collect() if not r.kept} == set(range(0, 400 + size, 10))
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["rate", "times", "of_source", "place", "rows", "words", "first_id", "first_key", "bad_doc_id", "bad_text_key", "doc"]
+    texts = [(1, " ".join(BASE)), (2, " ".join(BASE)), (3, " ".join(BASE[::-1])), (4, "too short")]
+    made = [(i, t, "en", "a", *(f"{n}{i}" for n in names)) for i, t in texts]
+    table = spark.createDataFrame(made, ["doc_id", "text", "lang", "source", *names])
+    ids = {outliers.drop_outliers: {1, 2, 3}, neardups.drop_near_duplicates: {1, 3, 4}}
+    for stage, kept in ids.items():
+        found = stage(table)
+        assert found.columns == table.columns
+        assert sorted(map(tuple, found.collect())) == [row for row in made if row[0] in kept]
+    mixed = mixing.mix_sources(table, epochs=20.0)
+    assert {tuple(r)[:-1] for r in mixed.collect()} == set(made) and mixed.columns == [*table.columns, "copy"]
+
+
+def test_a_source_that_rejects_a_text_leaves_its_copy_elsewhere(spark):
+    # Texts made up for the test: symbols are usual in one source only.
+    rng = np.random.default_rng(4)
+    text = lambda mark: " ".join(rng.choice(BASE) + mark for _ in range(60))
+    rows = [(i, text("###$$$" if i % 2 else ""), "en", "code" if i % 2 else "prose") for i in range(1200)]
+    rows += [(1, rows[1][1], "en", "prose")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {(r.doc_id, r.source) for r in outliers.drop_outliers(table).collect()}
+    assert kept == {(r[0], r[3]) for r in rows[:-1]}
+
+
+def test_given_weights_set_the_shares(spark):
+    table = spark.range(30_000).selectExpr("id AS doc_id", "'t' AS text", "if(id % 10 = 0, NULL, if(id % 10 = 1, 'b', 'c')) AS source")
+    weights = spark.createDataFrame([(None, 3.0), ("b", 1.0)], "source string, weight double")
+    counts = {r.source: r["count"] for r in mixing.mix_sources(table, weights, epochs=2.0).groupBy("source").count().collect()}
+    assert set(counts) == {None, "b"}  # sources without a weight are left out
+    assert abs(counts[None] / 9_000 - 1) < 0.05 and abs(counts["b"] / 3_000 - 1) < 0.08
+
+
 def test_piece_ids_equal_the_library(spark, docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=model)

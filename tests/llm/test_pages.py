@@ -48,6 +48,34 @@ def test_main_text_reads_wrappers_with_misleading_names():
         assert main_text(page) == f"The title\n{text.strip()}\n{text.strip()}"
 
 
+def test_main_text_leaves_the_header_of_the_site():
+    text = "Running text of the article. " * 9
+    site = "<header><h1>Site name</h1><p>Its tagline, on every page.</p></header>"
+    body = f"<p>{text}</p><p>{text}</p>"
+    for page, title in (
+        (f"{site}<div>{body}</div>", ""),
+        (f"<div id=page>{site}<div><h2>The title</h2>{body}</div></div>", "The title\n"),
+        (f"{site}<div><header><h1>The title</h1></header>{body}</div>", "The title\n"),
+        (f"{site}<article><header><h1>The title</h1></header><div>{body}</div></article>", "The title\n"),
+    ):
+        assert main_text(page) == f"{title}{text.strip()}\n{text.strip()}"
+
+
+def test_archives_keep_large_and_missing_ids(spark, tmp_path):
+    page, big = "<p>" + "text " * 400, (1 << 60) + 1
+    pages = [(big, "u", page), (big - 2, "v", page), (None, None, page), (None, "w", "short"), (5, "x", None), (5, "x", None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = archived_pages(spark, str(tmp_path)).collect()
+    got = sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found), key=str)
+    n = len(page)
+    assert got == sorted([
+        (big, n, "response", None), (big - 2, n, "revisit", big), (None, n, "revisit", big), (None, 5, "response", None),
+        (5, 0, "response", None), (5, 0, "response", None),
+    ], key=str)
+    digests = {r.payload_digest for r in found}
+    assert digests == {hashlib.sha1(t.encode()).hexdigest() for t in (page, "short", "")}
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     long = b"<p>" + b"x\r\n\r\nWARC/1.1 " * 200
     pages = [(1, "u", long), (2, "u\r\nv", long), (3, "", b"short"), (4, "w", b"short"), (5, "", b""), (6, "z", bytes(range(256)) * 9)]
