@@ -123,11 +123,6 @@ def with_groups(rows: DataFrame) -> DataFrame:
     return rows.withColumn("grp", name("lang", "source")).withColumn("wide", name("lang"))
 
 
-def small(table: DataFrame) -> DataFrame:
-    """A written table of groups, sent to every task if its size allows, so that large groups stay spread out."""
-    return F.broadcast(table) if table.count() <= MOST_SENT else table
-
-
 def factored(groups: DataFrame) -> DataFrame:
     """Adds the Cholesky factor l of the covariance s, and ``spread``, half its log-determinant."""
     for i, j in PAIRS:
@@ -146,9 +141,9 @@ def estimate(rows: DataFrame) -> DataFrame:
     return factored(rows.groupBy(F.col("grp").alias("of")).agg(*sums))
 
 
-def with_distance(rows: DataFrame, model: DataFrame) -> DataFrame:
+def with_distance(rows: DataFrame, model: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Adds ``d2``, the squared Mahalanobis distance to the group's centre."""
-    near = rows.join(small(model), F.col("grp") == F.col("of"), "left")
+    near = rows.join(sent(model), F.col("grp") == F.col("of"), "left")
     total = F.lit(0.0)
     for i, x in enumerate(AXES):
         part = F.col(x) - F.col(f"m_{x}")
@@ -159,36 +154,36 @@ def with_distance(rows: DataFrame, model: DataFrame) -> DataFrame:
     return near.withColumn("d2", total).select(*rows.columns, "d2")
 
 
-def robust_model(rows: DataFrame) -> DataFrame:
+def robust_model(rows: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Minimum-covariance-determinant estimate of every group: size n, centre m and covariance s."""
 
     def limit(near: DataFrame, share: float) -> DataFrame:
         most = F.percentile_approx("d2", share, 2000).alias("most")
-        return near.groupBy(F.col("grp").alias("of")).agg(most, F.count("*").alias("n")).checkpoint()
+        return near.groupBy(F.col("grp").alias("of")).agg(most, F.count("*").alias("n"))
 
     middle = rows.groupBy(F.col("grp").alias("of")).agg(*(F.percentile_approx(x, 0.5, 2000).alias(f"c_{x}") for x in AXES))
-    around = rows.join(small(middle.checkpoint()), F.col("grp") == F.col("of"))
+    around = rows.join(sent(middle), F.col("grp") == F.col("of"))
     from_middle = sum(((F.col(x) - F.col(f"c_{x}")) / FLOORS[x]) ** 2 for x in AXES)
     ends = []
-    for start in (around.withColumn("d2", from_middle).select(*rows.columns, "d2"), with_distance(rows, estimate(rows).checkpoint())):
+    for start in (around.withColumn("d2", from_middle).select(*rows.columns, "d2"), with_distance(rows, estimate(rows), sent)):
         near = start
         for _ in range(STEPS):
-            kept = near.join(small(limit(near, SUBSET)), F.col("grp") == F.col("of")).filter("d2 <= most")
+            kept = near.join(sent(limit(near, SUBSET)), F.col("grp") == F.col("of")).filter("d2 <= most")
             model = estimate(kept).checkpoint()
-            near = with_distance(rows, model)
+            near = with_distance(rows, model, sent)
         ends.append(model)
     both = ends[0].unionByName(ends[1])
     best = both.groupBy("of").agg(F.min_by(F.struct(*both.columns), "spread").alias("best")).select("best.*").checkpoint()
     # The subset spreads less than all rows; its median distance says how much.
     scale = F.greatest(F.col("most") / MEDIAN, F.lit(0.3))
     scaled = [(F.col(f"s{i}{j}") * scale).alias(f"s{i}{j}") for i, j in PAIRS]
-    return best.join(limit(with_distance(rows, best), 0.5), "of").select("of", "n", *(f"m_{x}" for x in AXES), *scaled)
+    return best.join(limit(with_distance(rows, best, sent), 0.5), "of").select("of", "n", *(f"m_{x}" for x in AXES), *scaled)
 
 
-def blended_model(sound: DataFrame) -> DataFrame:
+def blended_model(sound: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The estimate of every language and source in (grp, wide, measures), blended with that of its language."""
     members = sound.select(F.explode(F.array("grp", "wide")).alias("grp"), *AXES).checkpoint()
-    found = robust_model(members).checkpoint()
+    found = robust_model(members, sent).checkpoint()
     parts = sound.select("grp", "wide").distinct()
     own = parts.join(found, F.col("grp") == F.col("of"))
     language = found.select(F.col("of").alias("wide"), *(F.col(c).alias(f"w_{c}") for c in found.columns[1:]))
@@ -211,7 +206,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     own = docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("text_key"))
     rows = with_groups(with_vectors(measure_texts(own)).checkpoint())
-    judged = with_distance(rows, blended_model(rows.filter(~F.col("base_failed")))).withColumnRenamed("d2", "distance")
+    # Sent to every task if there are few enough, estimates leave large groups spread over all tasks.
+    few = rows.select("grp", "wide").distinct().count() <= MOST_SENT
+    sent = F.broadcast if few else lambda table: table
+    judged = with_distance(rows, blended_model(rows.filter(~F.col("base_failed")), sent), sent).withColumnRenamed("d2", "distance")
     # Groups without any sound document have no estimate, and nothing to judge.
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(False)))
 
