@@ -21,7 +21,7 @@ from fleetplan.operators import binpack
 from fleetplan.plans import audit, classify as classify_plan, reconcile, reports, run
 from fleetplan.session import job_dir
 from fleetplan.sources import landing, sink, upsert
-from fleetplan.streaming import landing as stream
+from fleetplan.streaming import landing as stream, live_plan
 from fleetplan.sources.tables import LANDING_COLUMNS, SCHEMAS, Tables, input_version
 
 KEY = ["source_file", "source_row"]
@@ -516,6 +516,21 @@ def survey_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.read_sink(spark, out, stream.SURVEY_STREAM_SCHEMA)
 
 
+def live_capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consolidation report, brought up to date with the sheet files that landed since the last call.
+
+    New rules or another catalog start a new plan.
+    """
+    t = Tables(spark, data_dir)
+    sheets = {}
+    for name in live_plan.HOST_COLUMNS:
+        folder, glob = _stream_folder(spark, data_dir, name)
+        sheets[name] = stream.read_sheet_stream(spark, folder, name, glob)
+    root = job_dir(spark, "live_plan", data_dir, input_version(spark, data_dir, "placement_rules", "target_catalog"))
+    live_plan.run_live_plan(sheets, root, load_rules(t.placement_rules), load_catalog(t.target_catalog))
+    return live_plan.read_plan(spark, root)
+
+
 # ---------------------------------------------------------------- expected-result SQL
 #
 # DuckDB SQL over the same tables (registered as views under their names)
@@ -957,6 +972,7 @@ SELECT server_name, server_name_kind, environment, server_model, num_cores, ram_
 FROM asset_registry
 QUALIFY row_number() OVER (PARTITION BY source_file, source_row ORDER BY loaded_at DESC) = 1"""
 CAPACITY_PLANNING_RUN_SQL = CONSOLIDATION_REPORT_SQL
+LIVE_CAPACITY_PLAN_SQL = CONSOLIDATION_REPORT_SQL
 CONSOLIDATION_HEADROOM_SQL = _with(SERVERS_CTES, """,
 per_tier AS (
   SELECT a.data_center, a.app_tier, a.target, count(*) AS n, sum(coalesce(a.present_state_cores, 0)) AS cores,

@@ -96,6 +96,13 @@ class Tables:
         self.data_dir = data_dir
         self._read: dict[str, DataFrame] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, sheets: dict[str, DataFrame]) -> Tables:
+        """Tables whose rows are given instead of read from a folder."""
+        tables = cls(spark, "")
+        tables._read.update(sheets)
+        return tables
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
