@@ -40,7 +40,8 @@ from fleetplan.session import shared_dir, ship_package
 SHINGLE = 5
 LEAST = 80  # percent
 FREQUENT = 1 << 17  # frequent shingles that go last, the most frequent ones first
-SEEN_OFTEN = 2  # times in one batch of texts that make a shingle a candidate for that
+PIECE_BYTES = 48 << 20  # of packed sets that are looked through together for repeated shingles
+TEXT_CHARS = 500_000  # of text that are cut into shingles together
 BLOCK = 4096
 BITMAP = 2048
 FAN = 8  # children of a tree node
@@ -90,7 +91,7 @@ def write_sets(docs: DataFrame, path: str) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for first, texts in chunks(batch["text"].tolist()):
+            for first, texts in chunks(batch["text"].tolist(), TEXT_CHARS):
                 sets = shingle_sets(texts)
                 nodes = [int(mix(mix(s) + np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)) for s in sets]
                 mine = batch.iloc[first : first + len(texts)].reset_index(drop=True)
@@ -105,15 +106,33 @@ def write_sets(docs: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
+def repeated_shingles(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles in two or more of these sets, sorted, and in how many; holds one sorted copy of all, no more."""
+    codes = np.empty(sum(map(len, packed)) // 6, np.uint64)
+    at = 0
+    for data in packed:
+        codes[at : at + len(data) // 6] = unpack(data)
+        at += len(data) // 6
+    codes.sort()
+    same = codes[1:] == codes[:-1]
+    first = np.flatnonzero(same & ~np.append(False, same[:-1]))
+    last = np.flatnonzero(same & ~np.append(same[1:], False))
+    return codes[first], last - first + 2
+
+
 def frequent_shingles(sets: DataFrame) -> np.ndarray:
-    """Shingles that occur often all over the corpus, rarest first; at most ``FREQUENT``."""
+    """Shingles that occur often all over the corpus, rarest first; at most ``FREQUENT``.
+
+    Only those that repeat within a piece of some thousand texts are counted.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = batch.drop_duplicates("node")["codes"]
-            code, n = np.unique(np.concatenate([unpack(c) for c in found] or [np.zeros(0, np.uint64)]), return_counts=True)
-            often = n >= SEEN_OFTEN
-            yield pd.DataFrame({"code": code[often].view(np.int64), "n": n[often]})
+            piece = found.str.len().cumsum() // PIECE_BYTES
+            for _, part in found.groupby(piece):
+                code, n = repeated_shingles(part.tolist())
+                yield pd.DataFrame({"code": code.view(np.int64), "n": n})
 
     counts = sets.select("node", "codes").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "code").limit(FREQUENT).toPandas()
@@ -338,7 +357,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     sets = write_sets(docs, f"{shared_dir(spark)}/shingles-{uuid.uuid4().hex}")
     by_code = Window.partitionBy("code")
-    prefix = prefix_rows(sets, frequent_shingles(sets))
+    # Copies in several tasks bring the same row more than once; the shuffle for this serves the windows, too.
+    prefix = prefix_rows(sets, frequent_shingles(sets)).repartition("code").distinct()
     leader = F.min(F.struct("node", "n")).over(by_code)
     shared = prefix.withColumn("leader", leader).withColumn("last", F.max("node").over(by_code))
     shared = shared.filter("leader.node != last").drop("last").checkpoint()

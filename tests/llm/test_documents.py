@@ -45,6 +45,15 @@ def shingles(text):
     return {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, 1))} if words else set()
 
 
+def test_repeated_shingles_match_counts():
+    rng = np.random.default_rng(3)
+    for sets, most in ((0, 9), (1, 9), (5, 9), (40, 300)):
+        codes = [np.unique(rng.integers(0, most, rng.integers(0, 60)).astype(np.uint64)) for _ in range(sets)]
+        want, n = np.unique(np.concatenate([*codes, np.zeros(0, np.uint64)]), return_counts=True)
+        code, times = neardups.repeated_shingles([neardups.pack(c) for c in codes])
+        assert code.tolist() == want[n > 1].tolist() and times.tolist() == n[n > 1].tolist()
+
+
 def test_near_duplicates_match_all_pairs(docs):
     sets = [(r.doc_id, shingles(r.text)) for r in docs.collect()]
     name = list(range(len(sets)))
