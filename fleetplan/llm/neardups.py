@@ -96,14 +96,15 @@ def write_sets(docs: DataFrame, path: str) -> DataFrame:
                 nodes = [int(mix(mix(s) + np.uint64(len(s))).sum(dtype=np.uint64).view(np.int64)) for s in sets]
                 mine = batch.iloc[first : first + len(texts)].reset_index(drop=True)
                 yield pd.DataFrame({
-                    "doc_id": mine["doc_id"].astype("Int64"), "text_key": mine["text_key"],
+                    "doc_id": mine["doc_id"], "text_key": mine["text_key"],
                     "node": nodes, "n": [len(s) for s in sets], "codes": [pack(s) for s in sets],
                 })
 
-    schema = "doc_id long, text_key long, node long, n long, codes binary"
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    # Ids travel as text: pandas would round large ones next to a NULL.
+    schema = "doc_id string, text_key long, node long, n long, codes binary"
+    keyed = docs.select(F.col("doc_id").cast("string"), "text", F.xxhash64("text").alias("text_key"))
     keyed.mapInPandas(encode, schema).write.parquet(path, compression="none")
-    return docs.sparkSession.read.schema(schema).parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def repeated_shingles(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -182,7 +182,9 @@ def score_documents(docs: DataFrame, model: AttentionModel) -> DataFrame:
                 ids = batch["doc_id"].iloc[first : first + len(texts)].reset_index(drop=True)
                 yield pd.DataFrame({"doc_id": ids, "score": model.score(*passage_features(texts))})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    # Ids travel as text: pandas would round large ones next to a NULL.
+    scored = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(score, "doc_id string, score double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

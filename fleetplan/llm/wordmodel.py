@@ -331,12 +331,13 @@ def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
                     "times": np.diff(np.append(new, len(rare))), "n_tokens": 0, "n_known": 0, "logs": 0.0, "classes": 0.0,
                 })
 
-    schema = "row long, doc_id long, word long, times int, n_tokens long, n_known long, logs double, classes double"
-    parts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(score, schema)
+    # Ids travel as text: pandas would round large ones next to a NULL.
+    schema = "row long, doc_id string, word long, times int, n_tokens long, n_known long, logs double, classes double"
+    parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), "text").mapInPandas(score, schema)
     met = parts.join(model.rare, (F.col("word") == F.col("key")) & (F.col("times") > 0), "left")
     found = lambda is_word, value: F.when(F.col("is_word") == is_word, F.col("times") * value).otherwise(0)
     sums = met.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
+        F.max("doc_id").cast("long").alias("doc_id"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + found(True, F.lit(1))).alias("n_known"),
         F.sum(F.col("logs") + found(True, F.col("value"))).alias("logs"),

@@ -67,6 +67,15 @@ def test_near_duplicates_match_all_pairs(docs):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_large_ids_stay_exact_next_to_missing_ones(spark):
+    ids = {(1 << 60) + 1, (1 << 60) + 3, None}
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").coalesce(1)
+    model = wordmodel.train(docs)
+    quality = passages.AttentionModel(passages.FEATURES)
+    for found in (neardups.near_duplicates(docs), wordmodel.score_texts(docs, model), passages.score_documents(docs, quality)):
+        assert {r.doc_id for r in found.collect()} == ids
+
+
 def test_one_row_of_each_group_stays(docs):
     kept = neardups.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
