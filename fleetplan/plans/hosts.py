@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetplan.functions.text import host_key, sentence_case
 from fleetplan.operators.classify import CatalogEntry, Rule, apply_rules
+from fleetplan.operators.joins import never_broadcast
 from fleetplan.plans import reconcile
 from fleetplan.plans.reports import machines_needed
 from fleetplan.sources import landing
@@ -121,7 +122,7 @@ def application_hosts(registry_kept: DataFrame, prod_kept: DataFrame) -> DataFra
 def application_footprint(pairs: DataFrame, hosts: DataFrame) -> DataFrame:
     """Per application: its hosts, how many are surveyed, their size and data centers; each host counts once."""
     total = lambda c: F.sum(F.coalesce(F.col(c), F.lit(0.0))).alias(c)
-    return pairs.join(hosts, "host_key").groupBy("application").agg(
+    return pairs.join(never_broadcast(hosts), "host_key").groupBy("application").agg(
         F.count(F.lit(1)).alias("hosts"), F.count(F.when(surveyed(), 1)).alias("surveyed_hosts"), total("cores"), total("ram_gb"),
         F.sort_array(F.collect_set(host_key("data_center"))).alias("data_centers"),
     )

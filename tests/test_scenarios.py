@@ -165,3 +165,11 @@ def test_release_plan_with_nameless_and_shared_guests(spark, small_dir):
         ("h1", True, 1, 1, True, 64.0, None), ("h2", True, 3, 1, False, 64.0, None),
         ("h3", True, 0, 0, True, 64.0, None), ("h4", False, 1, 0, False, None, None),
     ])
+
+
+def joins_on_the_driver(found):
+    return found._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin")
+
+
+def test_footprint_gathers_no_table_on_the_driver(spark, small_dir):
+    assert joins_on_the_driver(estate_jobs.application_footprint(spark, small_dir)) == 0
