@@ -132,15 +132,20 @@ def application_overlaps(pairs: DataFrame, hosts: DataFrame) -> DataFrame:
     """Pairs of applications on the same surveyed hosts, with the hosts and cores that they share.
 
     The work follows the number of applications per host, squared, which the result needs as well.
+    An application also pairs with itself at first, which counts its hosts.
     """
-    moving = pairs.join(hosts.filter(surveyed()).select("host_key", F.coalesce("cores", F.lit(0.0)).alias("cores")), "host_key")
-    sizes = moving.groupBy("application").agg(F.count(F.lit(1)).alias("hosts"))
-    a, b = moving.withColumnRenamed("application", "application_a"), moving.select("host_key", F.col("application").alias("application_b"))
-    shared = a.join(b, "host_key").filter("application_a < application_b").groupBy("application_a", "application_b").agg(
+    surveyed_hosts = hosts.filter(surveyed()).select("host_key", F.coalesce("cores", F.lit(0.0)).alias("cores"))
+    per_host = pairs.join(never_broadcast(surveyed_hosts), "host_key").groupBy("host_key", "cores").agg(
+        F.sort_array(F.collect_list("application")).alias("applications")
+    )
+    a = per_host.select("cores", "applications", F.posexplode("applications").alias("place", "application_a"))
+    from_a_on = F.slice("applications", F.col("place") + 1, F.size("applications"))
+    shared = a.select("application_a", F.explode(from_a_on).alias("application_b"), "cores").groupBy("application_a", "application_b").agg(
         F.count(F.lit(1)).alias("shared_hosts"), F.sum("cores").alias("shared_cores")
     )
-    of = lambda x: sizes.select(F.col("application").alias(f"application_{x}"), F.col("hosts").alias(f"hosts_{x}"))
-    return shared.join(of("a"), "application_a").join(of("b"), "application_b").select(
+    own = F.max(F.when(F.col("application_a") == F.col("application_b"), F.col("shared_hosts")))
+    counted = shared.withColumns({f"hosts_{x}": own.over(Window.partitionBy(f"application_{x}")) for x in "ab"})
+    return counted.filter("application_a < application_b").select(
         "application_a", "application_b", "shared_hosts", "hosts_a", "hosts_b", "shared_cores"
     )
 

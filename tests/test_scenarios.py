@@ -173,3 +173,19 @@ def joins_on_the_driver(found):
 
 def test_footprint_gathers_no_table_on_the_driver(spark, small_dir):
     assert joins_on_the_driver(estate_jobs.application_footprint(spark, small_dir)) == 0
+
+
+def test_overlaps_gather_no_table_on_the_driver_and_read_hosts_once(spark, small_dir):
+    found = estate_jobs.application_overlaps(spark, small_dir)
+    assert joins_on_the_driver(found) == 0
+    assert found._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 1
+
+
+def test_applications_that_share_surveyed_hosts(spark):
+    pairs = [("x", "h1"), ("y", "h1"), ("z", "h1"), ("x", "h2"), ("y", "h2"), ("z", "h3"), ("x", "h4"), ("y", "h4")]
+    known = [("h1", ["survey"], 2.0), ("h2", ["registry", "survey"], None), ("h3", ["survey"], 5.0), ("h4", ["registry"], 8.0)]
+    found = hosts.application_overlaps(
+        spark.createDataFrame(pairs, "application string, host_key string"),
+        spark.createDataFrame(known, "host_key string, sources array<string>, cores double"),
+    )
+    assert sorted(map(tuple, found.collect())) == [("x", "y", 2, 2, 2, 2.0), ("x", "z", 1, 2, 2, 2.0), ("y", "z", 1, 2, 2, 2.0)]
