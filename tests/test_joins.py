@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from fleetplan.operators.dedupe import collapse_replays, rows_with_single_key, with_key_counts
+from fleetplan.operators.dedupe import collapse_replays, rows_with_single_key, spread_by_size, with_key_counts
 from fleetplan.operators.joins import (
     anti_join_keys,
     hot_keys,
@@ -110,3 +110,16 @@ def test_small_tables_are_joined_as_they_are(spark):
 def test_rows_with_single_key(spark):
     df = spark.createDataFrame([("a", 1, None), ("b", 2, "x"), ("b", 3, "y"), (None, 4, "z")], "k string, v int, w string")
     assert [tuple(r) for r in rows_with_single_key(df, "k").collect()] == [("a", 1, None)]
+
+
+def test_parts_of_a_table_follow_its_files(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(20_000).selectExpr("'f' AS source_file", "id % 15000 AS source_row", "uuid() AS v").coalesce(1).write.parquet(path)
+    rows = spark.read.parquet(path)
+    parts = [spread_by_size(rows, ["source_row"], size).rdd.getNumPartitions() for size in (10_000, 20_000)]
+    assert parts[0] > 40 and abs(parts[0] / parts[1] - 2) < 0.1
+    small = spread_by_size(rows, ["source_row"])
+    assert small.count() == 20_000 and "REPARTITION_BY_COL" in small._jdf.queryExecution().executedPlan().toString()
+    assert collapse_replays(rows).count() == 15_000
+    made = spark.createDataFrame([(1,)], "source_row int")  # no files, no estimate
+    assert spread_by_size(made, ["source_row"]).collect() == made.collect()
