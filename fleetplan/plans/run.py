@@ -33,6 +33,8 @@ SERVERS_REPORT_COLUMNS = [
     "system_name", "data_center", "app_tier", "server_purpose", "present_state_cores",
     "present_state_ram_gb", "consolidate", "rules", "target",
 ]
+# All that the nine reports read of the assignments.
+REPORT_INPUT_COLUMNS = [*SERVERS_REPORT_COLUMNS, "survey_server_model"]
 
 
 # Sort keys of each published report; total rows sort after the body.

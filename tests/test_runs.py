@@ -145,3 +145,10 @@ def test_published_reports_export_to_csv(spark, small_dir):
     assert set(paths) == set(counts)
     for name, path in paths.items():
         assert spark.read.option("header", "true").csv(path).count() == counts[name]
+
+
+def test_reports_stage_only_the_columns_they_read(spark, small_dir, tmp_path):
+    root = str(tmp_path)
+    jobs.publish_reports(spark, small_dir, root)
+    staged = spark.read.parquet(f"{root}/staging/assignments")
+    assert set(staged.columns) - {"version"} == set(run.REPORT_INPUT_COLUMNS)
