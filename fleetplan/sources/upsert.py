@@ -15,7 +15,7 @@ current content is, per key, the row from the latest applied batch. So
 logged first, and only then does a row in a second log retire the batches
 that it holds; a stop in between leaves rows that merge to the same table.
 
-Reading merges with one shuffle on the key. The batch log holds one row per
+Reading merges with one shuffle of the rows whose key occurs more than once. The batch log holds one row per
 landed batch (metadata, not data), so joins against it are left to Spark's
 size-checked broadcast choice.
 """
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from fleetplan.operators.dedupe import split_repeated
 from fleetplan.session import shared_dir
 from fleetplan.sources.written import note_written
 
@@ -84,10 +85,11 @@ def upsert_batches(
     checksum = F.sum(F.xxhash64(*incoming.columns).cast("decimal(38,0)")).alias(CHECKSUM)
     arrived = tagged.groupBy(BATCH).agg(checksum)
     new = arrived.join(_log(spark, root).select(BATCH, CHECKSUM), [BATCH, CHECKSUM], "left_anti").checkpoint()
-    pending = tagged.join(new.select(BATCH), BATCH, "left_semi")
-    attempt = "a" + uuid.uuid4().hex
+    # The few batch ids go to the rows, which are written where they were read.
+    pending = tagged.join(F.broadcast(new.select(BATCH)), BATCH, "left_semi")
+    attempt = "b" + uuid.uuid4().hex
     path = f"{root}/data/{ATTEMPT}={attempt}"
-    pending.write.partitionBy(BATCH).parquet(path)
+    pending.write.parquet(path)
     note_written(spark, path)
     count = new.count()
     if count:
@@ -114,17 +116,19 @@ def read_merged(
 def _latest_rows(spark: SparkSession, root: str, key: Sequence[str], order_col: str = BATCH) -> DataFrame | None:
     log = applied_batches(spark, root)
     read = spark.read.option("basePath", f"{root}/data")
-    folders = {merged: [] for merged in (False, True)}
+    folders = {in_path: [] for in_path in (False, True)}
     for attempt in sorted(live_attempts(spark, root)):
-        folders[attempt.startswith("m")].append(f"{root}/data/{ATTEMPT}={attempt}")
-    # Merged copies hold the batch as a column, other folders in their path.
+        folders[attempt.startswith("a")].append(f"{root}/data/{ATTEMPT}={attempt}")
+    # Files hold the batch as a column; older folders, named a..., have it in their path.
     found = [read.parquet(*paths) for paths in folders.values() if paths]
     if not found:
         return None
     data = found[0] if len(found) == 1 else found[0].unionByName(found[1])
     rows = data.withColumn(BATCH, F.col(BATCH).cast("bigint")).join(log, [BATCH, ATTEMPT], "left_semi")
     latest = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
-    return rows.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).drop("_rank", ATTEMPT)
+    alone, repeated = split_repeated(rows, key)
+    merged = repeated.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).drop("_rank")
+    return (merged if alone is None else alone.unionByName(merged)).drop(ATTEMPT)
 
 
 def compact(spark: SparkSession, root: str, key: Sequence[str]) -> None:

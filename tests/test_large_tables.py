@@ -1,8 +1,10 @@
 """Tables of many tasks take other paths than small ones, to the same rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetplan.operators import dedupe
+from fleetplan.sources import upsert
 
 
 @pytest.fixture
@@ -24,3 +26,15 @@ def test_only_repeated_rows_are_set_apart(spark, tmp_path, as_large):
     assert sorted(r.v for r in repeated.collect()) == ["x", "x", "z", "z"]
     assert sorted(r.v for r in dedupe.collapse_replays(df).collect()) == ["v", "x", "y", "z"]
     assert dedupe.split_repeated(df, dedupe.REPLAY_KEY, most=1)[0] is None
+
+
+def test_batches_are_written_without_a_shuffle_and_older_folders_still_count(spark, tmp_path, as_large):
+    root, schema = str(tmp_path / "landed"), "k bigint, v string, loaded_at bigint"
+    old = spark.createDataFrame([(1, "old", 1), (2, "kept", 1)], schema).withColumn(upsert.BATCH, F.lit(1).cast("bigint"))
+    old.write.partitionBy(upsert.BATCH).parquet(f"{root}/data/{upsert.ATTEMPT}=a1")
+    spark.createDataFrame([(1, "a1", None)], upsert.LOG_SCHEMA).write.parquet(f"{root}/_batches")
+    incoming = _stored(spark, tmp_path / "in", [(1, "new", 2), (3, "added", 3)], schema).coalesce(1)
+    assert upsert.upsert_batches(spark, incoming, root) == 2
+    assert sorted((r.k, r.v) for r in upsert.read_merged(spark, root, ["k"]).collect()) == [(1, "new"), (2, "kept"), (3, "added")]
+    new = spark.read.parquet(f"{root}/data/{upsert.ATTEMPT}=b*")
+    assert len(new.select(F.input_file_name()).distinct().collect()) == 1
