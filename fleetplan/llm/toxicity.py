@@ -18,7 +18,7 @@ NULL and empty texts hold no evidence and get the score of none.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,7 @@ LEAST_SURPRISE = 8.0  # log-likelihood by which a word's toxic share must beat t
 LEAST_WEIGHT = math.log(12)
 EVIDENCE = 6.0  # evidence that makes a score of a half
 MOST_LABELLED = 200_000  # labelled documents that the weights are learned from
+TEXT_CHARS = 500_000  # of text that are restored and hashed together; each takes over a hundred bytes meanwhile
 
 # Letters that digits and marks stand for in disguised words.
 LOOKALIKES = {
@@ -206,7 +207,7 @@ def learn_weights(examples: DataFrame, speller: Speller) -> tuple[np.ndarray, np
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             labels = batch["label"].to_numpy()
-            for first, texts in chunks(batch["text"].tolist()):
+            for first, texts in chunks(batch["text"].tolist(), TEXT_CHARS):
                 buckets, owner = word_buckets(restore(texts, speller))
                 keys = np.unique(buckets.ravel() + np.repeat(owner, buckets.shape[1]) * BUCKETS)
                 toxic = labels[first + keys // BUCKETS] == 1
@@ -237,8 +238,13 @@ def learn_weights(examples: DataFrame, speller: Speller) -> tuple[np.ndarray, np
     return found["bucket"].to_numpy(np.int32), found["weight"].to_numpy(np.float32)
 
 
-def text_scores(texts: list[str], speller: Speller, buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def text_scores(texts: Sequence[str | None], speller: Speller, buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Toxicity of each text, 0 to 1."""
+    parts = [_piece_scores(piece, speller, buckets, weights) for _, piece in chunks(texts, TEXT_CHARS)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
+def _piece_scores(texts: list[str], speller: Speller, buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
     evidence = np.zeros(len(texts))
     if len(buckets):
         found, owner = word_buckets(restore(texts, speller))
@@ -258,8 +264,7 @@ def score_toxicity(docs: DataFrame, speller: Speller, weights: tuple[np.ndarray,
 
     @F.pandas_udf("double")
     def score(column: pd.Series) -> pd.Series:
-        parts = [text_scores(texts, speller, buckets, values) for _, texts in chunks(column.tolist())]
-        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+        return pd.Series(text_scores(column.tolist(), speller, buckets, values))
 
     return docs.withColumn("toxicity", score(F.col("text")))
 

@@ -3,6 +3,7 @@
 import itertools
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -239,6 +240,19 @@ def test_held_out_accuracy(spark, mid_dir, job, label):
     assert sum(r[0] == r[1] for r in found) >= 0.9 * len(found) > 20
 
 
+def test_scoring_many_texts_for_toxicity_holds_few_at_a_time():
+    texts = ["some plain words that nobody disguised " * 50] * 2000
+    speller = toxicity.Speller(toxicity.letter_triples(texts[:1]))
+    weights = np.array([3], np.int32), np.array([5], np.float32)
+    toxicity.text_scores(texts[:300], speller, *weights)
+    tracemalloc.start()
+    scores = toxicity.text_scores(texts, speller, *weights)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(scores) == len(texts) and len(set(scores)) == 1
+    assert peak < 120 << 20
+
+
 def test_word_model_beats_single_word_counts(spark, mid_dir):
     scores = wordmodel.document_likelihood(spark, mid_dir).filter("held_out")
     ours, base = scores.agg(F.sum("score"), F.sum("base_score")).first()
