@@ -16,26 +16,28 @@ two log-probabilities is never above that of the same product brought to a sum
 of one, so scores don't flatter the model.
 
 Everything the corpus contributes is counted by Spark. A pass over the training
-texts counts words and neighbouring beginnings, another one counts (context,
-class) events. Those are few enough for every training round to be a short
-distributed job: tasks take some gradient steps on their events, and the driver
-averages where they arrive. Words and pairs grow with the corpus and never leave
-the executors, except for words that make up 1 in ``FREQUENT`` tokens or more and
-pairs that make up 1 in ``FREQUENT_PAIRS``: a fixed multiple of that exists at
-most, and they are looked up in memory. All
-others of a text meet their weights in a join.
+texts counts neighbouring beginnings, another one counts (context, class) events.
+Those are few enough for every training round to be a short distributed job:
+tasks take some gradient steps on their events, and the driver averages where
+they arrive. Words and pairs grow with the corpus and never leave the executors.
+They are counted where they are needed: texts are packed into blocks, every block
+sends its distinct hashes, sorted and packed by range, and gets back how often the
+training texts have each of them. So one small shuffle counts and looks up
+all of them. Features are told apart by ``FEATURE_BITS`` bits of their hashes.
 
 NULL and empty texts are a single end mark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplan.llm.columns import Words, chunks, mix
@@ -45,7 +47,9 @@ from fleetplan.session import shared_dir, ship_package
 FOLDS, HELD_OUT = 7, 2
 BEGINNINGS = 1024  # hashed first two letters; one more stands for the end mark
 CLASSES = 32  # learned; one more for the end mark, and one that only contexts use: the start
-FREQUENT, FREQUENT_PAIRS = 1 << 20, 1 << 17
+BLOCK_CHARS = 12_000_000  # of text in a block
+WORD_BITS, FEATURE_BITS = 63, 40  # of the hashes that are counted; a word's last six bits name its class
+RANGE_CHARS = 8_000_000  # of text for each range of hashes: some two million hashes
 WEIGHT_ROWS = 4096  # hashed features
 SHARDS = 6  # parts of the event table that are climbed side by side
 ROUNDS, LOCAL_STEPS = 5, 12
@@ -56,16 +60,16 @@ STATES = CLASSES + 2
 
 @dataclass
 class WordModel:
-    """What scoring needs, all of bounded size, plus the table of the other words' and pairs' weights."""
+    """What was learned, all of bounded size, plus the training texts, whose words and pairs count in every score."""
 
     classes: np.ndarray  # class of each hashed beginning
     weights: np.ndarray  # feature rows x classes
-    shares: np.ndarray  # log10 of each class's smoothed token total
-    keys: np.ndarray  # hashes of frequent words and features, sorted
-    logs: np.ndarray  # log10(count + 1) of words, weights of features
-    tokens: int
-    distinct: int
-    rare: DataFrame  # (key, is_word, value)
+    sizes: np.ndarray  # tokens of each class
+    texts: DataFrame
+
+    @property
+    def tokens(self) -> int:
+        return int(self.sizes.sum())
 
 
 def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,24 +125,45 @@ def class_logs(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(1, keepdims=True))
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(kind, key, beginning, n): kind 0 counts words, kind 1 neighbouring beginnings."""
+def squeeze(values: np.ndarray) -> bytes:
+    """Numbers, packed byte by byte: all lowest bytes first. Only runs and frequent bytes are worth a search."""
+    packer = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return packer.compress(np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)) + packer.flush()
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def count_codes(texts: DataFrame, size: int, codes_of: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """(code, n): how often ``codes_of`` finds each number below ``size``; tasks send their counts packed by span."""
+    span = -(-size // 64)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = np.zeros((BEGINNINGS + 1) ** 2, np.int64)
+        total = np.zeros(size, np.int64)
         for batch in batches:
-            for _, part in chunks(batch["text"].tolist(), 8_000_000):
-                word, beginning, owner = tokens_of(part)
-                near = owner[1:] == owner[:-1]
-                code = beginning[:-1][near] * (BEGINNINGS + 1) + beginning[1:][near]
-                pairs += np.bincount(code, minlength=len(pairs))
-                key, first, n = np.unique(word, return_index=True, return_counts=True)
-                yield pd.DataFrame({"kind": 0, "key": key.view(np.int64), "beginning": beginning[first], "n": n})
-        code = np.flatnonzero(pairs)
-        yield pd.DataFrame({"kind": 1, "key": code, "beginning": 0, "n": pairs[code]})
+            for _, part in chunks(batch["text"].tolist()):
+                total += np.bincount(codes_of(part), minlength=size)
+        start = np.arange(0, size, span)
+        yield pd.DataFrame({"start": start, "n": [squeeze(total[k : k + span]) for k in start]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(unsqueeze(data) for data in rows["n"])
+        code = np.flatnonzero(total)
+        return pd.DataFrame({"code": rows["start"].iloc[0] + code, "n": total[code].astype(np.int64)})
+
+    return texts.select("text").mapInPandas(count, "start long, n binary").groupBy("start").applyInPandas(add, "code long, n long")
+
+
+def count_beginnings(texts: DataFrame) -> DataFrame:
+    """(code, n): how often two beginnings are neighbours, and, after those codes, how often each one occurs."""
 
-    found = texts.select("text").mapInPandas(count, "kind int, key long, beginning int, n long")
-    return found.groupBy("kind", "key").agg(F.first("beginning").alias("beginning"), F.sum("n").alias("n"))
+    def codes(part: list[str]) -> np.ndarray:
+        _, beginning, owner = tokens_of(part)
+        near = owner[1:] == owner[:-1]
+        return np.append(beginning[:-1][near] * (BEGINNINGS + 1) + beginning[1:][near], (BEGINNINGS + 1) ** 2 + beginning)
+
+    return count_codes(texts, (BEGINNINGS + 1) * (BEGINNINGS + 2), codes)
 
 
 def group_beginnings(pairs: np.ndarray) -> np.ndarray:
@@ -164,58 +189,12 @@ def group_beginnings(pairs: np.ndarray) -> np.ndarray:
 def count_events(texts: DataFrame, classes: np.ndarray) -> DataFrame:
     """(code, n): how often each class follows each context."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(STATES**4, np.int64)
-        for batch in batches:
-            for _, part in chunks(batch["text"].tolist()):
-                _, beginning, owner = tokens_of(part)
-                mine = classes[beginning]
-                code, n = np.unique(contexts(mine, owner) * STATES + mine, return_counts=True)
-                total[code] += n
-        code = np.flatnonzero(total)
-        yield pd.DataFrame({"code": code, "n": total[code]})
-
-    return texts.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def count_pairs(texts: DataFrame, classes: np.ndarray) -> DataFrame:
-    """(context, word, n): how often each word follows each of its ``word_contexts``."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, part in chunks(batch["text"].tolist(), 8_000_000):
-                word, beginning, owner = tokens_of(part)
-                inner = word != END
-                for context in word_contexts(word, classes[beginning], owner):
-                    context, mine = context[inner], word[inner]
-                    _, first, n = np.unique(context ^ mine, return_index=True, return_counts=True)
-                    yield pd.DataFrame({"context": context[first].view(np.int64), "word": mine[first].view(np.int64), "n": n})
-
-    found = texts.select("text").mapInPandas(count, "context long, word long, n long")
-    return found.groupBy("context", "word").agg(F.sum("n").alias("n"))
+    def codes(part: list[str]) -> np.ndarray:
+        _, beginning, owner = tokens_of(part)
+        mine = classes[beginning]
+        return contexts(mine, owner) * STATES + mine
 
-
-def weigh_pairs(pairs: DataFrame, shares: DataFrame) -> DataFrame:
-    """(key, n, value) of all pairs and contexts, from ``count_pairs`` and each word's share of its class.
-
-    A word seen n times among the N of its context has the chance
-    (n + prior * share) / (N + prior). Its logarithm is that of the share, plus
-    a weight of the pair, plus one of the context. The prior is the one under
-    which the training texts are likeliest when each token is left out of its
-    own counts.
-    """
-    met = pairs.join(shares, "word")
-    key = F.col("context").bitwiseXOR(F.col("word")).alias("key")
-    met = met.select("context", key, "n", (F.col("n") / F.col("share")).alias("lift")).checkpoint()
-    totals = met.groupBy(F.col("context").alias("key")).agg(F.sum("n").alias("n")).checkpoint()
-    left_out = F.col("lift") * (F.col("n") - 1) / F.col("n")
-    gains = met.filter("n > 1").agg(*[F.sum(F.col("n") * F.log1p(left_out / prior)) for prior in PRIORS]).first()
-    costs = totals.filter("n > 1").agg(*[F.sum(F.col("n") * F.log1p((F.col("n") - 1) / prior)) for prior in PRIORS]).first()
-    prior = max(zip(gains, costs, PRIORS, strict=True), key=lambda x: ((x[0] or 0) - (x[1] or 0), x[2]))[2]
-    half = 0.5 / np.log(10)
-    return met.select("key", "n", (half * F.log1p(F.col("lift") / prior)).alias("value")).union(
-        totals.select("key", "n", (-half * F.log1p(F.col("n") / prior)).alias("value"))
-    )
+    return count_codes(texts, STATES**4, codes)
 
 
 def _climb(weights: np.ndarray, context: np.ndarray, counts: np.ndarray, rate: float) -> np.ndarray:
@@ -255,99 +234,234 @@ def fit_weights(events: DataFrame) -> np.ndarray:
         moved = shards.mapInPandas(move, "weights binary, seen double").collect()
         if not moved:
             break
-        parts = [np.frombuffer(r["weights"], np.float32).reshape(weights.shape) * r["seen"] for r in moved]
-        weights = sum(parts) / sum(r["seen"] for r in moved)
+        total = np.zeros(weights.shape, np.float32)
+        for row in moved:
+            total += np.frombuffer(row["weights"], np.float32).reshape(weights.shape) * row["seen"]
+        weights = total / sum(row["seen"] for row in moved)
     return weights
 
 
 def train(texts: DataFrame) -> WordModel:
     """Fit the model on every row of ``texts``."""
     shared_dir(texts.sparkSession)
-    found = count_words(texts).checkpoint()
-    words = found.filter("kind = 0")
-    sizes = words.groupBy("beginning").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).toPandas()
-    tokens, distinct = int(sizes["n"].sum()), int(sizes["distinct"].sum())
-    near = found.filter("kind = 1").select("key", "n").toPandas()
-    pairs = np.zeros((BEGINNINGS + 1) ** 2)
-    pairs[near["key"].to_numpy(np.int64)] = near["n"]
-    pairs = pairs.reshape(BEGINNINGS + 1, BEGINNINGS + 1)[:BEGINNINGS, :BEGINNINGS]
-    classes = np.append(group_beginnings(pairs), CLASSES)
-
-    totals = np.ones(CLASSES + 1)
-    np.add.at(totals, classes[sizes["beginning"].to_numpy(np.int64)], (sizes["n"] + sizes["distinct"]).to_numpy(float))
-    sums = pd.DataFrame({"beginning": np.arange(BEGINNINGS + 1), "total": totals[classes]})
-    sums = F.broadcast(texts.sparkSession.createDataFrame(sums))
-    shares = words.join(sums, "beginning").select(F.col("key").alias("word"), ((F.col("n") + 1) / F.col("total")).alias("share"))
-    weights = words.select("key", "n", F.lit(True).alias("is_word"), F.log10(F.col("n") + 1).alias("value")).unionByName(
-        weigh_pairs(count_pairs(texts, classes), shares).withColumn("is_word", F.lit(False))
-    )
-    often = F.col("n") >= F.when(F.col("is_word"), max(tokens / FREQUENT, 1)).otherwise(max(tokens / FREQUENT_PAIRS, 1))
-    frequent = weights.filter(often).select("key", "value").toArrow()
-    key = frequent["key"].to_numpy().view(np.uint64)
-    order = np.argsort(key)
-    return WordModel(
-        classes, fit_weights(count_events(texts, classes)), np.log10(totals), key[order],
-        frequent["value"].to_numpy()[order], tokens, distinct, weights.filter(~often).select("key", "is_word", "value"),
-    )
+    found = count_beginnings(texts).toPandas()
+    counts = np.zeros((BEGINNINGS + 2, BEGINNINGS + 1))
+    counts.ravel()[found["code"].to_numpy(np.int64)] = found["n"]
+    classes = np.append(group_beginnings(counts[:BEGINNINGS, :BEGINNINGS]), CLASSES)
+    sizes = np.bincount(classes, counts[-1], CLASSES + 1)
+    return WordModel(classes, fit_weights(count_events(texts, classes)), sizes, texts.select("text"))
+
+
+def sorting(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The order that sorts keys of so many bits; key and place are sorted as one number where they fit, which is fast."""
+    if len(keys) >> (64 - bits):
+        return np.argsort(keys)
+    both = keys << np.uint64(64 - bits)
+    both |= np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    both &= np.uint64((1 << (64 - bits)) - 1)
+    return both.view(np.int64)
+
+
+def look_up(keys: np.ndarray, bits: int, packed: Iterable[bytes]) -> np.ndarray:
+    """The count of each key, from those of the distinct keys in sorted order."""
+    order = sorting(keys, bits)
+    ordered = keys[order]
+    place = np.cumsum(np.append(False, ordered[1:] != ordered[:-1])[: len(keys)], dtype=np.int32)
+    del ordered
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.concatenate([np.zeros(0, np.int64), *[unsqueeze(data).view(np.int64) for data in packed]])[place]
+    return out
+
+
+def gain(pair: np.ndarray, skip: np.ndarray, context: np.ndarray, further: np.ndarray, prior: float) -> np.ndarray:
+    """Natural logarithm by which two pairs, counted over the word's share, and their contexts raise its chance."""
+    part = 1 / prior
+    return np.log((1 + pair * part) * (1 + skip * part) / ((1 + context * part) * (1 + further * part)))
+
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """(block, doc_ids, trained, asked, lengths, data) from (doc_id, text, trained, asked), each text in one block."""
+
+    def block(rows: list[tuple]) -> pd.DataFrame:
+        doc_id, text, trained, asked = zip(*rows, strict=True)
+        joined = "".join(text).encode("utf-8", "surrogatepass")
+        data = len(joined).to_bytes(8, "little") + pa.Codec("zstd", 9).compress(joined, asbytes=True)
+        return pd.DataFrame({
+            "doc_ids": [list(doc_id)], "trained": [list(trained)], "asked": [list(asked)], "lengths": [[len(t) for t in text]], "data": [data],
+        })
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            for doc_id, text, trained, asked in batch.itertuples(index=False):
+                text = text or ""
+                if held and size + len(text) > BLOCK_CHARS:
+                    yield block(held)
+                    held, size = [], 0
+                held.append((doc_id, text, trained, asked))
+                size += len(text) + 1
+        if held:
+            yield block(held)
 
+    # Ids travel as text: pandas would round large ones next to a NULL.
+    rows = docs.select(F.col("doc_id").cast("string"), "text", "trained", "asked")
+    schema = "doc_ids array<string>, trained array<boolean>, asked array<boolean>, lengths array<int>, data binary"
+    return rows.mapInPandas(pack, schema).select(F.monotonically_increasing_id().alias("block"), "*").checkpoint()
+
+
+def block_tokens(lengths: np.ndarray, data: bytes, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, class, text index) of all tokens of a block."""
+    joined = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True).decode("utf-8", "surrogatepass")
+    ends = np.cumsum(lengths)
+    parts = []
+    for low, part in chunks([joined[end - n : end] for n, end in zip(lengths, ends, strict=True)]):
+        word, beginning, owner = tokens_of(part)
+        parts.append((word, classes[beginning], owner + low))
+    word, mine, owner = (np.concatenate(column) for column in zip(*parts, strict=True))
+    return word, mine, owner
+
+
+def block_keys(word: np.ndarray, mine: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(kind, bits, keys) of a block's tokens.
+
+    Kind 0 names each word and its class. Kinds 1 and 2 have a row for the pairs
+    with one of the two words before, and one for their contexts; end marks have none.
+    """
+    yield 0, WORD_BITS, ((word >> np.uint64(7) << np.uint64(6)) | mine.astype(np.uint64))[None]
+    inner = word != END
+    for kind, before in enumerate(word_contexts(word, mine, owner), 1):
+        before = before[inner]
+        yield kind, FEATURE_BITS, np.stack([before ^ word[inner], before]) >> np.uint64(64 - FEATURE_BITS)
 
-def score_texts(docs: DataFrame, model: WordModel) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_tokens, n_known, base_score and score, in log10."""
-    plain = {k: v for k, v in vars(model).items() if k != "rare"}
-    classes, weights, shares, known, logs = (plain[k] for k in ("classes", "weights", "shares", "keys", "logs"))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def distinct(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and how many of each are from training texts."""
+    keys = (keys << np.uint64(1)) | trained.astype(np.uint64)
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] >> np.uint64(1) != keys[:-1] >> np.uint64(1))[: len(keys)])
+    n = np.add.reduceat(keys & np.uint64(1), first) if len(first) else first
+    return keys[first] >> np.uint64(1), n
+
+
+def count_keys(blocks: DataFrame, classes: np.ndarray) -> DataFrame:
+    """(kind, range, block, n, words): how often training texts have each distinct key of a block, in sorted order.
+
+    ``words`` is set once for a range of words: how many distinct ones each class has.
+    """
+    chars = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n))).first()[0] or 0
+    range_bits = (chars // RANGE_CHARS).bit_length()
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for low, part in chunks(batch["text"].tolist()):
-                row = batch["row"].to_numpy()[low : low + len(part)]
-                word, beginning, owner = tokens_of(part)
-                mine = classes[beginning]
-                context, at = np.unique(contexts(mine, owner), return_inverse=True)
-                chance = np.concatenate([
-                    class_logs(weights, context[k : k + 20_000]) for k in range(0, len(context), 20_000)
-                ])[at, mine] / np.log(10)
-                # Every token looks up its word and, but for end marks, two pairs and their contexts.
-                inner = word != END
-                before = word_contexts(word, mine, owner)[:, inner]
-                key = np.concatenate([word, *(before ^ word[inner]), *before])
-                whose = np.concatenate([owner, *[owner[inner]] * 4])
-                place = np.minimum(np.searchsorted(known, key), max(len(known) - 1, 0))
-                hit = known[place] == key if len(known) else np.zeros(len(key), bool)
-                value = np.where(hit, logs[place], 0) if len(known) else np.zeros(len(key))
-                n = len(word)
-                add = lambda values, owner=owner, n=len(part): np.bincount(owner, values, n)
-                yield pd.DataFrame({
-                    "row": row, "doc_id": batch["doc_id"].iloc[low : low + len(part)].to_numpy(), "word": row, "times": 0,
-                    "n_tokens": add(None), "n_known": add(hit[:n]).astype(np.int64),
-                    "logs": add(value[:n]), "classes": add(chance - shares[mine]) + add(value[n:], whose[n:]),
-                })
-                # The others, once per text, to meet their weights.
-                order = np.lexsort((key[~hit], whose[~hit]))
-                rare, whose = key[~hit][order], whose[~hit][order]
-                other = (rare[1:] != rare[:-1]) | (whose[1:] != whose[:-1])
-                new = np.flatnonzero(np.concatenate(([True], other))[: len(rare)])
-                yield pd.DataFrame({
-                    "row": row[whose[new]], "doc_id": None, "word": rare[new].view(np.int64),
-                    "times": np.diff(np.append(new, len(rare))), "n_tokens": 0, "n_known": 0, "logs": 0.0, "classes": 0.0,
-                })
+            for block, trained, lengths, data in batch.itertuples(index=False):
+                word, mine, owner = block_tokens(lengths, data, classes)
+                trained = np.asarray(trained, bool)[owner]
+                for kind, bits, rows in block_keys(word, mine, owner):
+                    keys, n = distinct(rows.ravel(), np.tile(trained if kind == 0 else trained[word != END], len(rows)))
+                    at = keys >> np.uint64(bits - range_bits)
+                    edges = np.append(np.flatnonzero(np.append(True, at[1:] != at[:-1])[: len(at)]), len(at))
+                    spans = list(zip(edges[:-1], edges[1:], strict=True))
+                    yield pd.DataFrame({
+                        "kind": kind, "range": at[edges[:-1]].astype(np.int64), "block": block,
+                        "keys": [squeeze(np.diff(keys[a:b], prepend=at[a] << np.uint64(bits - range_bits))) for a, b in spans],
+                        "n": [squeeze(n[a:b]) for a, b in spans],
+                    })
+
+    def add(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        kind, place = (int(value) for value in group)
+        keys = [np.cumsum(unsqueeze(data), dtype=np.uint64) for data in rows["keys"]]  # from the start of the range
+        ends = np.cumsum([len(k) for k in keys])
+        keys, n = np.concatenate(keys), np.concatenate([unsqueeze(data) for data in rows["n"]])
+        order = sorting(keys, (FEATURE_BITS if kind else WORD_BITS) - range_bits)
+        keys = keys[order]
+        new = np.append(True, keys[1:] != keys[:-1])
+        total = np.add.reduceat(n[order], np.flatnonzero(new))
+        n[order] = total[np.cumsum(new) - 1]
+        words = [None] * len(rows)
+        if kind == 0:
+            known = keys[new][total > 0] & np.uint64(63)
+            words[0] = np.bincount(known.astype(np.int64), minlength=CLASSES + 1)
+        return pd.DataFrame({
+            "kind": kind, "range": place, "block": rows["block"], "n": [squeeze(part) for part in np.split(n, ends[:-1])], "words": words,
+        })
+
+    sent = blocks.select("block", "trained", "lengths", "data").mapInPandas(send, "kind int, range long, block long, keys binary, n binary")
+    return sent.groupBy("kind", "range").applyInPandas(add, "kind int, range long, block long, n binary, words array<long>").checkpoint()
+
+
+def _sums(table: DataFrame, column: str, size: int) -> np.ndarray:
+    """The sum of an array column, place by place."""
+    found = table.select(F.posexplode(column).alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+    out = np.zeros(size)
+    out[found["at"].to_numpy(np.int64)] = found["value"]
+    return out
+
+
+def score_texts(docs: DataFrame, model: WordModel, trained: Column | None = None) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_tokens, n_known, base_score and score, in log10.
+
+    ``trained`` marks the model's training texts if all of them are rows of
+    ``docs``; they are packed once then, not twice.
 
-    # Ids travel as text: pandas would round large ones next to a NULL.
-    schema = "row long, doc_id string, word long, times int, n_tokens long, n_known long, logs double, classes double"
-    parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string"), "text").mapInPandas(score, schema)
-    met = parts.join(model.rare, (F.col("word") == F.col("key")) & (F.col("times") > 0), "left")
-    found = lambda is_word, value: F.when(F.col("is_word") == is_word, F.col("times") * value).otherwise(0)
-    sums = met.groupBy("row").agg(
-        F.max("doc_id").cast("long").alias("doc_id"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + found(True, F.lit(1))).alias("n_known"),
-        F.sum(F.col("logs") + found(True, F.col("value"))).alias("logs"),
-        F.sum(F.col("classes") + found(False, F.col("value"))).alias("classes"),
-    )
-    base = float(np.log10(float(model.tokens + model.distinct + 1)))
-    return sums.select(
-        "doc_id", "n_tokens", "n_known",
+    A word seen n times among the N of its context has the chance
+    (n + prior * share) / (N + prior). Its logarithm is that of the share, plus
+    a weight of the pair, plus one of the context. The prior is the one under
+    which the training texts are likeliest when each token is left out of its
+    own counts.
+    """
+    asked = docs.select("doc_id", "text", (F.lit(False) if trained is None else trained).alias("trained"), F.lit(True).alias("asked"))
+    if trained is None:
+        asked = asked.union(model.texts.select(F.lit(None).alias("doc_id"), "text", F.lit(True), F.lit(False)))
+    blocks = text_blocks(asked)
+    classes, weights = model.classes, model.weights
+    counts = count_keys(blocks, classes)
+    vocabulary = _sums(counts, "words", CLASSES + 1)
+    totals = 1 + model.sizes + vocabulary
+
+    def score(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        doc_ids, trained, asked, lengths, data = block[["doc_ids", "trained", "asked", "lengths", "data"]].iloc[0]
+        word, mine, owner = block_tokens(lengths, data, classes)
+        found = found.sort_values("range")
+        context, at = np.unique(contexts(mine, owner), return_inverse=True)
+        chance = np.concatenate([
+            class_logs(weights, context[k : k + 20_000]) for k in range(0, len(context), 20_000)
+        ])[at, mine] / np.log(10) - np.log10(totals)[mine]
+        inner = word != END
+        whose = owner[inner]
+        learned = np.asarray(trained, bool)[whose]
+        features = []  # counts of a pair and of its context, for either word before
+        for kind, bits, rows in block_keys(word, mine, owner):
+            seen = look_up(rows.ravel(), bits, found.loc[found["kind"] == kind, "n"])
+            if kind == 0:
+                words, share = seen, ((seen + 1) / totals[mine])[inner]
+            else:
+                features.append(seen.reshape(rows.shape))
+        by_prior, fit = np.zeros((len(lengths), len(PRIORS))), np.zeros(len(PRIORS))
+        (pair, context), (skip, further) = features
+        counts = [(pair, share), (skip, share), (context, 1.0), (further, 1.0)]
+        left_out = [(np.maximum(n - 1, 0) / unit)[learned] for n, unit in counts]
+        lifts = [n / unit for n, unit in counts]
+        del features, counts, pair, skip, context, further, seen  # as large as the lifts
+        for k, prior in enumerate(PRIORS):
+            by_prior[:, k] = np.bincount(whose, gain(*lifts, prior), len(lengths))
+            fit[k] = gain(*left_out, prior).sum()
+        add = lambda values: np.bincount(owner, values, len(lengths))
+        return pd.DataFrame({
+            "doc_id": doc_ids, "asked": asked, "n_tokens": add(None), "n_known": add(words > 0).astype(np.int64),
+            "logs": add(np.log10(words + 1)), "classes": add(chance),
+            "by_prior": list(by_prior * 0.5 / np.log(10)), "fit": [fit] + [None] * (len(lengths) - 1),
+        })
+
+    schema = "doc_id string, asked boolean, n_tokens long, n_known long, logs double, classes double, by_prior array<double>, fit array<double>"
+    scored = blocks.groupBy("block").cogroup(counts.drop("words").groupBy("block")).applyInPandas(score, schema).checkpoint()
+    fit = _sums(scored, "fit", len(PRIORS))
+    best = max(range(len(PRIORS)), key=lambda k: (fit[k], k))
+    base = float(np.log10(model.sizes.sum() + vocabulary.sum() + 1))
+    return scored.filter("asked").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "n_tokens", "n_known",
         (F.col("logs") - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("logs") + F.col("classes")).alias("score"),
+        (F.col("logs") + F.col("classes") + F.col("by_prior")[best]).alias("score"),
     )
 
 
@@ -357,7 +471,7 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), FOLDS) == HELD_OUT
     model = train(docs.filter(~held_out))
-    return score_texts(docs, model).select(
+    return score_texts(docs, model, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )

@@ -269,6 +269,24 @@ def test_word_order_counts_within_a_class(spark):
     assert scores[1] > scores[3] + 0.1 > scores[2] + 0.2
 
 
+def test_blocks_get_packed_counts_of_the_training_texts(spark):
+    rng = np.random.default_rng(3)
+    texts = [(k, " ".join(f"w{w}" for w in rng.zipf(1.3, 3000) % 5000), k % 3 > 0, True) for k in range(12)]
+    blocks = wordmodel.text_blocks(spark.createDataFrame(texts, "doc_id long, text string, trained boolean, asked boolean").repartition(3))
+    classes = np.append(np.arange(wordmodel.BEGINNINGS) % wordmodel.CLASSES, wordmodel.CLASSES)
+    found = wordmodel.count_keys(blocks, classes).filter("kind = 0").orderBy("range").toPandas()
+    want = Counter(w for _, text, trained, _ in texts if trained for w in text.split())
+    for block in blocks.collect():
+        mine = {w for k in block.doc_ids for w in texts[int(k)][1].split()}
+        counts = np.concatenate([wordmodel.unsqueeze(n) for n in found.loc[found["block"] == block.block, "n"]])
+        assert sorted(counts.tolist()) == sorted([want[w] for w in mine] + [8])  # and the end marks of eight texts
+    assert sum(found["words"].dropna()).sum() == len(want) + 1
+    keys = np.unique(rng.integers(0, 1 << wordmodel.FEATURE_BITS, 1 << 20, dtype=np.uint64))
+    packed = wordmodel.squeeze(np.diff(keys, prepend=np.uint64(0)))
+    assert len(packed) < 3 * len(keys)
+    assert (np.cumsum(wordmodel.unsqueeze(packed), dtype=np.uint64) == keys).all()
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
